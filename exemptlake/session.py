@@ -16,6 +16,8 @@ _REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a skewed join partition even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and fusing the wide JSON mappings would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _STARTUP_SETTINGS = {
