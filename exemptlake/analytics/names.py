@@ -15,7 +15,7 @@ from exemptlake.operators.graph import connected_components
 from exemptlake.operators.joins import look_up
 from exemptlake.operators.ordering import OrderedGroups
 from exemptlake.operators.similarity import SimilarSets, similar_sets
-from exemptlake.session import materialize
+from exemptlake.session import materialize, shuffle_partitions
 
 SEARCH_SIMILARITY = 0.3
 SAME_TOWN_SIMILARITY = 0.7
@@ -52,7 +52,9 @@ def fuzzy_name_search(
 
 
 def _as_token_sets(organizations: DataFrame) -> DataFrame:
-    return organizations.withColumns({"id": F.col("ein"), "tokens": trigrams("name")})
+    # Names are small on disk and costly to cut up, so a few input files are spread over all tasks.
+    spread = organizations.repartition(shuffle_partitions(organizations.sparkSession), "ein")
+    return spread.withColumns({"id": F.col("ein"), "tokens": trigrams("name")})
 
 
 def _similar_in_town(organizations: DataFrame, threshold: float) -> SimilarSets:

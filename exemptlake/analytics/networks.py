@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from exemptlake.analytics.rosters import named_listings
 from exemptlake.functions.columns import or_zero
 from exemptlake.operators.graph import both_directions, connected_components, page_rank
-from exemptlake.operators.joins import look_up
+from exemptlake.operators.joins import broadcast_if_few, look_up
 from exemptlake.operators.ordering import top_per_group
 from exemptlake.reports.personnel import ROSTER
 from exemptlake.session import materialize
@@ -24,10 +24,22 @@ DAMPING = 0.85
 def _seats(personnel: DataFrame, max_seats: int) -> DataFrame:
     """Per ``person`` and year, their ``seats``: each EIN that lists them, with their pay there.
 
-    One seat more than ``max_seats`` proves a name too common, so no more than that are gathered.
+    Most names are only ever listed by one organization and link nothing; a first pass over their
+    hashes leaves them out. One seat more than ``max_seats`` proves a name too common, so no more
+    than that are gathered.
     """
+    listings = named_listings(personnel).withColumn("name_hash", F.xxhash64("person"))
+    widespread = materialize(
+        listings.groupBy("name_hash")
+        .agg(F.expr("min(xxhash64(ein)) < max(xxhash64(ein)) AS is_shared"))
+        .where("is_shared")
+    )
     name_year = ["person", "tax_prd_yr"]
-    seats = named_listings(personnel).groupBy(*name_year, "ein").agg(F.max("compensation").alias("pay"))
+    seats = (
+        listings.join(broadcast_if_few(widespread, widespread.count()), "name_hash", "left_semi")
+        .groupBy(*name_year, "ein")
+        .agg(F.max("compensation").alias("pay"))
+    )
     return (
         top_per_group(seats, name_year, ["ein"], max_seats + 1)
         .groupBy(*name_year)

@@ -61,9 +61,11 @@ def string_or_digits(field: str) -> Column:
 def lenient_text(field: str) -> Column:
     """Any value as text. Absent, null, zero, false and empty containers all mean ''."""
     return F.expr(f"""
-        IF(CAST({field} AS string) IN ('0', '0.0', 'false', '[]', '{{}}')
-               AND schema_of_variant({field}) <> 'STRING',
-           '', coalesce(CAST({field} AS string), ''))""")
+        CASE WHEN schema_of_variant({field}) = 'STRING' THEN CAST({field} AS string)
+             WHEN to_json({field}) NOT IN ('null', '0', '0.0', 'false', '[]', '{{}}')
+                 THEN to_json({field})
+             ELSE ''
+        END""")
 
 
 def first_text(preferred: str, fallback: str) -> Column:

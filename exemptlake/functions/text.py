@@ -41,7 +41,8 @@ def name_normalized(name: ColumnOrName) -> Column:
 
 def folded(text: ColumnOrName) -> Column:
     """A person's name or title for comparing: lower case, with single spaces and none outside."""
-    return F.lower(F.regexp_replace(F.trim(text), "  +", " "))
+    single_spaced = F.when(F.contains(text, F.lit("  ")), F.regexp_replace(text, "  +", " "))
+    return F.lower(F.trim(F.coalesce(single_spaced, text)))
 
 
 def _words_joined(text: ColumnOrName, separator: str) -> Column:

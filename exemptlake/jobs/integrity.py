@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exemptlake.operators.joins import look_up
+from exemptlake.operators.joins import broadcast_if_few
 from exemptlake.schema import AI_ANALYSES, FILINGS, ORGANIZATIONS, PERSONNEL, STORED_TABLES, Table
 from exemptlake.session import materialize
 from exemptlake.sources.warehouse import Warehouse
@@ -29,8 +29,9 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 
 def _repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key another row has too. A key with a null conflicts with none."""
-    keys = rows.groupBy(*key).count().where("count > 1").select(*key)
-    return look_up(rows, keys, key, "left_semi")
+    keys = materialize(rows.select(*key).dropna().groupBy(*key).count().where("count > 1"))
+    # A sound table has no such keys and isn't read a second time.
+    return rows.limit(0) if keys.isEmpty() else rows.join(keys, list(key), "left_semi")
 
 
 def find_violations(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -96,7 +97,7 @@ def cascade_delete(
         .select("id", "ein", cause.alias("cause"))
         .where("cause IS NOT NULL")
     )
-    doomed_ids = doomed.select(F.col("id").alias("filing_id"))
+    doomed_ids = broadcast_if_few(doomed.selectExpr("id AS filing_id"), doomed.count())
 
     deleted = {ORGANIZATIONS: closed.withColumn("id", F.lit(None).cast("bigint")), FILINGS: doomed}
     for table in (PERSONNEL, AI_ANALYSES):

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.jobs.ledger import Run, RunTotals, report_rejections
-from exemptlake.operators.merge import mark_failed_units, merge_arrivals
+from exemptlake.operators.joins import broadcast_if_few
+from exemptlake.operators.merge import merge_arrivals
 from exemptlake.schema import ORGANIZATION_FIELDS, ORGANIZATIONS, SEARCH_PAGES
 from exemptlake.session import materialize
 from exemptlake.sources.search_pages import (
@@ -30,11 +31,9 @@ REFRESHED = ("name", "city", "state", "zipcode", "ntee_code", "asset_cd", "incom
 
 @dataclass(frozen=True)
 class IngestResult:
-    """A real run has ``changes``: each written ``ein`` with its ``action``. A dry run has
-    ``state_counts`` instead."""
+    """The totals of a run and, for a dry run, what it would read per state."""
 
     totals: RunTotals
-    changes: DataFrame | None = None
     state_counts: DataFrame | None = None
 
 
@@ -67,13 +66,14 @@ def ingest_organizations(
     warehouse.upsert(ORGANIZATIONS, changes)
     warehouse.compact(ORGANIZATIONS)
     total, errored = records.agg(F.count("*"), F.count("reason")).first()
-    return IngestResult(run.close(total - errored, errored), changes.select("ein", "action"))
+    return IngestResult(run.close(total - errored, errored))
 
 
 def _with_drop_reason(records: DataFrame) -> DataFrame:
-    judged = mark_failed_units(records, LISTING, F.col("problem") == "refused")
-    lost_with_listing = F.when(F.col("unit_failed"), "listing_refused")
-    return judged.withColumn("reason", F.coalesce("problem", lost_with_listing))
+    refused = records.where("problem = 'refused'").selectExpr(*LISTING, "'listing_refused' AS fate")
+    listings = materialize(refused.distinct())
+    judged = records.join(broadcast_if_few(listings, listings.count()), list(LISTING), "left")
+    return judged.withColumn("reason", F.coalesce("problem", "fate"))
 
 
 def upsert_organizations(stored: DataFrame, records: DataFrame, now: datetime) -> DataFrame:

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import or_zero
@@ -44,6 +45,9 @@ ARCHIVE_LOADS = Table(
     key=("run_id", "archive_id"),
 )
 
+# People arrive by archive year, suffix (read in base 36), archive, member and place on the return.
+_ARRIVAL_ORDER = ("archive_year", "bigint(conv(suffix, 36, 10))", "archive_id", "position", "index")
+
 ResumeOn = Literal["tax_year", "archive_year"] | None
 
 
@@ -127,15 +131,12 @@ def judge_archives(
 
 def arriving_people(members: DataFrame) -> DataFrame:
     """The people on the loaded ``members``, repeats included, with their order of arrival."""
-    suffix_rank = F.conv("suffix", 36, 10).cast("bigint")
-    arrival = F.array("archive_year", suffix_rank, "archive_id", "position", "index")
     return members.select("*", F.posexplode("people").alias("index", "person")).select(
-        "archive_id",
         "filing_id",
         "ein",
         F.col("tax_year").cast("smallint").alias("tax_prd_yr"),
         "person.*",
-        arrival.alias("arrival"),
+        F.array(*map(F.expr, _ARRIVAL_ORDER)).alias("arrival"),
     )
 
 
@@ -155,7 +156,8 @@ def count_by_archive(members: DataFrame, inserted: DataFrame) -> DataFrame:
         F.count_if(outcome.isin(*MEMBER_ERRORS)).alias("errored"),
         F.sum(F.array_size("people")).alias("attempted"),
     )
-    kept = inserted.groupBy("archive_id").agg(F.count("*").alias("inserted"))
+    first_archive = F.col("first_arrival")[_ARRIVAL_ORDER.index("archive_id")].alias("archive_id")
+    kept = inserted.groupBy(first_archive).agg(F.count("*").alias("inserted"))
     return (
         judged.join(kept, "archive_id", "left")
         .withColumn("skipped", F.expr("members - matched - errored"))
@@ -163,7 +165,7 @@ def count_by_archive(members: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def _sums() -> list:
+def _sums() -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in COUNTS]
 
 
@@ -172,7 +174,7 @@ def archive_load_counts(
 ) -> DataFrame:
     """What a load would do with every member, per selected archive and in total."""
     members = judge_archives(archives, filers, scope)
-    people = arriving_people(members).select(*PERSONNEL.unique, "archive_id", "arrival")
+    people = arriving_people(members).select(*PERSONNEL.unique, "arrival")
     counts = count_by_archive(members, fold_arrivals(people, PERSONNEL.unique))
     selected = select_archives(archives, scope).where("verdict = 'selected'").select("archive_id")
     each = materialize(selected.join(counts, "archive_id", "left").fillna(0, list(COUNTS)))
@@ -180,12 +182,13 @@ def archive_load_counts(
     return each.select(F.lit("archive").alias("level"), "*").unionByName(total, True)
 
 
-@dataclass(frozen=True)
-class YearLoaded:
-    """The ``COUNTS`` of one committed archive year."""
-
-    archive_year: int
-    counts: dict[str, int]
+def insert_personnel(
+    stored: DataFrame, people: DataFrame, greatest_id: int, now: datetime
+) -> DataFrame:
+    """The first arrival of each of the ``people`` who isn't stored yet, as it is to be stored."""
+    key = list(PERSONNEL.unique)
+    new = fold_arrivals(people, key).join(stored, key, "left_anti")
+    return assign_ids(new, greatest_id, key).withColumn("ingested_at", F.lit(now))
 
 
 def load_personnel_by_year(
@@ -195,39 +198,36 @@ def load_personnel_by_year(
     scope: ArchiveScope = RECENT_ARCHIVES,
     resume_on: ResumeOn = "tax_year",
     now: datetime | None = None,
-) -> Iterator[YearLoaded]:
-    """Load one archive year at a time, oldest first, and yield after committing each.
+) -> Iterator[int]:
+    """Load one archive year at a time, oldest first, and yield each year once it is committed.
 
     Returns are judged against the tables as they were at the start. A run that stops keeps its
     committed years, and the next one learns from the personnel table alone what is done.
     """
     run = Run(warehouse, JOB, now, scope=scope, resume_on=resume_on)
-    stored = warehouse.read(PERSONNEL)
-    filers = materialize(filer_index(warehouse.read(ORGANIZATIONS), warehouse.read(FILINGS), stored))
-    greatest_at_start = warehouse.greatest_id(PERSONNEL)
-    processed = errored = 0
+    filers = materialize(filer_index(*map(warehouse.read, (ORGANIZATIONS, FILINGS, PERSONNEL))))
+    greatest_id = warehouse.greatest_id(PERSONNEL)
+    is_from_this_run = F.col("id") > greatest_id
+    judged = []
     for year in sorted(set(scope.years)):
-        members = judge_archives(archives, filers, replace(scope, years=(year,)), resume_on)
-        report_bad_members(warehouse, members)
-
-        rivals = warehouse.read(PERSONNEL)
+        judged.append(judge_archives(archives, filers, replace(scope, years=(year,)), resume_on))
+        stored = warehouse.read(PERSONNEL)
         if resume_on == "tax_year":
             # Loaded tax years are skipped, so no row from before the run can have the same key.
-            rivals = rivals.where(F.col("id") > greatest_at_start)
-        firsts = fold_arrivals(arriving_people(members), PERSONNEL.unique)
-        new = materialize(firsts.join(rivals, list(PERSONNEL.unique), "left_anti"))
-        greatest_id = warehouse.greatest_id(PERSONNEL, at_least=greatest_at_start)
-        numbered = assign_ids(new, greatest_id, PERSONNEL.unique)
-        warehouse.append(PERSONNEL, numbered.withColumn("ingested_at", F.lit(run.started_at)))
-
-        counts = materialize(count_by_archive(members, new))
-        warehouse.append(ARCHIVE_LOADS, counts.withColumn("run_id", F.lit(run.id)))
-        totals = counts.agg(*_sums()).first().asDict()
-        log.info("Committed archive year %d: %s", year, totals)
-        processed += totals["inserted"]
-        errored += totals["errored"] + totals["bad_archives"]
-        yield YearLoaded(year, totals)
-    run.close(processed, errored)
+            stored = stored.where(is_from_this_run)
+        people = arriving_people(judged[-1])
+        warehouse.append(PERSONNEL, insert_personnel(stored, people, greatest_id, run.started_at))
+        yield year
+        greatest_id = warehouse.greatest_id(PERSONNEL, at_least=greatest_id)
+
+    members = reduce(DataFrame.unionByName, judged)
+    report_bad_members(warehouse, members)
+    inserted = warehouse.read(PERSONNEL).where(is_from_this_run)
+    counts = count_by_archive(members, inserted).withColumn("run_id", F.lit(run.id))
+    warehouse.append(ARCHIVE_LOADS, counts)
+    totals = warehouse.read(ARCHIVE_LOADS).where(F.col("run_id") == run.id).agg(*_sums()).first()
+    log.info("Personnel load: %s", totals.asDict())
+    run.close(totals.inserted, totals.errored + totals.bad_archives)
 
 
 def load_personnel(
@@ -237,12 +237,11 @@ def load_personnel(
     scope: ArchiveScope = RECENT_ARCHIVES,
     resume_on: ResumeOn = "tax_year",
     now: datetime | None = None,
-) -> dict[str, int]:
-    """Load all archives in ``scope`` and return the run's ``COUNTS``.
+) -> None:
+    """Load all archives in ``scope``.
 
-    Those of each archive go to the ``archive_loads`` table, and broken input to ``rejections``.
+    The ``COUNTS`` of each archive go to the ``archive_loads`` table, their totals to the log and
+    the ledger, and broken input to ``rejections``.
     """
-    years = list(
-        load_personnel_by_year(warehouse, archives, scope=scope, resume_on=resume_on, now=now)
-    )
-    return {name: sum(year.counts[name] for year in years) for name in COUNTS}
+    for year in load_personnel_by_year(warehouse, archives, scope=scope, resume_on=resume_on, now=now):
+        log.info("Committed the archives of %d", year)

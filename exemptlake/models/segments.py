@@ -29,14 +29,14 @@ def funding_segments(filings: DataFrame, segments: int = 4) -> DataFrame:
         for share, amount in SHARES.items()
     ]
     points = materialize(latest_per_ein(filings.where("totrevenue > 0")).selectExpr("ein", *shares))
-    if points.isEmpty():
-        return points.withColumn("segment", F.lit(1))
-
     cells = materialize(
         points.groupBy(*(F.floor(F.col(share) * _GRID_STEPS) for share in SHARES)).agg(
             F.array(*map(F.avg, SHARES)).alias("mean"), F.count("*").alias("weight")
         )
     ).select(array_to_vector(F.col("mean")).alias("features"), "weight")
+    if cells.count() < 2:
+        return points.withColumn("segment", F.lit(1))
+
     fits = [KMeans(k=segments, weightCol="weight", seed=seed).fit(cells) for seed in range(_STARTS)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exemptlake.operators.joins import look_up
+from exemptlake.operators.joins import broadcast_if_few, look_up
 from exemptlake.session import materialize
 
 # PageRank's plan grows with every iteration and is cut after this many.
@@ -21,9 +21,9 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "*").drop("a", "b")
 
 
-def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, leaders: DataFrame, at_most: int) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    named = rows.join(leaders.toDF(column, "_leader"), column, "left")
+    named = rows.join(broadcast_if_few(leaders.toDF(column, "_leader"), at_most), column, "left")
     return named.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
@@ -36,21 +36,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "In-database connected component analysis" (2020).
     """
     edges = materialize(edges.select("a", "b"))
-    steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
+    steps: list[tuple[DataFrame, int]] = []
+    while (remaining := edges.count()) or not steps:
         node, neighbour = (
-            F.struct(F.xxhash64(end, F.lit(len(steps))).alias("hash"), F.col(end).alias("node"))
+            f"struct(xxhash64({end}, {len(steps)}) AS hash, {end} AS node)"
             for end in ("node", "neighbour")
         )
-        leader = F.min(F.least(node, neighbour))["node"].alias("component")
+        leader = F.expr(f"min(least({node}, {neighbour})).node AS component")
         leaders = materialize(both_directions(edges).groupBy("node").agg(leader))
-        contracted = _rename(_rename(edges, "a", leaders), "b", leaders).where("a <> b")
+        steps.append((leaders, 2 * remaining))
+        contracted = _rename(_rename(edges, "a", *steps[-1]), "b", *steps[-1]).where("a <> b")
         edges = materialize(contracted.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-        steps.append(leaders)
     # Composed from the last step backward, the joins shrink as fast as the graph did.
-    components = steps.pop()
-    for leaders in reversed(steps):
-        components = _rename(leaders, "component", components)
+    components, nodes = steps.pop()
+    for leaders, more_nodes in reversed(steps):
+        components, nodes = _rename(leaders, "component", components, nodes), more_nodes
     return materialize(components)
 
 
@@ -69,7 +69,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         ((1 - damping) / nodes + damping * received).alias("score"),
     ]
     for iteration in range(1, iterations + 1):
-        sent = look_up(links, scores, ["node"], "inner")
+        sent = look_up(links, scores, ["node"], "inner", at_most=nodes)
         scores = sent.groupBy(F.col("neighbour").alias("node")).agg(*updates)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)

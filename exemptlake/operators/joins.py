@@ -2,24 +2,40 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys are broadcast as 8-byte hashes, so this many take a few tens of megabytes.
-MAX_BROADCAST_KEYS = 1_000_000
+# This many rows of a few ids or numbers take some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
 
-def look_up(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def broadcast_if_few(narrow_rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark rows for broadcast if their counted bound allows it. Otherwise the join shuffles.
+
+    Spark finds out on its own that a computed side is small, but only after shuffling the other.
+    """
+    return F.broadcast(narrow_rows) if at_most <= MAX_BROADCAST_ROWS else narrow_rows
+
+
+def look_up(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    at_most: float = math.inf,
+) -> DataFrame:
     """Join skewed ``rows`` to a ``summary`` that was aggregated by the join key.
 
     Spark would run the last step of the aggregation inside the join's tasks, and adaptive
     execution can't split such a task. Rebalancing the summary first leaves a plain shuffle on both
     sides, so that a hot key is spread over many tasks, and reveals the summary's true size, so
-    that a small one is broadcast.
+    that a small one is broadcast. One that is known to have ``at_most`` a few rows skips this.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    is_small = at_most <= MAX_BROADCAST_ROWS
+    return rows.join(summary.hint("broadcast" if is_small else "rebalance"), list(on), how)
 
 
 def narrow_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,7 +45,7 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     stay or go together. Other rows may stay too: all of them if the batch is too large to
     broadcast. ``batch`` is read twice, so it should be materialized.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
+    if batch.count() > MAX_BROADCAST_ROWS:
         return table
     wanted = F.broadcast(batch.select(F.xxhash64(*key).alias("_wanted")))
     return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

@@ -4,11 +4,13 @@ Similarity is Jaccard's: the tokens in both sets divided by the tokens in either
 exact. It uses prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search",
 2007) with two-token signatures (Wang and others, "Local similarity search for unstructured text",
 2016): with every set sorted from its rarest token on, two similar sets must share two tokens among
-their first few. Only sets that do are compared.
+their first few. Of the sets that do, only those with close bit fingerprints are compared (Sandes,
+Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +25,8 @@ from exemptlake.session import materialize
 _MAX_SIZE_FOR_PAIRS = 64
 # Rows with the same set are paired up in tiles of about this many, each of which can be a task.
 _TILE_ROWS = 256
+# Token frequencies are counted in this many hash buckets, few enough to send along with a task.
+_FREQUENCY_BUCKETS = 16_384
 # Keeps a bound such as 0.7 * 10 from being lifted to the next integer by a rounding error.
 _TOLERANCE = 1e-9
 
@@ -80,35 +84,45 @@ def similar_sets(rows: DataFrame, threshold: float, block: Sequence[str] = ()) -
     )
     members = rows.join(sets, key).select("id", *block, "set_id", "copies")
 
-    candidates = _candidates(materialize(_rarest_first(sets, block)), threshold, block)
+    candidates = _candidates(materialize(_sketches(sets, block)), threshold)
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    similarity = F.expr("shared / (size(tokens_a) + size(tokens_b) - shared)")
-    tokens = sets.select("set_id", "tokens")
+    sizes = F.size("tokens_a") + F.size("tokens_b")
+    tokens = sets.select("set_id", "tokens", *block)
     links = (
-        candidates.join(tokens.toDF("set_a", "tokens_a"), "set_a")
-        .join(tokens.toDF("set_b", "tokens_b"), "set_b")
-        .withColumn("shared", shared)
-        .select("set_a", "set_b", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        candidates.join(tokens.toDF("set_a", "tokens_a", *block), "set_a")
+        .join(tokens.toDF("set_b", "tokens_b", *block), ["set_b", *block])
+        .where(shared >= sizes * (threshold / (1 + threshold)) - _TOLERANCE)
+        .select("set_a", "set_b", (shared / (sizes - shared)).alias("similarity"))
     )
     return SimilarSets(members, links)
 
 
-def _rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The sets with their tokens in order of rising frequency."""
-    tokens = sets.select("set_id", *block, F.explode("tokens").alias("token"))
-    frequencies = tokens.groupBy("token").count()
-    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return (
-        look_up(tokens, frequencies, ["token"], "inner")
-        .groupBy("set_id", *block)
-        .agg(in_order.alias("tokens"), F.count("*").cast("int").alias("size"))
-    )
+def _sketches(sets: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each set as numbers: its tokens' ``codes`` from the rarest on, and a 128-bit fingerprint.
 
-
-def _signatures(
-    sets: DataFrame, block: Sequence[str], shared_part: float, paired: Column, single: Column
-) -> DataFrame:
+    A code is a token's rough frequency followed by its hash. Any order that all sets share keeps
+    the search exact, so tokens that collide in either can only add candidates.
+    """
+    bucket = f"pmod(hash(token), {_FREQUENCY_BUCKETS})"
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy(F.expr(bucket))
+    levels = dict(counts.agg(F.expr("int(2 * log2(count(*)))")).collect())
+    by_bucket = json.dumps([levels.get(index, 0) for index in range(_FREQUENCY_BUCKETS)])
+    level = f"from_json('{by_bucket}', 'array<bigint>')[{bucket}]"
+    code = f"shiftleft({level}, 56) | shiftrightunsigned(xxhash64(token), 8)"
+
+    def half_of_fingerprint(half: int) -> str:
+        bit = f"shiftleft(bigint(bit_get(code, 6) = {half}), int(code & 63))"
+        return f"aggregate(codes, 0L, (bits, code) -> bits | {bit}) AS bits{half}"
+
+    return sets.select(
+        "set_id",
+        F.xxhash64(F.struct(*block)).alias("block"),
+        F.size("tokens").alias("size"),
+        F.expr(f"sort_array(transform(tokens, token -> {code})) AS codes"),
+    ).selectExpr("*", half_of_fingerprint(0), half_of_fingerprint(1))
+
+
+def _signatures(sketches: DataFrame, shared_part: float, paired: Column, single: Column) -> DataFrame:
     """Hashes of each set's leading token pairs where ``paired``, and tokens where ``single``.
 
     A set that shares ``shared_part`` of its tokens with another can spare the rest, so one more
@@ -116,16 +130,15 @@ def _signatures(
     """
     spare = F.col("size") - F.ceil(F.col("size") * shared_part - _TOLERANCE).cast("int")
     last_second = F.when(paired, F.least(spare + 1, F.col("size") - 1)).otherwise(F.col("first"))
-    signature = F.xxhash64(*block, F.get("tokens", "first"), F.get("tokens", "second"))
     return (
-        sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
+        sketches.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
         .withColumn("second", F.explode(F.sequence("first", last_second)))
         .where(single | (F.col("first") < F.col("second")))
-        .select(signature.alias("signature"), "set_id", "size", "first", "second")
+        .withColumn("signature", F.expr("xxhash64(block, codes[first], codes[second])"))
     )
 
 
-def _candidates(sets: DataFrame, threshold: float, block: Sequence[str]) -> DataFrame:
+def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
     """Pairs (``set_a``, ``set_b``), the smaller set first, that include all similar ones."""
     size = F.col("size")
     filed_by_pairs = (size * threshold > 1) & (size <= _MAX_SIZE_FOR_PAIRS)
@@ -134,15 +147,16 @@ def _candidates(sets: DataFrame, threshold: float, block: Sequence[str]) -> Data
     seeks_pairs = least_partner <= _MAX_SIZE_FOR_PAIRS
     seeks_singles = (least_partner * threshold <= 1) | (size > _MAX_SIZE_FOR_PAIRS)
 
-    overlap = threshold / (1 + threshold)
-    smaller = _signatures(sets, block, 2 * overlap, filed_by_pairs, ~filed_by_pairs).alias("a")
-    larger = _signatures(sets, block, threshold, seeks_pairs, seeks_singles).alias("b")
+    smaller_shares = 2 * threshold / (1 + threshold)
+    smaller = _signatures(sketches, smaller_shares, filed_by_pairs, ~filed_by_pairs).alias("a")
+    larger = _signatures(sketches, threshold, seeks_pairs, seeks_singles).alias("b")
+    # Every bit in which the fingerprints differ stands for a token that only one set has.
     return (
-        smaller.join(larger, "signature")
+        smaller.join(larger.hint("merge"), "signature")
         .where(f"""
-            (a.size < b.size OR a.size = b.size AND a.set_id < b.set_id)
-            AND int(a.first < a.second) + least(a.size - a.second, b.size - b.second)
-                >= (a.size + b.size) * {overlap}D - {_TOLERANCE}""")
+            bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)
+                <= (a.size + b.size) * {1 - smaller_shares}D + {_TOLERANCE}
+            AND (a.size < b.size OR a.size = b.size AND a.set_id < b.set_id)""")
         .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
         .distinct()
     )

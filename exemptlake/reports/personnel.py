@@ -48,12 +48,17 @@ def with_pay_changes(people: DataFrame) -> DataFrame:
     return rows.withColumns(comp_change("total_comp", "prior_yr_total_comp"))
 
 
+def with_roster_position(people: DataFrame) -> DataFrame:
+    """Add to rows of ``with_total_pay`` their ``position`` by pay within their EIN and year."""
+    numbered = OrderedGroups.of(people, ROSTER, BEST_PAID_FIRST).row_number("position").rows
+    return numbered.withColumn("position", F.col("position").cast("int"))
+
+
 def personnel_changes(personnel: DataFrame) -> DataFrame:
-    """Every listed person's pay, its change, and the ``position`` on their roster by pay."""
-    rosters = OrderedGroups.of(with_total_pay(personnel), ROSTER, BEST_PAID_FIRST)
-    return with_pay_changes(rosters.row_number("position").rows).select(
-        "personnel_id", *ROSTER, F.col("position").cast("int"), *POST, *PAY
-    )
+    """Every listed person's pay, its change, and their position on the roster."""
+    people = with_total_pay(personnel.drop("filing_id", "ingested_at", "first_arrival"))
+    changes = with_pay_changes(with_roster_position(people))
+    return changes.select("personnel_id", *ROSTER, "position", *POST, *PAY)
 
 
 def top_paid(personnel: DataFrame, k: int = TOP_PAID) -> DataFrame:

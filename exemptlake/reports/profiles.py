@@ -22,10 +22,11 @@ from exemptlake.reports.personnel import (
     POST,
     ROSTER,
     TOP_PAID,
-    personnel_changes,
     with_pay_changes,
+    with_roster_position,
     with_total_pay,
 )
+from exemptlake.session import materialize
 
 ROSTER_PAGE_SIZE = 500
 
@@ -63,8 +64,15 @@ def active_filings(
     return chosen.join(organizations, "ein", "left_semi")
 
 
-def _in_active_year(people: DataFrame, active: DataFrame) -> DataFrame:
-    return people.join(active.select("ein", "active_year").toDF(*ROSTER), list(ROSTER), "left_semi")
+def _active_people(personnel: DataFrame, active: DataFrame) -> DataFrame:
+    """The people of each active year, with their pay changes since whichever earlier year."""
+    years = active.select("ein", "active_year").toDF(*ROSTER)
+    return with_pay_changes(with_total_pay(personnel)).join(years, list(ROSTER), "left_semi")
+
+
+def _active_rosters(personnel: DataFrame, active: DataFrame) -> DataFrame:
+    people = _active_people(personnel, active).select("personnel_id", *ROSTER, *POST, *PAY)
+    return with_roster_position(materialize(people))
 
 
 def organization_profiles(
@@ -84,7 +92,7 @@ def organization_profiles(
     histories = filing_history(filings).groupBy("ein").agg(_collect_ordered(filing).alias("filings"))
     page = F.ceil(F.col("position") / page_size).cast("int").alias("roster_page")
     pages = (
-        _in_active_year(personnel_changes(personnel), active)
+        _active_rosters(personnel, active)
         .groupBy("ein", page)
         .agg(_collect_ordered(F.struct(*POST, *PAY)).alias("personnel"))
     )
@@ -186,7 +194,7 @@ def roster_report(
     }
     flags = comp_change_flags("comp_change_dollars", "comp_change_pct")
     active = active_filings(organizations, filings, year)
-    return _in_active_year(personnel_changes(personnel), active).select(
+    return _active_rosters(personnel, active).select(
         "personnel_id",
         *ROSTER,
         "position",
@@ -243,9 +251,9 @@ def analyst_briefs(
         .groupBy("ein")
         .agg(_collect_ordered(_finance_line(), descending=True).alias("finances"))
     )
-    paid = with_pay_changes(with_total_pay(personnel)).where("total_comp > 0")
+    paid = _active_people(personnel, active).where("total_comp > 0")
     people = (
-        top_per_group(_in_active_year(paid, active), ["ein"], BEST_PAID_FIRST, TOP_PAID)
+        top_per_group(paid, ["ein"], BEST_PAID_FIRST, TOP_PAID)
         .groupBy("ein")
         .agg(_collect_ordered(_person_line()).alias("people"))
     )

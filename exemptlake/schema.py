@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 
@@ -170,7 +171,7 @@ FILINGS = Table(
     required=("id", "ein", "tax_prd"),
     unique=("ein", "tax_prd"),
     foreign_key=("ein", ORGANIZATIONS),
-    derived=filing_ratios,
+    derived=cache(filing_ratios),
 )
 
 PERSONNEL = Table(

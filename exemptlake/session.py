@@ -14,7 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _REQUIRED_SETTINGS = {
     # A JSON object that repeats a key is read with the key's last value instead of being lost.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a skewed join partition even if the next step then needs a shuffle of its own.
+    # Split a large join partition from twice the median size on, even at the cost of a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and fusing the wide JSON mappings would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",

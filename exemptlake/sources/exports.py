@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exemptlake.sources.folders import Folder
+
 _LINE_END = "\r\n"
 
 
-def _csv_field(name: str, sql_type: str) -> str:
+def _csv_field(column: str, sql_type: str) -> str:
+    name = f"`{column}`"
     if sql_type == "boolean":
         text = f"CASE {name} WHEN true THEN 'True' WHEN false THEN 'False' END"
     elif sql_type == "string":
@@ -36,6 +39,8 @@ def write_csv(rows: DataFrame, path: str) -> int:
     else:
         lines = rows.sparkSession.range(1, numPartitions=1).select(header)
     lines.write.text(path, lineSep=_LINE_END)
+    for part in Folder(rows.sparkSession, path).glob("part-*.txt"):
+        part.rename(part.name.removesuffix(".txt") + ".csv")
     return count
 
 

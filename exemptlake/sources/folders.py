@@ -44,6 +44,12 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder another name in the same place."""
+        file_system, path = self._resolve()
+        if not file_system.rename(path, (self.parent / name)._resolve()[1]):
+            raise OSError(f"Could not rename {self.path} to {name}")
+
     def glob(self, pattern: str) -> list[Folder]:
         """The paths under this one that match ``pattern``, in sorted order."""
         file_system, path = (self / pattern)._resolve()

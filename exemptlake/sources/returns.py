@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def _person(group: Column) -> Column:
     )
 
 
+@cache
+def _named_people() -> Column:
+    return F.transform(F.filter("groups", lambda group: group["PersonNm"] != ""), _person)
+
+
 def parse_returns(texts: DataFrame, with_people: bool = True) -> DataFrame:
     """Replace ``xml_text`` by ``well_formed``, ``ein``, ``tax_year`` and ``person_groups``.
 
@@ -61,13 +66,10 @@ def parse_returns(texts: DataFrame, with_people: bool = True) -> DataFrame:
     ]
     if not with_people:
         return raw.select(*header)
-    named = F.filter("groups", lambda group: group["PersonNm"] != "")
     bad_number = F.expr("""
         exists(people, person -> person.compensation IS NULL OR person.related_comp IS NULL
                               OR person.other_comp IS NULL OR person.hours_per_week IS NULL)""")
-    return raw.select(*header, F.transform(named, _person).alias("people")).withColumn(
-        "bad_number", bad_number
-    )
+    return raw.select(*header, _named_people().alias("people")).withColumn("bad_number", bad_number)
 
 
 def parse_return_files(files: DataFrame, with_people: bool = True) -> DataFrame:

@@ -57,19 +57,11 @@ class Warehouse:
 
         The result stays as it is when the table is written to later.
         """
-        folders = self.folders(table)
-        settled, pending = _split_at_first_upsert(folders)
+        settled, pending = _split_at_first_upsert(self.folders(table))
         rows = self._scan(table, settled)
         if pending:
             changes = self._scan(table, pending)
-            version = F.substring_index("_metadata.file_path", "/", -2)
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
-            current = (
-                changes.withColumn("_version", version)
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where("_age = 1")
-                .select(*table.columns)
-            )
+            current = _newest_per_key(changes, table) if len(pending) > 1 else changes
             rows = rows.join(changes, list(table.key), "left_anti").unionByName(current)
         return rows.select(*table.columns).withColumns(table.derived())
 
@@ -117,6 +109,16 @@ class Warehouse:
         )
 
 
+def _newest_per_key(changes: DataFrame, table: Table) -> DataFrame:
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
+    return (
+        changes.withColumn("_version", F.substring_index("_metadata.file_path", "/", -2))
+        .withColumn("_age", F.row_number().over(newest_first))
+        .where("_age = 1")
+        .select(*table.columns)
+    )
+
+
 def _split_at_first_upsert(folders: list[Folder]) -> tuple[list[Folder], list[Folder]]:
     for index, folder in enumerate(folders):
         if folder.name.endswith(_UPSERT):

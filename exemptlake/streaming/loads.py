@@ -36,7 +36,7 @@ def stream_filing_upserts(
     """
 
     def commit(batch: DataFrame) -> None:
-        rows = judge_documents(batch, warehouse.read(ORGANIZATIONS))
+        rows = materialize(judge_documents(batch, warehouse.read(ORGANIZATIONS)))
         report_rejections(warehouse, ORG_DOCUMENTS, rows.where("reason IS NOT NULL"))
         stored, greatest_id = warehouse.read(FILINGS), warehouse.greatest_id(FILINGS)
         accepted = rows.where("reason IS NULL")
@@ -75,8 +75,7 @@ def stream_personnel(
         members = judge_archives(batch, filers, scope)
         report_bad_members(warehouse, members)
         streamed = warehouse.read(PERSONNEL).where(is_streamed)
-        people = arriving_people(members).drop("archive_id")
-        changes = merge_arrivals(streamed, people, PERSONNEL.unique)
+        changes = merge_arrivals(streamed, arriving_people(members), PERSONNEL.unique)
         greatest_id = warehouse.greatest_id(PERSONNEL, at_least=first_greatest)
         numbered = assign_ids(changes, greatest_id, PERSONNEL.unique)
         warehouse.upsert(PERSONNEL, numbered.withColumn("ingested_at", F.lit(clock(now))))

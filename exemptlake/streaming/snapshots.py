@@ -126,12 +126,16 @@ def stream_pay_alerts(
     person = ["ein", "person_name"]
 
     def commit(batch: DataFrame) -> None:
-        batch = materialize(batch.distinct())
-        known = materialize(narrow_to_keys(warehouse.read(PAY_HISTORY), batch, person))
-        new = batch.join(known, "personnel_id", "left_anti")
-        warehouse.append(PAY_HISTORY, new)
+        batch = materialize(batch)
+        known = narrow_to_keys(warehouse.read(PAY_HISTORY), batch, person)
+        histories = materialize(
+            batch.unionByName(known.withColumn("is_known", F.lit(True)), True)
+            .groupBy(*PAY_HISTORY.columns)
+            .agg(F.bool_or("is_known").alias("is_known"))
+        )
+        warehouse.append(PAY_HISTORY, histories.where("is_known IS NULL"))
         due = (
-            with_pay_changes(known.unionByName(new))
+            with_pay_changes(histories)
             .where(is_big_change("comp_change_pct"))
             .withColumn("direction", change_direction("comp_change_pct"))
         )

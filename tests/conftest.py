@@ -1,5 +1,7 @@
 """One Spark session for all tests, and the folders of tables that they share."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from exemptlake import Warehouse, build_session
@@ -64,3 +66,24 @@ def tables(tmp_path):
 def warehouse_with(spark, tables):
     """A writable warehouse that starts with the given rows."""
     return lambda **rows: Warehouse(spark, tables(**rows))
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Expect a job to be stopped just before, or just after, its first write to a table."""
+
+    @contextmanager
+    def stopping(table, after_writing=False):
+        commit = Warehouse._commit
+
+        def commit_or_stop(self, written, rows, kind):
+            if written is not table or after_writing:
+                commit(self, written, rows, kind)
+            if written is table:
+                raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Warehouse, "_commit", commit_or_stop)
+            yield
+
+    return stopping
