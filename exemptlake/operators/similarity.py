@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exemptlake.operators.joins import look_up
 from exemptlake.session import materialize
 
 # Sets up to this size are filed under pairs of tokens. Larger ones would have too many pairs and

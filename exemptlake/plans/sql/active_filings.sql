@@ -1,2 +1,2 @@
 -- Each stored organization's latest filing.
-SELECT * FROM {{filing_history}} SEMI JOIN organizations USING (ein) WHERE position = 1
+SELECT * FROM {{stored_histories}} WHERE position = 1

@@ -1,5 +1,5 @@
 -- The active filing and roster totals of each distinct request.
-WITH history AS (SELECT * FROM {{filing_history}} SEMI JOIN organizations USING (ein)),
+WITH history AS {{stored_histories}},
 resolved AS (
     SELECT DISTINCT request_id, r.ein, h.ein IS NOT NULL AS found, h.filing_id AS latest_id,
            if(found, coalesce(nullif(tax_year, 0), tax_prd_yr), NULL) AS active_year

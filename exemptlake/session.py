@@ -23,6 +23,8 @@ _REQUIRED_SETTINGS = {
 
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Every batch of a job runs the same plans, more of them than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,19 +1,26 @@
 """One Spark session for all tests, and the folders of tables that they share."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
 from exemptlake import Warehouse, build_session
 from exemptlake.operators.ordering import HEAVY_GROUP_SETTING
+from exemptlake.plans.catalog import QUERIES
 from tests.awkward import awkward_tables
-from tests.support import sample_dir, write_tables
+from tests.support import Result, plan_of, rows_of, sample_dir, write_tables
+
+# With groups of this size counted as heavy, small tables take the path for skewed ones.
+FEW_ROWS = "12"
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Tiny tables never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -42,8 +49,7 @@ def setting(spark):
 
 @pytest.fixture
 def split_small_groups(setting):
-    """Treat a dozen rows as a heavy group, so that small tables take the path for skewed ones."""
-    setting(HEAVY_GROUP_SETTING, "12")
+    setting(HEAVY_GROUP_SETTING, FEW_ROWS)
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +62,31 @@ def data_dir(request, awkward_dir):
     return awkward_dir if request.param == "awkward" else sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def started_queries(request, spark, data_dir, awkward_dir):
+    """Start every ready-made query that a selected test of this module has as its ``name``.
+
+    On tiny tables a query mostly plans, on one core, so running them side by side saves minutes.
+    """
+    session = spark.newSession()
+    if data_dir == awkward_dir:
+        session.conf.set(HEAVY_GROUP_SETTING, FEW_ROWS)
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(t.callspec.params["name"] for t in tests if "result" in t.fixturenames)
+
+    def run(name):
+        frame = QUERIES[name](session, data_dir)
+        return Result(rows_of(frame), plan_of(frame))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def result(started_queries, name):
+    return started_queries[name].result()
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Write the given rows as a folder of tables and return its path."""

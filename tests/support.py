@@ -8,10 +8,12 @@ import os
 from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from exemptlake import schema
@@ -42,6 +44,28 @@ _ARROW_TYPES = {
 }
 
 
+class Result(NamedTuple):
+    """What a query returned, and its physical plan."""
+
+    rows: list[dict]
+    plan: str
+
+    @property
+    def tuples(self) -> list[tuple]:
+        """The rows' values, sorted."""
+        return sorted(tuple(row.values()) for row in self.rows)
+
+
+def for_query(*names: str):
+    """Give a test the ``result`` of each of these ready-made queries."""
+    return pytest.mark.parametrize("name", names)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final one if the frame has been computed."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def sample_dir(scale: str) -> str:
     """The folder of sample tables of one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

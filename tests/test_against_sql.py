@@ -2,58 +2,70 @@
 
 import pytest
 
-from exemptlake.plans import landing, loads, reports, streams
 from exemptlake.plans.catalog import QUERIES, expected_sql
 from exemptlake.schema import FILINGS
-from tests.support import assert_same_rows, read_rows, rows_of, sql_rows, without, write_tables
+from tests.support import assert_same_rows, for_query, read_rows, sql_rows, without, write_tables
 
 
-@pytest.fixture(autouse=True)
-def split_awkward_groups(request, data_dir, awkward_dir):
-    if data_dir == awkward_dir:
-        request.getfixturevalue("split_small_groups")
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    expected = sql_rows(data_dir, name)
-    assert expected
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), expected)
+@for_query(*filter(expected_sql, QUERIES))
+def test_query_equals_its_sql(result, data_dir, name):
+    assert result.rows
+    assert_same_rows(result.rows, sql_rows(data_dir, name))
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"),
+    ("name", "statement"),
     [
-        (landing.scan_search_pages, "search_records"),
-        (landing.scan_filing_documents, "filing_elements"),
-        (landing.map_filings, "mapped_filings"),
+        ("scan_search_pages", "search_records"),
+        ("scan_filing_documents", "filing_elements"),
+        ("map_filings", "mapped_filings"),
     ],
 )
-def test_query_equals_its_sql_but_for_json_layout(spark, data_dir, query, statement):
-    assert_same_rows(rows_of(query(spark, data_dir)), sql_rows(data_dir, statement))
+def test_query_equals_its_sql_but_for_json_layout(result, data_dir, statement):
+    assert_same_rows(result.rows, sql_rows(data_dir, statement))
 
 
-def test_briefs_hold_their_three_texts_in_order(spark, data_dir):
-    briefs = rows_of(reports.analyst_briefs(spark, data_dir))
-    assert_same_rows(without(briefs, "brief"), sql_rows(data_dir, "brief_lines"))
-    for row in briefs:
+@for_query("analyst_briefs")
+def test_briefs_hold_their_three_texts_in_order(result, data_dir):
+    assert_same_rows(without(result.rows, "brief"), sql_rows(data_dir, "brief_lines"))
+    for row in result.rows:
         rest = row["brief"]
         for text in ("identity_line", "finance_lines", "people_lines"):
             rest = rest[rest.index(row[text]) + len(row[text]) :]
 
 
+@for_query("organization_profiles")
+def test_profiles_nest_the_histories_and_active_rosters(result, data_dir):
+    def expected(statement, *flat_only):
+        return without(sql_rows(data_dir, statement), *flat_only)
+
+    first_pages = [row for row in result.rows if row["roster_page"] == 1]
+    filings = [
+        {"ein": row["ein"], "position": position, **entry}
+        for row in first_pages
+        for position, entry in enumerate(row["filings"], start=1)
+    ]
+    people = [
+        {"ein": row["ein"], "tax_prd_yr": row["active_year"], "position": position, **entry}
+        for row in result.rows
+        for position, entry in enumerate(row["personnel"], start=500 * row["roster_page"] - 499)
+    ]
+    previous = ("prev_yr_revenue", "prior_yr_margin")
+    assert_same_rows(filings, expected("stored_histories", "tax_prd", *previous))
+    assert_same_rows(people, expected("active_rosters", "personnel_id"))
+    assert all(row["active_filing"] == row["filings"][0] for row in first_pages)
+
+
 @pytest.mark.parametrize(
-    ("query", "statement", "absent"),
+    ("name", "statement", "absent"),
     [
-        (loads.enrich_filings, "enriched_filings", ()),
-        (loads.refresh_filings_forced, "refreshed_filings", ()),
-        (streams.stream_filing_upserts, "refreshed_filings", ("ingested_at", "action")),
+        ("enrich_filings", "enriched_filings", ()),
+        ("refresh_filings_forced", "refreshed_filings", ()),
+        ("stream_filing_upserts", "refreshed_filings", ("ingested_at", "action")),
     ],
 )
-def test_merged_filings_equal_their_sql_but_for_new_ids(
-    spark, data_dir, tmp_path, query, statement, absent
-):
-    written = rows_of(query(spark, data_dir))
+def test_merged_filings_equal_their_sql_but_for_ids(result, data_dir, tmp_path, statement, absent):
+    written = result.rows
     greatest = max(row["id"] for row in read_rows(data_dir, "filings"))
     assert len({row["id"] for row in written}) == len(written)
     unnumbered = [row | {"id": None} if row["id"] > greatest else row for row in written]

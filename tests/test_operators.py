@@ -13,7 +13,7 @@ from exemptlake.operators import joins, similarity
 from exemptlake.operators.graph import connected_components, page_rank
 from exemptlake.operators.merge import assign_ids, merge_arrivals
 from exemptlake.operators.ordering import OrderedGroups, number_rows, sort_columns, top_per_group
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 ORDER = ["-pay", "id"]
 
@@ -77,7 +77,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, setting):
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) key", "md5(string(id)) text")
     joined = joins.look_up(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 60_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_merging_in_any_batches_equals_applying_rows_in_order(spark, join_strategy):

@@ -7,6 +7,7 @@ from exemptlake.plans import analytics, reports
 from exemptlake.plans.catalog import QUERIES
 from exemptlake.reports.search import SearchFilters, search_organizations
 from exemptlake.schema import FILINGS, ORGANIZATIONS
+from tests.support import for_query, plan_of, write_tables
 
 ROWS_WITHOUT_INPUT = {
     "archive_load_counts": 1,
@@ -19,16 +20,16 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables_with_equi_joins_only(spark, tables, name):
-    result = QUERIES[name](spark, tables())
+@for_query(*QUERIES)
+def test_query_runs_on_empty_tables_with_equi_joins_only(result, name):
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan_of(result)
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        assert slow_operator not in result.plan
+    assert len(result.rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_search_filters_and_columns_reach_the_scans(spark, awkward_dir, setting):

@@ -1,16 +1,18 @@
 """The queries over ZIP archives and XML returns, compared with reading them one by one."""
 
+from collections import Counter
 from itertools import groupby
 
 from exemptlake.jobs.personnel import MEMBER_ERRORS
-from exemptlake.plans import landing, loads, streams
+from exemptlake.plans import landing
 from exemptlake.schema import RETURN_ARCHIVES
 from exemptlake.sources import unpacking
 from tests import one_by_one
-from tests.builders import archive, officer, return_file, xml_return
+from tests.builders import NOW, archive, officer, return_file, xml_return
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    for_query,
     read_rows,
     rows_of,
     sql_rows,
@@ -25,10 +27,10 @@ def assert_new_ids(rows, data_dir):
     assert min(ids) > max(row["id"] for row in read_rows(data_dir, "personnel"))
 
 
-def test_zip_members(spark, data_dir):
-    members = rows_of(landing.scan_zip_members(spark, data_dir))
-    assert_same_rows(members, one_by_one.zip_members(data_dir))
-    assert {row["status"] for row in members} == {"ok", "damaged", "not_utf8", "bad_archive"}
+@for_query("scan_zip_members")
+def test_zip_members(result, data_dir):
+    assert_same_rows(result.rows, one_by_one.zip_members(data_dir))
+    assert {row["status"] for row in result.rows} == {"ok", "damaged", "not_utf8", "bad_archive"}
 
 
 def test_a_large_archive_is_handed_back_in_bounded_batches(monkeypatch):
@@ -38,9 +40,10 @@ def test_a_large_archive_is_handed_back_in_bounded_batches(monkeypatch):
     assert [batch.num_rows for batch in batches] == [3, 3, 3, 1]
 
 
-def test_return_headers(spark, data_dir):
+@for_query("parse_returns")
+def test_return_headers(result, data_dir):
     expected = without(one_by_one.parsed_files(data_dir), "people")
-    assert_same_rows(rows_of(landing.parse_returns(spark, data_dir)), expected)
+    assert_same_rows(result.rows, expected)
 
 
 def test_hostile_xml_is_malformed_rather_than_fatal(spark, tables):
@@ -57,27 +60,29 @@ def test_hostile_xml_is_malformed_rather_than_fatal(spark, tables):
     assert [row["well_formed"] for row in parsed] == [False, False, False, True]
 
 
-def test_officers(spark, data_dir):
+@for_query("explode_officers")
+def test_officers(result, data_dir):
     expected = [
         {name: parsed[name] for name in ("file_id", "ein", "tax_year")} | {"position": place} | person
         for parsed in one_by_one.parsed_files(data_dir)
         for place, person in enumerate(parsed["people"] or (), start=1)
     ]
-    assert_same_rows(rows_of(landing.explode_officers(spark, data_dir)), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_return_outcomes(spark, data_dir):
+@for_query("return_outcomes")
+def test_return_outcomes(result, data_dir):
     judge = one_by_one.judge_of(data_dir)
     expected = [
         parsed | dict(zip(("outcome", "filing_id"), judge(parsed), strict=True))
         for parsed in one_by_one.parsed_files(data_dir)
     ]
-    outcomes = rows_of(landing.return_outcomes(spark, data_dir))
-    assert_same_rows(outcomes, without(expected, "well_formed", "person_groups", "people"))
-    assert len({row["outcome"] for row in outcomes}) == 8
+    assert_same_rows(result.rows, without(expected, "well_formed", "person_groups", "people"))
+    assert len({row["outcome"] for row in result.rows}) == 8
 
 
-def test_amended_returns(spark, data_dir):
+@for_query("amended_return_changes")
+def test_amended_returns(result, data_dir):
     def filer_year(parsed):
         return parsed["ein"], parsed["tax_year"]
 
@@ -97,38 +102,39 @@ def test_amended_returns(spark, data_dir):
             kind = "added" if who not in first else "dropped" if who not in last else "pay_changed"
             if first.get(who) != last.get(who):
                 expected.append((*key, *who, kind, *ends, first.get(who), last.get(who)))
-    changes = landing.amended_return_changes(spark, data_dir).collect()
-    assert sorted(map(tuple, changes)) == sorted(expected)
+    assert result.tuples == sorted(expected)
 
 
-def test_personnel_load(spark, data_dir):
+@for_query("load_personnel")
+def test_personnel_load(result, data_dir):
     expected, _ = one_by_one.load_personnel(data_dir)
-    inserted = rows_of(loads.load_personnel(spark, data_dir))
-    assert_same_rows(without(inserted, "id", "ingested_at"), expected)
-    assert {row["ingested_at"] for row in inserted} == {loads.AS_OF}
-    assert_new_ids(inserted, data_dir)
+    assert_same_rows(without(result.rows, "id", "ingested_at"), expected)
+    assert {row["ingested_at"] for row in result.rows} == {NOW}
+    assert_new_ids(result.rows, data_dir)
 
 
-def test_streamed_personnel_equal_the_batch_load(spark, data_dir):
+@for_query("stream_personnel")
+def test_streamed_personnel_equal_the_batch_load(result, data_dir):
     expected, _ = one_by_one.load_personnel(data_dir)
-    inserted = rows_of(streams.stream_personnel(spark, data_dir))
-    assert_same_rows(without(inserted, "id"), expected)
-    assert_new_ids(inserted, data_dir)
+    assert_same_rows(without(result.rows, "id"), expected)
+    assert_new_ids(result.rows, data_dir)
 
 
-def test_resumed_personnel_load(spark, data_dir):
+@for_query("resume_personnel_load")
+def test_resumed_personnel_load(result, data_dir):
     first, _ = one_by_one.load_personnel(data_dir, years=[2023])
     second, _ = one_by_one.load_personnel(data_dir, more_personnel=first)
     expected = [row | {"run_no": no} for no, rows in ((1, first), (2, second)) for row in rows]
-    inserted = rows_of(loads.resume_personnel_load(spark, data_dir).orderBy("id"))
+    inserted = sorted(result.rows, key=lambda row: row["id"])
     assert_same_rows(without(inserted, "id"), expected)
     assert [row["run_no"] for row in inserted] == [1] * len(first) + [2] * len(second)
     assert_new_ids(inserted, data_dir)
 
 
-def test_archive_load_counts(spark, data_dir):
+@for_query("archive_load_counts")
+def test_archive_load_counts(result, data_dir):
     _, counts = one_by_one.load_personnel(data_dir)
-    counts[None] = sum(counts.values(), start=one_by_one.Counter())
+    counts[None] = sum(counts.values(), start=Counter())
     expected = []
     for archive_id, count in counts.items():
         people = {name: count.pop(name, 0) for name in ("attempted", "inserted")}
@@ -146,20 +152,22 @@ def test_archive_load_counts(spark, data_dir):
                 **people,
             }
         )
-    assert_same_rows(rows_of(landing.archive_load_counts(spark, data_dir)), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_streamed_matches(spark, data_dir):
+@for_query("stream_match_returns")
+def test_streamed_matches(result, data_dir):
     ids = one_by_one.filing_ids(data_dir)
     expected = []
     for parsed in one_by_one.parsed_files(data_dir):
         if all(key := (parsed["ein"], parsed["tax_year"])):
             found = ids.get(key, [])
             expected.append((parsed["file_id"], *key, len(found), min(found, default=None)))
-    assert sorted(map(tuple, streams.stream_match_returns(spark, data_dir).collect())) == expected
+    assert result.tuples == expected
 
 
-def test_rebuild_equals_the_steps_done_without_spark(spark, data_dir, tmp_path):
+@for_query("rebuild_from_landing")
+def test_rebuild_equals_the_steps_done_without_spark(result, data_dir, tmp_path):
     names = ("search_pages", "org_documents", "return_archives")
     state = {name: read_rows(data_dir, name) for name in names}
     state["organizations"] = sql_rows(write_tables(tmp_path / "1", **state), "ingest_organizations")
@@ -176,5 +184,4 @@ def test_rebuild_equals_the_steps_done_without_spark(spark, data_dir, tmp_path):
     state["personnel"] = [row | {"id": number} for number, row in enumerate(people)]
     expected = sql_rows(write_tables(tmp_path / "4", **state), "export_personnel_csv")
     assert expected
-    rebuilt = rows_of(loads.rebuild_from_landing(spark, data_dir))
-    assert_same_rows(without(rebuilt, "filing_id"), without(expected, "filing_id", "personnel_id"))
+    assert_same_rows(without(result.rows, "filing_id"), without(expected, "filing_id", "personnel_id"))
