@@ -9,8 +9,10 @@ from exemptlake.functions.json_values import parse_json
 from exemptlake.reports.filings import latest_plausible_filings
 
 
-def analysis_backlog(filings: DataFrame, organizations: DataFrame, analyses: DataFrame) -> DataFrame:
-    """The latest plausible filings whose analysis is ``missing``, or ``stale``: older than the data."""
+def analysis_backlog(
+    filings: DataFrame, organizations: DataFrame, analyses: DataFrame
+) -> DataFrame:
+    """The latest plausible filings whose analysis is ``missing`` or, by its age, ``stale``."""
     by_filing = analyses.groupBy("filing_id").agg(
         F.lit(True).alias("is_analyzed"), F.max("analyzed_at").alias("analyzed_at")
     )

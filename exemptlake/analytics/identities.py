@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from exemptlake.functions.pay import comp_change
 from exemptlake.operators.joins import look_up
 from exemptlake.operators.ordering import OrderedGroups
-from exemptlake.reports.personnel import with_total_pay
+from exemptlake.reports.personnel import ROSTER, with_total_pay
 from exemptlake.session import materialize
 
 # Words around a name that filers add in one year and leave out in the next.
 HONORIFICS = ("dr", "mr", "mrs", "ms", "rev", "hon")
-CREDENTIALS = ("md", "do", "phd", "rn", "np", "dds", "dmd", "jd", "esq", "cpa", "mba", "mph", "lcsw")
+CREDENTIALS = ("md", "do", "phd", "rn", "np", "dds", "dmd", "jd", "esq", "cpa", "mba", "mph")
 GENERATIONS = ("jr", "sr", "ii", "iii", "iv")
 # Entries that stand for no person, as their first and last word.
 PLACEHOLDERS = ("name withheld", "vacant position", "position vacant", "see attached", "see o")
@@ -62,7 +62,7 @@ def resolve_person_identities(
         with_total_pay(personnel)
         .withColumn("spelling", _plain_spelling("person_name"))
         .withColumns(_name_parts("spelling"))
-        .select("personnel_id", "ein", "tax_prd_yr", "person_name", "total_comp", "name_key", "marks")
+        .select("personnel_id", *ROSTER, "person_name", "total_comp", "name_key", "marks")
     )
     seat = ["name_key", "ein"]
     seats = materialize(
@@ -84,8 +84,7 @@ def resolve_person_identities(
     people = materialize(
         scoped.select(
             "personnel_id",
-            "ein",
-            "tax_prd_yr",
+            *ROSTER,
             "person_name",
             F.md5(F.array_join(match, "|")).alias("person_id"),
             F.col("name_key").alias("person"),
@@ -98,9 +97,8 @@ def resolve_person_identities(
 
 def _with_pay_history(people: DataFrame) -> DataFrame:
     is_traceable = F.expr("person_id IS NOT NULL AND ein IS NOT NULL AND tax_prd_yr IS NOT NULL")
-    careers = OrderedGroups.of(
-        people.where(is_traceable), ["person_id", "ein"], ["tax_prd_yr", "total_comp", "personnel_id"]
-    )
+    order = ["tax_prd_yr", "total_comp", "personnel_id"]
+    careers = OrderedGroups.of(people.where(is_traceable), ["person_id", "ein"], order)
     traced = careers.previous("total_comp", "prior_total_comp").rows
     return traced.unionByName(people.where(~is_traceable), True).withColumns(
         comp_change("total_comp", "prior_total_comp")

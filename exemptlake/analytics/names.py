@@ -48,7 +48,7 @@ def fuzzy_name_search(
         .join(organizations.select("ein", "name"), "ein")
     )
     ranked = OrderedGroups.of(hits, ["search_id"], ["-similarity", "ein"]).row_number("position")
-    return ranked.rows.select("search_id", "ein", "name", "similarity", F.col("position").cast("int"))
+    return ranked.rows.selectExpr("search_id", "ein", "name", "similarity", "int(position)")
 
 
 def _as_token_sets(organizations: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exemptlake.analytics.rosters import named_listings
@@ -75,21 +75,23 @@ def executive_moves(personnel: DataFrame, max_seats: int = MAX_SEATS) -> DataFra
     by_year = Window.partitionBy("person").orderBy("tax_prd_yr")
     follows = F.lag("tax_prd_yr").over(by_year) == F.col("tax_prd_yr") - 1
 
-    def paid_only_in(these: str, those: str):
+    def paid_only_in(these: str, those: str) -> Column:
         return F.expr(
             f"inline(filter({these}, s -> s.pay > 0 AND NOT array_contains({those}.ein, s.ein)))"
         )
 
-    rosters = named_listings(personnel).select(*ROSTER).distinct()
-    return (
+    moves = (
         seats.withColumn("seats_before", F.when(follows, F.lag("seats").over(by_year)))
         .withColumnRenamed("tax_prd_yr", "move_year")
         .select("*", paid_only_in("seats_before", "seats").alias("from_ein", "from_pay"))
         .select("*", paid_only_in("seats", "seats_before").alias("to_ein", "to_pay"))
-        .join(rosters.toDF("from_ein", "move_year"), ["from_ein", "move_year"], "left_semi")
-        .join(rosters, F.expr("ein = to_ein AND tax_prd_yr = move_year - 1"), "left_semi")
-        .select("person", "from_ein", "to_ein", "move_year", "from_pay", "to_pay")
     )
+    rosters = named_listings(personnel).select(*ROSTER).distinct()
+    goes_on = rosters.toDF("from_ein", "move_year")
+    was_there = rosters.selectExpr("ein AS to_ein", "tax_prd_yr + 1 AS move_year")
+    for required in (goes_on, was_there):
+        moves = look_up(moves, required, required.columns, "left_semi")
+    return moves.select("person", "from_ein", "to_ein", "move_year", "from_pay", "to_pay")
 
 
 def _links(personnel: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import or_zero
 from exemptlake.functions.finance import in_cohort, size_band
-from exemptlake.functions.pay import BIG_CHANGE_PCT
+from exemptlake.functions.pay import BIG_CHANGE_PCT, total_comp
+from exemptlake.functions.titles import role_of
 from exemptlake.operators.joins import look_up
 from exemptlake.operators.ordering import OrderedGroups, top_per_group
 from exemptlake.reports.organizations import with_sector
@@ -27,9 +28,9 @@ def highest_paid_by_state(
     """The ``k`` best-paid rows on cohort filings in each state and year."""
     order = ["-total_comp", "personnel_id"]
     person = ["person_name", "title", "total_comp"]
-    paid = with_total_pay(personnel).where("total_comp > 0")
+    listed = with_total_pay(personnel).select("filing_id", "personnel_id", *person)
     # Only a filing's own top k can be in a state's, which leaves no large filing for the join.
-    contenders = top_per_group(paid.select("filing_id", "personnel_id", *person), ["filing_id"], order, k)
+    contenders = top_per_group(listed.where("total_comp > 0"), ["filing_id"], order, k)
     placed = organizations.where("state <> ''").selectExpr("ein", "state", "name AS org_name")
     cohort = filings.where(in_cohort()).selectExpr("id AS filing_id", "ein", "tax_prd_yr")
     rows = contenders.join(cohort.join(placed, "ein"), "filing_id")
@@ -113,7 +114,35 @@ def officer_pay_reconciliation(personnel: DataFrame, filings: DataFrame) -> Data
     )
 
 
-def approx_pay_quantiles(personnel: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def pay_by_role(personnel: DataFrame, filings: DataFrame) -> DataFrame:
+    """What the paid people on cohort filings get, by year, size band and the role in their title.
+
+    Rows are first summed per exact title, so each spelling is classified only once per group.
+    """
+    group = ["tax_prd_yr", "size_band"]
+    cohort = filings.where(in_cohort()).select(
+        F.col("id").alias("filing_id"), "tax_prd_yr", size_band("totrevenue").alias("size_band")
+    )
+    return (
+        personnel.select("filing_id", "title", total_comp().alias("pay"))
+        .where("pay > 0")
+        .join(cohort, "filing_id")
+        .groupBy(*group, "title")
+        .agg(*(F.expr(f"{figure}(pay) AS {figure}") for figure in ("count", "sum", "min", "max")))
+        .groupBy(*group, role_of("title").alias("role"))
+        .agg(
+            F.sum("count").alias("people"),
+            F.sum("sum").alias("total_pay"),
+            (F.sum("sum") / F.sum("count")).alias("mean_pay"),
+            F.min("min").alias("lowest_pay"),
+            F.max("max").alias("highest_pay"),
+        )
+    )
+
+
+def approx_pay_quantiles(
+    personnel: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Percentiles of positive total pay by year and role, from sketches of bounded size."""
     role = (
         F.when(F.col("is_officer"), "officer")

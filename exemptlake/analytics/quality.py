@@ -65,8 +65,9 @@ def stale_filing_columns(filings: DataFrame) -> DataFrame:
         & (or_zero("totrevenue") >= LARGE_REVENUE)
         & (stored_counts != fresh_counts)
     )
+    fields = parse_json("raw_json", as_type=fields_type(UNREFRESHED_AMOUNTS))
     return (
-        filings.withColumn("fields", parse_json("raw_json", as_type=fields_type(UNREFRESHED_AMOUNTS)))
+        filings.withColumn("fields", fields)
         .select(
             F.col("id").alias("filing_id"),
             "totrevenue",
@@ -139,8 +140,8 @@ def organization_versions(records: DataFrame) -> DataFrame:
             F.min(F.when(starts_version == 1, F.col("fetched_at"))).alias("valid_from"),
         )
     )
-    successors = versions.selectExpr("ein", "version_no - 1 AS version_no", "valid_from AS valid_to")
-    return versions.join(successors, ["ein", "version_no"], "left").select(
+    endings = versions.selectExpr("ein", "version_no - 1 AS version_no", "valid_from AS valid_to")
+    return versions.join(endings, ["ein", "version_no"], "left").select(
         "ein", F.col("version_no").cast("int"), "tracked.*", "sightings", "valid_from", "valid_to"
     )
 

@@ -60,7 +60,8 @@ def write_ai_analyses(
     a reply that isn't the JSON asked for is kept as ``raw_response`` alone.
     """
     run = Run(warehouse, JOB, now, model=analyst.model)
-    briefs = due_briefs(warehouse, template).repartition(tasks or shuffle_partitions(warehouse.spark))
+    tasks = tasks or shuffle_partitions(warehouse.spark)
+    briefs = due_briefs(warehouse, template).repartition(tasks, "filing_id")
     replies = materialize(analyst.assess(briefs))
     answer = parse_json("raw_response", as_type=fields_type(["insights", "outlook", "flags"]))
     analyses = (

@@ -62,13 +62,11 @@ def find_violations(warehouse: Warehouse, table: Table) -> DataFrame:
 def check_constraints(warehouse: Warehouse, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
     """Audit ``tables``, write the offenders to ``constraint_violations`` and count them by rule."""
     warehouse.replace(VIOLATIONS, _union([find_violations(warehouse, table) for table in tables]))
-    sizes = _union(
-        [
-            warehouse.read(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("n"))
-            for table in tables
-        ]
-    )
-    checks = sizes.select(
+    sizes = [
+        warehouse.read(table).select(F.lit(table.name).alias("table_name"), F.count("*").alias("n"))
+        for table in tables
+    ]
+    checks = _union(sizes).select(
         "table_name", F.explode(F.lit(list(RULES))).alias("rule"), F.col("n").alias("checked")
     )
     found = warehouse.read(VIOLATIONS).groupBy("table_name", "rule")

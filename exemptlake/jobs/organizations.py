@@ -78,7 +78,7 @@ def _with_drop_reason(records: DataFrame) -> DataFrame:
 
 def upsert_organizations(stored: DataFrame, records: DataFrame, now: datetime) -> DataFrame:
     """The organizations that mapped ``records`` add or refresh, as they are to be stored."""
-    arriving = records.select(*ORGANIZATION_FIELDS, F.array("fetch_id", "position").alias("arrival"))
+    arriving = records.selectExpr(*ORGANIZATION_FIELDS, "array(fetch_id, position) AS arrival")
     first_seen = F.when(F.col("action") == "inserted", now).otherwise(F.col("first_seen_at"))
     return merge_arrivals(stored, arriving, ORGANIZATIONS.key, REFRESHED).withColumns(
         {"first_seen_at": first_seen, "last_refreshed_at": F.lit(now)}
@@ -101,7 +101,7 @@ def count_by_state(pages: DataFrame, scope: SearchScope = HEALTH_CHARITIES) -> D
 
 
 def listing_outcomes(records: DataFrame) -> DataFrame:
-    """Per listing of mapped ``records``: whether an ingest accepts it, and what it writes or loses."""
+    """Per listing of mapped ``records``: whether an ingest accepts it, and what is written."""
     written = F.when(F.col("accepted"), F.col("records") - F.col("dropped")).otherwise(0)
     return (
         records.groupBy(*LISTING)

@@ -84,13 +84,13 @@ def judge_returns(
     A return counts as already loaded if its filer has personnel for the year in the column
     ``resume_on``. With None it never does, so that late amendments can still add people.
     """
-    has_personnel = F.array_contains("loaded_years", F.col(resume_on)) if resume_on else F.lit(False)
+    is_loaded = F.array_contains("loaded_years", F.col(resume_on)) if resume_on else F.lit(False)
     filing_id = F.try_element_at("filing_ids", "tax_year")
     outcome = (
         F.when(~F.col("well_formed"), "malformed")
         .when(F.col("is_target").isNull(), "not_target")
         .when(F.col("tax_year").isNull(), "no_year")
-        .when(has_personnel, "already_loaded")
+        .when(is_loaded, "already_loaded")
         .when(F.col("bad_number"), "bad_number")
         .when(F.size("people") == 0, "no_people")
         .when(filing_id.isNull(), "no_filing")
@@ -243,5 +243,6 @@ def load_personnel(
     The ``COUNTS`` of each archive go to the ``archive_loads`` table, their totals to the log and
     the ledger, and broken input to ``rejections``.
     """
-    for year in load_personnel_by_year(warehouse, archives, scope=scope, resume_on=resume_on, now=now):
+    years = load_personnel_by_year(warehouse, archives, scope=scope, resume_on=resume_on, now=now)
+    for year in years:
         log.info("Committed the archives of %d", year)

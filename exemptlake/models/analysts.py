@@ -39,7 +39,7 @@ class Reply(NamedTuple):
 
 @dataclass(frozen=True)
 class Analyst:
-    """A named model with its prices. ``complete`` runs on executors and answers prompts in order."""
+    """A model with its prices. ``complete`` runs on executors and answers prompts in order."""
 
     model: str
     complete: Callable[[Sequence[str]], Sequence[Reply]]

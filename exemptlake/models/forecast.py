@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exemptlake.reports.filings import yearly_filings
@@ -23,7 +23,7 @@ def revenue_forecast(filings: DataFrame, base_year: int, coverage: float = 0.8)
     """
     by_year = Window.partitionBy("ein").orderBy("tax_prd_yr")
 
-    def revenue_after(years: int):
+    def revenue_after(years: int) -> Column:
         is_that_year = F.lead("tax_prd_yr", years).over(by_year) == F.col("tax_prd_yr") + years
         return F.when(is_that_year, F.lead("totrevenue", years).over(by_year))
 
@@ -44,10 +44,11 @@ def revenue_forecast(filings: DataFrame, base_year: int, coverage: float = 0.8)
     # In thousandths, growth has few enough values for exact percentiles of any number of rows.
     next_growth = F.rint(F.log(F.col("actual") / F.col("last_revenue")) * 1000) / 1000
     levels = {"forecast": 0.5, "low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
+    quantiles = F.percentile(next_growth, list(levels.values()))
     groups = (
         years.where(F.col("actual").isNotNull() & (F.col("tax_prd_yr") < base_year))
         .rollup("momentum")
-        .agg(F.percentile(next_growth, list(levels.values())).alias("growths"), F.count("*").alias("n"))
+        .agg(quantiles.alias("growths"), F.count("*").alias("n"))
         .where(F.col("momentum").isNull() | (F.col("n") >= _MIN_CASES))
     )
     growths = {group.momentum: group.growths for group in groups.collect()}

@@ -51,7 +51,9 @@ def _norm(measure: str, min_rows: int) -> Column:
     ).alias(f"{measure}_norm")
 
 
-def unusual_filings(filings: DataFrame, personnel: DataFrame, organizations: DataFrame) -> DataFrame:
+def unusual_filings(
+    filings: DataFrame, personnel: DataFrame, organizations: DataFrame
+) -> DataFrame:
     """Score every filing of a stored organization against its peers and its own past.
 
     Peers are the filings of the same year, sector and size band. Each measure's deviation is taken
@@ -77,7 +79,8 @@ def unusual_filings(filings: DataFrame, personnel: DataFrame, organizations: Dat
     def deviation(name: str) -> str:
         median, spread = overall_norms[f"{name}_norm"] or (0.0, 1.0)
         from_peers = f"({name} - {name}_norm.median) / {name}_norm.spread"
-        return f"struct(coalesce({from_peers}, ({name} - {median}D) / {spread}D) z, '{name}' measure)"
+        from_all = f"({name} - {median}D) / {spread}D"
+        return f"struct(coalesce({from_peers}, {from_all}) AS z, '{name}' AS measure)"
 
     deviations = f"""
         array_sort(filter(array({", ".join(map(deviation, measures))}), d -> d.z IS NOT NULL),

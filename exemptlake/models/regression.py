@@ -28,7 +28,7 @@ def _predict_later_years(
     last_training_year: int,
     uninformed: Column,
 ) -> DataFrame:
-    """The later cases with a ``prediction``, which is ``uninformed`` if there are no earlier ones."""
+    """The later cases with a ``prediction``, which is ``uninformed`` without earlier ones."""
     inputs = F.array(*features).cast("array<double>").alias("inputs")
     rows = materialize(cases.select(*keep, label.cast("double").alias("label"), inputs))
     rows = rows.withColumn("features", array_to_vector(F.col("inputs")))

@@ -55,9 +55,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each ``node``'s total link weight (``strength``) and ``score``, for (``a``, ``b``, ``weight``).
+    """The ``score`` of each ``node`` of the edges (``a``, ``b``, ``weight``).
 
-    All nodes start equal and are updated at once. The scores add up to 1.
+    ``strength`` is the weight of all its links. Nodes start equal and are all updated at once, so
+    the scores add up to 1.
     """
     links = materialize(both_directions(edges))
     strengths = links.groupBy("node").agg(F.sum("weight").alias("strength"))

@@ -8,8 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exemptlake.operators.skew import heavy_key_test
+
 # This many rows of a few ids or numbers take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# The parts into which a heavy key of a many-to-many join is divided.
+_JOIN_SALTS = 64
 
 
 def broadcast_if_few(narrow_rows: DataFrame, at_most: int) -> DataFrame:
@@ -38,6 +42,22 @@ def look_up(
     return rows.join(summary.hint("broadcast" if is_small else "rebalance"), list(on), how)
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy_rows: int) -> DataFrame:
+    """An inner join in which many rows of a key may meet many.
+
+    Adaptive execution judges skew by a task's input, but here the work grows with its square. So
+    for each key with ``heavy_rows`` on the left, those rows are dealt out to many tasks and the
+    right ones are copied to each.
+    """
+    is_heavy = heavy_key_test(left, on, heavy_rows)
+    if is_heavy is None:
+        return left.join(right.hint("merge"), list(on))
+    salts = F.when(is_heavy, _JOIN_SALTS).otherwise(1)
+    dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_salt")
+
+
 def narrow_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Leave out, without a shuffle, rows of a large table that a small batch can't touch.
 

@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import ColumnOrName, or_zero
-from exemptlake.session import materialize, shuffle_partitions
+from exemptlake.operators.skew import heavy_key_test
+from exemptlake.session import materialize
 
 # A group with about this many rows or more is spread over several tasks.
 HEAVY_GROUP_SETTING = "spark.exemptlake.heavyGroupRows"
 HEAVY_GROUP_ROWS = 100_000
-# How many rows of a barely heavy group the sample that finds such groups should hold.
-_SAMPLED_PER_HEAVY_GROUP = 50
+# Above this many top rows per group, even what all tasks keep is too much for one task to merge.
+_MAX_UNSALTED_TOP = 100
+_TOP_SALTS = 128
 
 _SLICE = "_slice"
 _UNSLICED = -1
@@ -36,27 +38,6 @@ def sort_columns(order: Sequence[str]) -> list[Column]:
     ]
 
 
-def _heavy_group_hashes(rows: DataFrame, by: Sequence[str]) -> list[int]:
-    """Hashes of the largest groups, at most one per shuffle partition.
-
-    Any other group is smaller than an average task. The sample only decides how the work is
-    divided; results don't depend on it.
-    """
-    spark = rows.sparkSession
-    heavy_rows = int(spark.conf.get(HEAVY_GROUP_SETTING, str(HEAVY_GROUP_ROWS)))
-    fraction = min(1.0, _SAMPLED_PER_HEAVY_GROUP / heavy_rows)
-    largest = (
-        rows.select(*by)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*by).alias("group_hash"))
-        .count()
-        .where(F.col("count") >= heavy_rows * fraction)
-        .orderBy(F.desc("count"))
-        .limit(shuffle_partitions(spark))
-    )
-    return [group.group_hash for group in largest.collect()]
-
-
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, each in an order without ties. Read the result from ``rows``.
@@ -74,10 +55,10 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group and order ``rows``. They are read more than once: materialize costly ones first."""
-        hashes = _heavy_group_hashes(rows, by)
-        if not hashes:
+        heavy_rows = int(rows.sparkSession.conf.get(HEAVY_GROUP_SETTING, str(HEAVY_GROUP_ROWS)))
+        is_heavy = heavy_key_test(rows, by, heavy_rows)
+        if is_heavy is None:
             return cls(rows, by, order, False)
-        is_heavy = F.xxhash64(*by).isin(hashes)
         # Range bounds come from a random sample, so the slices must be fixed before their reuse.
         heavy = materialize(
             rows.where(is_heavy)
@@ -168,18 +149,17 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    For a small ``k``, Spark cuts every group to ``k`` rows in each task before the shuffle. Beyond
-    its threshold for that, groups are first cut in salted parts.
+    Spark cuts every group to ``k`` rows in each task before the shuffle. For a large ``k``, what
+    the tasks keep is merged in two steps.
     """
 
-    def first_k(candidates: DataFrame, *salt: Column) -> DataFrame:
+    def first_k(candidates: DataFrame, *salt: str) -> DataFrame:
         window = Window.partitionBy(*by, *salt).orderBy(*sort_columns(order))
         return candidates.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
 
-    spark = rows.sparkSession
-    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        row_hash = F.xxhash64(*(column.removeprefix("-") for column in order))
-        rows = first_k(rows, F.pmod(row_hash, F.lit(shuffle_partitions(spark))))
+    if k > _MAX_UNSALTED_TOP:
+        task_group = F.spark_partition_id() % _TOP_SALTS
+        rows = first_k(rows.withColumn("_salt", task_group), "_salt").drop("_salt")
     return first_k(rows)
 
 

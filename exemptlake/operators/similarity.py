@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exemptlake.operators.joins import salted_join
 from exemptlake.session import materialize
 
 # Sets up to this size are filed under pairs of tokens. Larger ones would have too many pairs and
@@ -24,6 +25,8 @@ from exemptlake.session import materialize
 _MAX_SIZE_FOR_PAIRS = 64
 # Rows with the same set are paired up in tiles of about this many, each of which can be a task.
 _TILE_ROWS = 256
+# The comparisons under a signature that this many sets are filed under are shared among tasks.
+_HEAVY_SIGNATURE_SETS = 5_000
 # Token frequencies are counted in this many hash buckets, few enough to send along with a task.
 _FREQUENCY_BUCKETS = 16_384
 # Keeps a bound such as 0.7 * 10 from being lifted to the next integer by a rounding error.
@@ -121,19 +124,22 @@ def _sketches(sets: DataFrame, block: Sequence[str]) -> DataFrame:
     ).selectExpr("*", half_of_fingerprint(0), half_of_fingerprint(1))
 
 
-def _signatures(sketches: DataFrame, shared_part: float, paired: Column, single: Column) -> DataFrame:
+def _signatures(sketches: DataFrame, shares: float, paired: Column, single: Column) -> DataFrame:
     """Hashes of each set's leading token pairs where ``paired``, and tokens where ``single``.
 
-    A set that shares ``shared_part`` of its tokens with another can spare the rest, so one more
+    A set that ``shares`` some part of its tokens with another can spare the rest, so one more
     token than that holds the first shared one, and two more hold the first two.
     """
-    spare = F.col("size") - F.ceil(F.col("size") * shared_part - _TOLERANCE).cast("int")
+    spare = F.col("size") - F.ceil(F.col("size") * shares - _TOLERANCE).cast("int")
     last_second = F.when(paired, F.least(spare + 1, F.col("size") - 1)).otherwise(F.col("first"))
     return (
         sketches.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
         .withColumn("second", F.explode(F.sequence("first", last_second)))
         .where(single | (F.col("first") < F.col("second")))
-        .withColumn("signature", F.expr("xxhash64(block, codes[first], codes[second])"))
+        .selectExpr(
+            "xxhash64(block, codes[first], codes[second]) AS signature",
+            "struct(set_id, size, bits0, bits1) AS sketch",
+        )
     )
 
 
@@ -147,11 +153,12 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
     seeks_singles = (least_partner * threshold <= 1) | (size > _MAX_SIZE_FOR_PAIRS)
 
     smaller_shares = 2 * threshold / (1 + threshold)
-    smaller = _signatures(sketches, smaller_shares, filed_by_pairs, ~filed_by_pairs).alias("a")
-    larger = _signatures(sketches, threshold, seeks_pairs, seeks_singles).alias("b")
+    smaller = _signatures(sketches, smaller_shares, filed_by_pairs, ~filed_by_pairs)
+    larger = _signatures(sketches, threshold, seeks_pairs, seeks_singles)
+    sides = smaller.toDF("signature", "a"), larger.toDF("signature", "b")
     # Every bit in which the fingerprints differ stands for a token that only one set has.
     return (
-        smaller.join(larger.hint("merge"), "signature")
+        salted_join(*sides, ["signature"], _HEAVY_SIGNATURE_SETS)
         .where(f"""
             bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)
                 <= (a.size + b.size) * {1 - smaller_shares}D + {_TOLERANCE}

@@ -75,6 +75,11 @@ def officer_pay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.officer_pay_reconciliation(*read(spark, data_dir, PERSONNEL, FILINGS))
 
 
+def pay_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay at large organizations by year, size and role, such as chief executive or clinician."""
+    return pay.pay_by_role(*read(spark, data_dir, PERSONNEL, FILINGS))
+
+
 def approx_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of pay by year and role."""
     return pay.approx_pay_quantiles(*read(spark, data_dir, PERSONNEL))

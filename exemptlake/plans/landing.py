@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exemptlake.analytics import quality
+from exemptlake.analytics import crawling, quality
 from exemptlake.jobs import filings, organizations, personnel
 from exemptlake.plans.tables import AS_OF, read
 from exemptlake.schema import (
@@ -13,6 +13,7 @@ from exemptlake.schema import (
     ORGANIZATIONS,
     PERSON_FIELDS,
     PERSONNEL,
+    PROFILE_REQUESTS,
     RETURN_ARCHIVES,
     RETURN_FILES,
     SEARCH_PAGES,
@@ -71,6 +72,22 @@ def map_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.map_filings(elements)
 
 
+def filing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that changed between the first and the last fetch of a filing."""
+    return crawling.filing_restatements(map_filings(spark, data_dir))
+
+
+def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organizations whose last document request failed and should be retried."""
+    return crawling.refetch_worklist(*read(spark, data_dir, ORG_DOCUMENTS, ORGANIZATIONS))
+
+
+def personnel_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort years whose returns are still to be found, and how often users missed them."""
+    tables = read(spark, data_dir, ORGANIZATIONS, FILINGS, PERSONNEL, PROFILE_REQUESTS)
+    return crawling.personnel_backlog(*tables)
+
+
 def enrichment_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organizations that still have no filing, in the order in which a fetch takes them."""
     return filings.number_worklist(_worklist(spark, data_dir))

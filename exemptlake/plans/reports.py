@@ -27,7 +27,8 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of every saved search."""
-    return search.saved_search_results(*read(spark, data_dir, SAVED_SEARCHES, ORGANIZATIONS, FILINGS))
+    tables = read(spark, data_dir, SAVED_SEARCHES, ORGANIZATIONS, FILINGS)
+    return search.saved_search_results(*tables)
 
 
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def stream_personnel(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.greatest_id(PERSONNEL)
     archives = replay(warehouse, RETURN_ARCHIVES, BATCHES)
     loads.stream_personnel(warehouse, archives, now=AS_OF).awaitTermination()
-    return warehouse.read(PERSONNEL).where(F.col("id") > before).drop("ingested_at", "first_arrival")
+    added = warehouse.read(PERSONNEL).where(F.col("id") > before)
+    return added.drop("ingested_at", "first_arrival")
 
 
 def stream_filing_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly outcomes of requests after streaming the search pages and the documents."""
     warehouse = trial_warehouse(spark, data_dir)
-    pages, documents = (replay(warehouse, table, BATCHES) for table in (SEARCH_PAGES, ORG_DOCUMENTS))
-    monitors.stream_fetch_health(warehouse, pages, documents).awaitTermination()
+    responses = (replay(warehouse, table, BATCHES) for table in (SEARCH_PAGES, ORG_DOCUMENTS))
+    monitors.stream_fetch_health(warehouse, *responses).awaitTermination()
     return warehouse.read(monitors.FETCH_HEALTH)
 
 

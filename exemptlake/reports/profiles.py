@@ -87,30 +87,29 @@ def organization_profiles(
     A roster can be of any length, so it comes in pages of ``page_size`` people, one row each.
     Nearly every organization has just page 1.
     """
-    active = active_filings(organizations, filings, year)
+    active = materialize(
+        active_filings(organizations, filings, year).select("ein", "id", "active_year")
+    )
     filing = F.struct("filing_id", *FILING_FIGURES, "total_officer_comp_filing")
-    histories = filing_history(filings).groupBy("ein").agg(_collect_ordered(filing).alias("filings"))
+    active_filing = F.filter("filings", lambda entry: entry["filing_id"] == F.col("id"))[0]
+    headers = (
+        filing_history(filings)
+        .groupBy("ein")
+        .agg(_collect_ordered(filing).alias("filings"))
+        .join(active, "ein")
+        .join(identities(organizations), "ein")
+        .withColumns({"org": F.struct(*IDENTITY), "active_filing": active_filing})
+    )
     page = F.ceil(F.col("position") / page_size).cast("int").alias("roster_page")
     pages = (
         _active_rosters(personnel, active)
         .groupBy("ein", page)
         .agg(_collect_ordered(F.struct(*POST, *PAY)).alias("personnel"))
+        .join(active.selectExpr("ein", "1 AS roster_page"), ["ein", "roster_page"], "full")
+        .withColumn("personnel", F.coalesce("personnel", F.array()))
     )
-    active_filing = F.filter("filings", lambda entry: entry["filing_id"] == F.col("id"))[0]
-    return (
-        active.select("ein", "id", "active_year")
-        .join(histories, "ein")
-        .join(identities(organizations), "ein")
-        .join(pages, "ein", "left")
-        .select(
-            "ein",
-            F.coalesce("roster_page", F.lit(1)).alias("roster_page"),
-            F.struct(*IDENTITY).alias("org"),
-            "filings",
-            "active_year",
-            active_filing.alias("active_filing"),
-            F.coalesce("personnel", F.array()).alias("personnel"),
-        )
+    return look_up(pages, headers, ["ein"]).select(
+        "ein", "roster_page", "org", "filings", "active_year", "active_filing", "personnel"
     )
 
 
@@ -261,6 +260,7 @@ def analyst_briefs(
         "%s (EIN: %s, NTEE: %s, %s, %s)", "org_name", "ein", "ntee_code", "org_city", "org_state"
     )
     prose = template.replace("%", "%%").format(identity="%1$s", finances="%2$s", people="%3$s")
+    brief = F.format_string(prose, "identity_line", "finance_lines", "people_lines")
     return (
         active.select("ein", "active_year")
         .join(finances, "ein")
@@ -273,5 +273,5 @@ def analyst_briefs(
             F.concat_ws("\n", "finances").alias("finance_lines"),
             F.concat_ws("\n", "people").alias("people_lines"),
         )
-        .withColumn("brief", F.format_string(prose, "identity_line", "finance_lines", "people_lines"))
+        .withColumn("brief", brief)
     )

@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exemptlake.functions.finance import LARGE_REVENUE, in_cohort, pays_officers
@@ -21,7 +21,8 @@ REVENUE_STEPS = 40
 DEFAULT_REVENUE_RANGE = (10_000_000, 1_000_000_000)
 
 _LARGEST_FIRST = ("-totrevenue", "ein", "tax_prd")
-_RESULT = (*IDENTITY, "latest_year", "totrevenue", "margin_pct", "noemployees", "total_officer_comp")
+_FIGURES = ("totrevenue", "margin_pct", "noemployees", "total_officer_comp")
+_RESULT = (*IDENTITY, "latest_year", *_FIGURES)
 _FACETS = ("org_state", "ntee_letter", "latest_year")
 
 
@@ -105,10 +106,8 @@ def saved_search_results(
         .withColumn("later_revenue", F.max("totrevenue").over(later_years))
         .where("later_revenue IS NULL OR later_revenue < totrevenue")
     )
-    offered = [
-        f"array({', '.join(f'string({facet})' for facet in given)})"
-        for given in product(*((f"nullif(string({facet}), '')", "NULL") for facet in _FACETS))
-    ]
+    given_or_open = [(f"nullif(string({facet}), '')", "string(NULL)") for facet in _FACETS]
+    offered = [f"array({', '.join(facets)})" for facets in product(*given_or_open)]
     offers = (
         _as_hits(reachable, organizations)
         .withColumn("searchable_name", caseless("org_name"))
@@ -139,7 +138,7 @@ def search_facets(organizations: DataFrame, filings: DataFrame, personnel: DataF
     """
     staffed = personnel.select(F.col("filing_id").alias("id"), F.lit(True).alias("staffed"))
 
-    def where_staffed(name: str):
+    def where_staffed(name: str) -> Column:
         return F.collect_set(F.when(F.col("staffed"), F.col(name)))
 
     return (

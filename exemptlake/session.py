@@ -17,12 +17,16 @@ _REQUIRED_SETTINGS = {
     # Split a large join partition from twice the median size on, even at the cost of a shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cut top lists before their shuffle up to the length of a search result.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     # The JVM never compiles a longer method, and fusing the wide JSON mappings would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark remove this session's checkpoints when they are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch of a job runs the same plans, more of them than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than planning most jobs.

@@ -116,10 +116,12 @@ def unzip_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _side_by_side(origins, pa.RecordBatch.from_pylist(some, MEMBER_SCHEMA))
 
 
-def _return_strings(xml_text: str | None, with_people: bool) -> dict:
+def _return_strings(xml: pa.Buffer | None, with_people: bool) -> dict:
+    # The bytes are UTF-8 whatever the text declares. The parser skips a byte-order mark.
+    parser = ElementTree.XMLParser(encoding="utf-8")
     document = ElementTree.Element("document")
     try:
-        document.append(ElementTree.fromstring((xml_text or "").removeprefix("\ufeff")))
+        document.append(ElementTree.fromstring(xml or b"", parser))
     except ElementTree.ParseError:
         return {"well_formed": False}
     groups = document.findall(".//{*}" + PERSON_GROUP)
@@ -139,6 +141,6 @@ def _return_strings(xml_text: str | None, with_people: bool) -> dict:
 def parse_batches(batches: Iterable[pa.RecordBatch], with_people: bool) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``xml_text`` by the columns of ``RETURN_SCHEMA``."""
     for batch in batches:
-        returns = [_return_strings(text.as_py(), with_people) for text in batch["xml_text"]]
+        returns = [_return_strings(text.as_buffer(), with_people) for text in batch["xml_text"]]
         parsed = pa.RecordBatch.from_pylist(returns, RETURN_SCHEMA)
         yield _side_by_side(batch.drop_columns("xml_text"), parsed)

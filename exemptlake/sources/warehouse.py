@@ -22,6 +22,9 @@ from exemptlake.sources.folders import Folder, complete_versions, version_number
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _HANDED_OVER = ".parquet"
 
+# Bloom filters let a reader of a few EINs skip nearly all row groups, as an index would.
+_EIN_FILTERS = {"parquet.bloom.filter.enabled#ein": "true"}
+
 # A table is rewritten once its pending changes are this large a share of it, in bytes.
 COMPACTION_SHARE = 0.1
 
@@ -101,12 +104,9 @@ class Warehouse:
         typed = rows.selectExpr(*(f"CAST({name} AS {to})" for name, to in table.types.items()))
         inherited = self._base.folders(table) if self._base else []
         versions = (folder for folder in inherited if not folder.name.endswith(_HANDED_OVER))
-        write_version(
-            typed.withColumns(table.derived()).write,
-            self.root / table.name,
-            kind,
-            after=max(map(version_number, versions), default=0),
-        )
+        after = max(map(version_number, versions), default=0)
+        writer = typed.withColumns(table.derived()).write.options(**_EIN_FILTERS)
+        write_version(writer, self.root / table.name, kind, after)
 
 
 def _newest_per_key(changes: DataFrame, table: Table) -> DataFrame:

@@ -21,7 +21,7 @@ _BATCHES_PER_COMPACTION = 20
 
 
 def watch_folder(spark: SparkSession, table: Table, path: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``table`` as a stream, from Parquet files as they appear in the folder ``path``."""
+    """The rows of ``table`` as a stream, from Parquet files as they appear under ``path``."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).withColumns(table.derived())
 
@@ -39,8 +39,10 @@ def replay(warehouse: Warehouse, table: Table, batches: int) -> DataFrame:
     else:
         folder = Folder(spark, scratch_path(spark, table.name))
         rows = warehouse.read(table).select(*table.columns)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder.path)
-    return watch_folder(spark, table, folder.path, math.ceil(len(folder.glob("*.parquet")) / batches))
+        rows_per_file = math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    files_per_batch = math.ceil(len(folder.glob("*.parquet")) / batches)
+    return watch_folder(spark, table, folder.path, files_per_batch)
 
 
 def start_stream(

@@ -28,7 +28,10 @@ PERSONNEL_STREAM_START = Table("personnel_stream_start", {"id": "bigint"}, key=(
 
 
 def stream_filing_upserts(
-    warehouse: Warehouse, documents: DataFrame, every: str | None = None, now: datetime | None = None
+    warehouse: Warehouse,
+    documents: DataFrame,
+    every: str | None = None,
+    now: datetime | None = None,
 ) -> StreamingQuery:
     """Merge arriving organization documents into the filings of stored organizations.
 
@@ -42,7 +45,8 @@ def stream_filing_upserts(
         accepted = rows.where("reason IS NULL")
         warehouse.upsert(FILINGS, upsert_filings(stored, accepted, greatest_id, clock(now)))
 
-    return start_stream(warehouse, "filing_upserts", documents, commit, [FILINGS, REJECTIONS], every)
+    tables = [FILINGS, REJECTIONS]
+    return start_stream(warehouse, "filing_upserts", documents, commit, tables, every)
 
 
 def _greatest_id_at_first_start(warehouse: Warehouse) -> int:

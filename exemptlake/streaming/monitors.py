@@ -64,14 +64,14 @@ def stream_crawl_progress(
         touched = narrow_to_keys(warehouse.read(CRAWLED_PAGES), changed, LISTING)
         warehouse.upsert(CRAWL_PROGRESS, listing_progress(touched))
 
-    tables = [CRAWLED_PAGES, CRAWL_PROGRESS]
-    return start_stream(warehouse, "crawl_progress", latest_fetches(pages, scope), commit, tables, every)
+    fetches, tables = latest_fetches(pages, scope), [CRAWLED_PAGES, CRAWL_PROGRESS]
+    return start_stream(warehouse, "crawl_progress", fetches, commit, tables, every)
 
 
 def stream_fetch_health(
     warehouse: Warehouse, pages: DataFrame, documents: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``fetch_health``: the outcomes of requests per source and UTC hour, each counted once."""
+    """Keep ``fetch_health``: the outcomes of distinct requests per source and UTC hour."""
     pages, documents = (
         rows.select(F.lit(table.name).alias("source"), "fetch_id", "fetched_at", "http_status")
         for rows, table in ((pages, SEARCH_PAGES), (documents, ORG_DOCUMENTS))

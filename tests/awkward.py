@@ -46,7 +46,10 @@ PERSON_NAMES = [
     None,
 ]
 REVENUES = [None, 0, -5_000, 160, 9_999_999, 10**7, 10**7, 16 * 10**6, 16 * 10**6, 1_250_000_000]
-LOOSE_NUMBERS = [None, 0, 7, 50_000, -82.9, "1.5e3", " 12 ", "12.7", "12d", "NaN", "4,100", "", True, [1]]
+LOOSE_CODES = [None, 0, 7, -82.9, "1.5e3", " 12 ", "12.7", "12d", "NaN", "4,100", "", True, [1]]
+LOOSE_NUMBERS = [*LOOSE_CODES, 50_000]
+PERIODS = [202112, 202206, 202212, "202312"] * 8 + [0, "", None, "FY2022", "2022-12"]
+HOURS = ["37.55", "-0.05", " 40 ", ".5", "", None] * 9 + ["9999.95", "x"]
 
 
 def _organizations(pick):
@@ -68,7 +71,7 @@ def _raw_filing(pick):
     numbers = [n for n, kind in (FILING_FIELDS | PROMOTED_FIELDS).items() if kind.endswith("int")]
     return {
         **{name: pick(LOOSE_NUMBERS) for name in numbers if pick([True, False])},
-        "tax_prd": pick([202112, 202206, 202212, "202312"] * 8 + [0, "", None, "FY2022", "2022-12"]),
+        "tax_prd": pick(PERIODS),
         "totrevenue": pick(REVENUES * 4 + ["2.0e7", 1e30]),
         "compnsatncurrofcr": pick([None, 49_999, 50_000, "90000", 90_000]),
         "formtype": pick([0, 1, "0", None]),
@@ -83,7 +86,8 @@ def _raw_filing(pick):
 def _filings(rng):
     pick = rng.choice
     periods = [f"{year}{month}" for year in range(2018, 2026) for month in ("06", "12")]
-    keys = [(ein, p) for ein in [*EINS[:48], UNKNOWN_EIN] for p in rng.sample(periods, pick([1, 5, 9]))]
+    filers = [*EINS[:48], UNKNOWN_EIN]
+    keys = [(ein, period) for ein in filers for period in rng.sample(periods, pick([1, 5, 9]))]
     rng.shuffle(keys)
     return [
         builders.filing(
@@ -169,7 +173,7 @@ def _search_record(pick):
         "state": pick(["IL", "IL", None]),
         "zipcode": pick(["0", 0, 61602, False]),
         "ntee_major": pick([4, 4, 4, "4", 0, "", None, "E"]),
-        "asset_cd": pick(LOOSE_NUMBERS[:3] + LOOSE_NUMBERS[4:]),
+        "asset_cd": pick(LOOSE_CODES),
         "status": pick([1] * 400 + [32_768]),
         "ruling_date": pick([199901] * 400 + ["1999-01-01"]),
     }
@@ -198,7 +202,8 @@ def _documents(rng):
     pick = rng.choice
     fetches = []
     for fetch_id in range(1, 151):
-        elements = [pick([_raw_filing(pick)] * 9 + [None, "withheld"]) for _ in range(pick(range(5)))]
+        listed = rng.randrange(5)
+        elements = [pick([_raw_filing(pick)] * 9 + [None, "withheld"]) for _ in range(listed)]
         ein = pick([HOT_EIN, pick(EINS[:12]), pick([*EINS[44:], UNKNOWN_EIN, "01-0000002x"])])
         fetches.append(_spoiled(rng, builders.document(fetch_id, ein, elements)))
     return fetches
@@ -210,7 +215,7 @@ def _xml_return(pick):
             pick(["Pat A", " Pat A\n", "Sam B", "Zoë &amp; C", "<![CDATA[K<m]]>", " ", "", None]),
             pick(["100", "200", " +7 ", "-3", "", None] * 8 + ["12.5", "9" * 19, " "]),
             pick(["CEO", "CEO", "\tCFO ", "", None]),
-            AverageHoursPerWeekRt=pick(["37.55", "-0.05", " 40 ", ".5", "", None] * 9 + ["9999.95", "x"]),
+            AverageHoursPerWeekRt=pick(HOURS),
             OtherCompensationAmt=pick(["5", None]),
             OfficerInd=pick(["X", "x", " X ", None]),
             KeyEmployeeInd=pick(["X", "1", None]),
@@ -223,23 +228,23 @@ def _xml_return(pick):
         pick([2022] * 9 + [2021, 2023, "0000", "12/3"]),
         *officers,
     )
-    prefixed = text.replace("<Filer>", '<e:Filer xmlns:e="urn:e">').replace("</Filer>", "</e:Filer>")
+    prefixed = text.replace("Filer>", "e:Filer>").replace("<Return ", '<Return xmlns:e="urn:e" ')
     moved = text.replace("IRS990>", "IRS990EZ>")
-    return pick([text] * 9 + ["﻿" + text, prefixed, moved, text[:-3], text + "<x/>", ""])
+    return pick([text] * 9 + ["\ufeff" + text, prefixed, moved, text[:-3], text + "<x/>", ""])
 
 
 def _archives(pick):
     archives = []
     for archive_id in range(1, 41):
         members = [pick([_xml_return(pick)] * 12 + [b"\xff\xfe"]) for _ in range(pick([0, 4, 9]))]
-        row = builders.archive(
-            archive_id, pick([2023, 2024, 2025] * 3 + [2022]), members, pick(["01A", "10A"] * 5 + ["11A"])
-        )
+        year, suffix = pick([2023, 2024, 2025] * 3 + [2022]), pick(["01A", "10A"] * 5 + ["11A"])
+        row = builders.archive(archive_id, year, members, suffix)
+        uncompressed = builders.zipped(members, zipfile.ZIP_STORED)
         faults = [
             {"zip_bytes": None},
             {"zip_bytes": b""},
             {"zip_bytes": row["zip_bytes"][:-30]},
-            {"zip_bytes": builders.zipped(members, zipfile.ZIP_STORED).replace(b"Filer", b"Fixer", 1)},
+            {"zip_bytes": uncompressed.replace(b"Filer", b"Fixer", 1)},
             {"listed_bytes": 419_430_400},
             {"listed_bytes": 419_430_401},
             {"file_path": row["file_path"] + ".tmp"},
@@ -250,14 +255,14 @@ def _archives(pick):
 
 
 def _saved_searches(pick):
-    texts = [None, None, "", "clinic", "st__m", "100\\%", "ÉCOLE", "\\care", "c\\\\o", "fund\\", '"_c']
+    texts = ["clinic", "st__m", "100\\%", "ÉCOLE", "\\care", "c\\\\o", "fund\\", '"_c']
     return [
         {
             "search_id": search_id,
             "state": pick([None, None, "", "IL", "il"]),
             "ntee": pick([None, None, "", "E", "e", "E2"]),
             "tax_year": pick([None, None, None, 2024, 2025, 0]),
-            "search_text": pick([*texts, "famly clinic", "健康 𠀋𠀋"]),
+            "search_text": pick([None, None, "", *texts, "famly clinic", "健康 𠀋𠀋"]),
             "rev_min": pick([None, None, 0.0, -1e4, 9_999_999.5, 1.6e7]),
             "rev_max": pick([None, 0.0, 1.6e7]),
         }

@@ -50,9 +50,10 @@ def _person(group):
 def parse_return(xml_text):
     """A return's header, and its ``people`` or None if one has a bad number."""
     try:
-        root = minidom.parseString((xml_text or "").lstrip("﻿"))
+        root = minidom.parseString((xml_text or "").lstrip("\ufeff"))
     except ExpatError:
-        return {"well_formed": False, **dict.fromkeys(["ein", "tax_year", "person_groups", "people"])}
+        unknown = dict.fromkeys(["ein", "tax_year", "person_groups", "people"])
+        return {"well_formed": False, **unknown}
     eins = [e for e in root.getElementsByTagNameNS("*", "EIN") if e.parentNode.localName == "Filer"]
     year = _text(root.getElementsByTagNameNS("*", "TaxPeriodEndDt"))[:4]
     groups = root.getElementsByTagNameNS("*", "Form990PartVIISectionAGrp")
@@ -75,14 +76,16 @@ def parsed_files(data_dir):
 
 
 def selected_archives(data_dir):
-    """The ids of the archives that a load opens, in its order."""
-    selected = [row for row in sql_rows(data_dir, "select_archives") if row["verdict"] == "selected"]
+    """The year of each archive that a load opens, by id and in the order of the load."""
+    archives = sql_rows(data_dir, "select_archives")
+    selected = [row for row in archives if row["verdict"] == "selected"]
     selected.sort(key=lambda row: (row["archive_year"], row["suffix"], row["archive_id"]))
     return {row["archive_id"]: row["archive_year"] for row in selected}
 
 
 def zip_members(data_dir):
-    contents = {row["archive_id"]: row["zip_bytes"] for row in read_rows(data_dir, "return_archives")}
+    landed = read_rows(data_dir, "return_archives")
+    contents = {row["archive_id"]: row["zip_bytes"] for row in landed}
     columns = ("archive_id", "position", "member_name", "status", "xml_text")
     members = []
     for archive_id in selected_archives(data_dir):

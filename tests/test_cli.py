@@ -20,7 +20,8 @@ def test_commands_build_a_warehouse_and_report_on_it(spark, tables, tmp_path, ca
     )
 
     def run(*arguments):
-        main(["--warehouse", str(tmp_path / "warehouse"), "--landing", landing, *map(str, arguments)])
+        folders = ("--warehouse", tmp_path / "warehouse", "--landing", landing)
+        main([str(argument) for argument in (*folders, *arguments)])
         return capsys.readouterr().out
 
     run("ingest", "--state", "il")
@@ -34,7 +35,8 @@ def test_commands_build_a_warehouse_and_report_on_it(spark, tables, tmp_path, ca
     run("export", tmp_path / "csv", "--single-file")
     (part,) = tmp_path.glob("csv/*.csv")
     (row,) = csv.DictReader(part.read_text().splitlines())
-    assert len(row) == 32 and (row["ein"], row["margin_pct"], row["is_paid"]) == (EIN, "5.00", "True")
+    assert len(row) == 32
+    assert (row["ein"], row["margin_pct"], row["is_paid"]) == (EIN, "5.00", "True")
 
     run("profile", EIN, "--output", tmp_path / "profile")
     written = "".join(part.read_text() for part in tmp_path.glob("profile/*.json"))

@@ -41,7 +41,7 @@ def test_distinct_people_are_within_five_percent(spark, data_dir):
 def test_pay_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
     groups = {}
     for row in sql_rows(data_dir, "paid_personnel"):
-        role = "officer" if row["is_officer"] else "key_employee" if row["is_key_employee"] else "other"
+        role = next((role for role in ("officer", "key_employee") if row[f"is_{role}"]), "other")
         if row["tax_prd_yr"] and (row["total_comp"] or 0) > 0:
             groups.setdefault((row["tax_prd_yr"], role), []).append(row["total_comp"])
     estimates = analytics.approx_pay_quantiles(spark, data_dir).collect()
@@ -136,9 +136,8 @@ def test_a_planted_anomaly_scores_highest_and_is_explained(warehouse_with):
         filings.append(filing(number, ein, f"{year}12", revenue, expenses))
         pay *= 9 if number == 7 else 1
         personnel.append(person(number, ein, year, "Pat A", pay, filing_id=number))
-    warehouse = warehouse_with(
-        organizations=[organization(str(n)) for n in range(60)], filings=filings, personnel=personnel
-    )
+    organizations = [organization(str(number)) for number in range(60)]
+    warehouse = warehouse_with(organizations=organizations, filings=filings, personnel=personnel)
     scored = unusual_filings(*map(warehouse.read, (FILINGS, PERSONNEL, ORGANIZATIONS)))
     planted, *others = scored.orderBy(F.desc("score")).collect()
     assert (planted.filing_id, planted.reasons) == (7, "high top_pay, high top_pay_change")

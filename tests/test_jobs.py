@@ -53,8 +53,9 @@ def rejections(warehouse):
 
 
 def test_ingest_reports_what_it_drops_and_can_be_repeated(warehouse_with):
+    unreadable = [{"ein": "x"}, {"ein": 9, "ntee_major": "E"}]
     pages = [
-        search_page(1, 0, [{"ein": 1, "name": "Kept"}, {"ein": "x"}, {"ein": 9, "ntee_major": "E"}]),
+        search_page(1, 0, [{"ein": 1, "name": "Kept"}, *unreadable]),
         search_page(2, 0, [{"ein": 2}, {"ein": 3, "state": "Illinois"}], crawl_id=2),
         search_page(3, 0, [{"ein": 4}], state="CA"),
     ]
@@ -137,8 +138,9 @@ def test_personnel_load_from_zip_files_can_be_repeated(spark, warehouse_with, tm
     for suffix, content in files.items():
         (folder / f"2023_TEOS_XML_{suffix}.zip").write_bytes(content)
     scope = ArchiveScope(years=[2023], max_bytes=len(files["01A"]))
+    archives = read_archive_folder(spark, str(folder.parent), scope)
     for _ in range(2):
-        load_personnel(warehouse, read_archive_folder(spark, str(folder.parent), scope), scope=scope)
+        load_personnel(warehouse, archives, scope=scope)
         assert column_of(warehouse.read(PERSONNEL), "person_name") == ["Pat A"]
 
     assert column_of(warehouse.read(REJECTIONS), "reason") == ["bad_archive", "malformed"]
@@ -225,8 +227,8 @@ def test_analyses_are_written_once_and_replaced_when_stale(warehouse_with):
     def complete(prompts):
         # These model replies are made up for the test.
         answer = json.dumps({"insights": ["Fine."], "outlook": "Good.", "flags": []})
-        texts = (None if "Unlucky" in p else "Well..." if "Rambling" in p else answer for p in prompts)
-        return [Reply(text, 1_000, 100) for text in texts]
+        texts = {"Unlucky": None, "Rambling": "Well...", "Test Clinic": answer}
+        return [Reply(texts[name], 1_000, 100) for p in prompts for name in texts if name in p]
 
     totals = write_ai_analyses(warehouse, Analyst("test", complete, 3, 15), now=LATER)
     assert totals == RunTotals(1, 2, 1)

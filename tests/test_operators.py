@@ -13,7 +13,7 @@ from exemptlake.operators import joins, similarity
 from exemptlake.operators.graph import connected_components, page_rank
 from exemptlake.operators.merge import assign_ids, merge_arrivals
 from exemptlake.operators.ordering import OrderedGroups, number_rows, sort_columns, top_per_group
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, without
 
 ORDER = ["-pay", "id"]
 
@@ -62,19 +62,26 @@ def test_rows_are_numbered_across_partitions_and_stay_sorted(skewed):
     assert numbered.collect() == [(*row, place) for place, row in enumerate(expected, start=1)]
 
 
-@pytest.mark.parametrize("threshold", ["1000", "2"])
-def test_top_rows_are_the_same_with_and_without_salt(skewed, setting, threshold):
-    setting("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
+@pytest.mark.parametrize("k", [3, 110])
+def test_top_rows_equal_a_plain_window_with_and_without_salt(skewed, k):
     place = F.row_number().over(Window.partitionBy("key").orderBy(*sort_columns(ORDER)))
-    expected = skewed.withColumn("position", place).where("position <= 3")
-    assert_same_rows(rows_of(top_per_group(skewed, ["key"], ORDER, 3)), rows_of(expected))
+    expected = skewed.withColumn("position", place).where(F.col("position") <= k)
+    assert_same_rows(rows_of(top_per_group(skewed, ["key"], ORDER, k)), rows_of(expected))
+
+
+def test_a_many_to_many_join_spreads_its_heavy_key(skewed):
+    left, right = skewed.select("key", "id"), skewed.where("id < 60").selectExpr("key", "id other")
+    joined = joins.salted_join(left, right, ["key"], heavy_rows=200)
+    pairs = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert_same_rows(without(pairs, "task"), rows_of(left.join(right, "key")))
+    assert max(Counter(pair["task"] for pair in pairs).values()) < len(pairs) / 2
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) key", "md5(string(id)) text")
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) key", "md5(string(id))")
     joined = joins.look_up(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
@@ -89,9 +96,9 @@ def test_merging_in_any_batches_equals_applying_rows_in_order(spark, join_strate
         expected[key] = (expected.get(key, [kept])[0], refreshed)
 
     delivered = rng.sample(arrivals * 2, 120)
-    schema = "key long, kept double, fresh long, first_arrival array<long>, last_arrival array<long>"
+    ddl = "key long, kept double, fresh long, first_arrival array<long>, last_arrival array<long>"
     for batch in (delivered[:15], delivered[15:70], delivered[70:], delivered):
-        stored = spark.createDataFrame(list(table.values()), schema)
+        stored = spark.createDataFrame(list(table.values()), ddl)
         rows = frame(spark, "key kept fresh arrival", batch)
         changes = merge_arrivals(stored, rows, ["key"], ["fresh"]).collect()
         assert all((row.action == "updated") == (row.key in table) for row in changes)
@@ -138,6 +145,7 @@ def test_page_rank_equals_plain_iteration(spark, join_strategy):
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 0.8, 1.0])
 def test_similar_pairs_equal_comparing_all_pairs(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "_TILE_ROWS", 4)
+    monkeypatch.setattr(similarity, "_HEAVY_SIGNATURE_SETS", 8)
     rng = random.Random(7)
     sets = [set(), set(), *[{1, 2, 3}] * 25]
     for size in (1, 2, 3, 4, 5, 10, 20, 58, 64, 66, 75, 120):

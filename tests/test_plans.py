@@ -3,7 +3,7 @@
 import pytest
 
 from exemptlake import Warehouse
-from exemptlake.plans import analytics, reports
+from exemptlake.plans import reports
 from exemptlake.plans.catalog import QUERIES
 from exemptlake.reports.search import SearchFilters, search_organizations
 from exemptlake.schema import FILINGS, ORGANIZATIONS
@@ -45,8 +45,7 @@ def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [reports.filing_history, analytics.revenue_growth, analytics.deficit_streaks, analytics.filing_gaps],
+    "query", ["filing_history", "revenue_growth", "deficit_streaks", "filing_gaps"]
 )
 def test_histories_take_one_shuffle(spark, awkward_dir, query):
-    assert plan_of(query(spark, awkward_dir)).count("Exchange") == 1
+    assert plan_of(QUERIES[query](spark, awkward_dir)).count("Exchange") == 1

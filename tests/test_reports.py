@@ -104,7 +104,7 @@ def test_spellings_of_one_person_share_an_identity(warehouse_with):
         for turn, listing in enumerate(listings)
     ]
     personnel = warehouse_with(personnel=rows).read(PERSONNEL)
-    resolved = resolve_person_identities(personnel, max_organizations=2).orderBy("personnel_id").collect()
+    resolved = sorted(resolve_person_identities(personnel, max_organizations=2).collect())
     identities = {(row.personnel_id // 10, row.person_id) for row in resolved}
     assert len(identities) == len({person_id for _, person_id in identities}) == len(people)
     assert resolved[-1].person_id is None

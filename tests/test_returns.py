@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import groupby
+from operator import itemgetter
 
 from exemptlake.jobs.personnel import MEMBER_ERRORS
 from exemptlake.plans import landing
@@ -53,7 +54,7 @@ def test_hostile_xml_is_malformed_rather_than_fatal(spark, tables):
         f'<!DOCTYPE r [<!ENTITY e0 "ha">{nested}]><r>&e9;</r>',
         '<!DOCTYPE r [<!ENTITY x SYSTEM "file:///nowhere">]><Filer><EIN>&x;</EIN></Filer>',
         "<r>\x00</r>",
-        xml_return("1", 2022, officer("Pat A")),
+        xml_return("1", 2022, officer("Zoë A")).replace("utf-8", "utf-16"),
     ]
     folder = tables(return_files=[return_file(*numbered) for numbered in enumerate(texts)])
     parsed = rows_of(landing.parse_returns(spark, folder).orderBy("file_id"))
@@ -63,7 +64,7 @@ def test_hostile_xml_is_malformed_rather_than_fatal(spark, tables):
 @for_query("explode_officers")
 def test_officers(result, data_dir):
     expected = [
-        {name: parsed[name] for name in ("file_id", "ein", "tax_year")} | {"position": place} | person
+        {key: parsed[key] for key in ("file_id", "ein", "tax_year")} | {"position": place} | person
         for parsed in one_by_one.parsed_files(data_dir)
         for place, person in enumerate(parsed["people"] or (), start=1)
     ]
@@ -173,7 +174,7 @@ def test_rebuild_equals_the_steps_done_without_spark(result, data_dir, tmp_path)
     state["organizations"] = sql_rows(write_tables(tmp_path / "1", **state), "ingest_organizations")
 
     folder = write_tables(tmp_path / "2", **state)
-    arrivals = sorted(sql_rows(folder, "accepted_filings"), key=lambda r: (r["fetch_id"], r["position"]))
+    arrivals = sorted(sql_rows(folder, "accepted_filings"), key=itemgetter("fetch_id", "position"))
     keys = [(row["ein"], row["tax_prd"]) for row in arrivals]
     state["filings"] = [
         row | {"id": keys.index((row["ein"], row["tax_prd"]))}
@@ -184,4 +185,5 @@ def test_rebuild_equals_the_steps_done_without_spark(result, data_dir, tmp_path)
     state["personnel"] = [row | {"id": number} for number, row in enumerate(people)]
     expected = sql_rows(write_tables(tmp_path / "4", **state), "export_personnel_csv")
     assert expected
-    assert_same_rows(without(result.rows, "filing_id"), without(expected, "filing_id", "personnel_id"))
+    ids = ("filing_id", "personnel_id")
+    assert_same_rows(without(result.rows, *ids), without(expected, *ids))

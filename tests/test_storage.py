@@ -87,7 +87,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_csv_equals_the_standard_library_byte_for_byte(spark, tmp_path):
-    values = ["a\nb", "a\rb", "a\r\nb", " padded\t", 'say "hi"', "a,b", "#1", "C\\O", "é🌿", "", None]
+    values = ["a\nb", "a\rb", "a\r\nb", " a\t", 'a "b"', "a,b", "#1", "C\\O", "é🌿", "", None]
     rows = [(text, flag, Decimal("-0.50")) for text in values for flag in (True, False, None)]
     frame = spark.createDataFrame(rows, "text string, flag boolean, share decimal(27,2)")
     assert write_csv(frame.coalesce(1), str(tmp_path / "rows")) == len(rows)

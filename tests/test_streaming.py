@@ -34,7 +34,8 @@ class Inbox:
         self.stream = watch_folder(spark, table, str(self._folder), files_per_batch=1)
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self._table, list(rows)), self._folder / f"{uuid.uuid4()}.parquet")
+        path = self._folder / f"{uuid.uuid4()}.parquet"
+        pq.write_table(arrow_table(self._table, list(rows)), path)
 
 
 @pytest.fixture
@@ -55,7 +56,8 @@ def test_a_replay_delivers_every_row_in_several_batches(warehouse_with):
     warehouse = warehouse_with(filings=[filing(n, str(n), "202212") for n in range(10)])
     sizes = []
     rows = replay(warehouse, schema.FILINGS, batches=3)
-    start_stream(warehouse, "test", rows, lambda b: sizes.append(b.count()), [], None).awaitTermination()
+    stream = start_stream(warehouse, "test", rows, lambda b: sizes.append(b.count()), [], None)
+    stream.awaitTermination()
     assert sorted(sizes) == [2, 4, 4]
 
 
