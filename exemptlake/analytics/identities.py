@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.functions.pay import comp_change
-from exemptlake.operators.joins import look_up
+from exemptlake.operators.joins import broadcast_if_few
 from exemptlake.operators.ordering import OrderedGroups
 from exemptlake.reports.personnel import ROSTER, with_total_pay
 from exemptlake.session import materialize
@@ -26,25 +26,25 @@ def _one_of(*word_lists: tuple[str, ...]) -> str:
     return f"(?:{'|'.join(word for word_list in word_lists for word in word_list)})"
 
 
-def _plain_spelling(name: str) -> Column:
-    """Lower-case words. Dots and apostrophes join, so M.D. and O'Neil are one word each."""
-    joined = F.regexp_replace(F.lower(name), r"['’]|(?<=\b\p{L}|\bph)\.(?=\p{L}\b)", "")
-    return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}]+", " "))
-
-
-def _name_parts(spelling: str) -> dict[str, Column]:
-    """The first and last name as ``name_key``, and the ``marks`` that tell namesakes apart."""
+def _with_name_parts(people: DataFrame) -> DataFrame:
+    """Add the first and last name as ``person``, and the ``marks`` that tell namesakes apart."""
+    # Apostrophes and inner dots join, so O'Neil, M.D. and Ph.D. are one word each.
+    joiners = r"['’]|\.(?=\p{L}\b)(?<=\b\p{L}\.|\bph\.)"
+    joined = F.regexp_replace(F.lower("person_name"), joiners, "")
+    spelling = F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}]+", " "))
     # Groups: first name, initial of any middle names, last name, suffixes.
     shape = (
-        rf"^(?:{_one_of(HONORIFICS)} )?(\S+) (?:(\S)\S* (?:\S+ )*?)??(\S+)"
-        rf"((?: {_one_of(CREDENTIALS, GENERATIONS)})*+)$"
+        rf"^(?:{_one_of(HONORIFICS)} )?(\S++) (?:(\S)\S*+ (?:\S++ )*?)??(\S++)"
+        rf"((?: {_one_of(CREDENTIALS, GENERATIONS)}\b)*+)$"
+    )
+    person = F.expr("IF(contains(parts, '|'), substring_index(parts, '|', 1), NULL)")
+    marks = F.substring_index("parts", "|", -1)
+    return people.withColumn("parts", F.regexp_replace(spelling, shape, "$1 $3|$2$4")).withColumns(
+        {
+            "person": F.when(~person.isin(*PLACEHOLDERS), person),
+            "marks": F.regexp_replace(marks, rf" {_one_of(CREDENTIALS)}\b", ""),
+        }
     )
-    key = F.when(F.contains(spelling, F.lit(" ")), F.regexp_replace(spelling, shape, "$1 $3"))
-    marks = F.regexp_replace(spelling, shape, "$2$4")
-    return {
-        "name_key": F.when(~key.isin(*PLACEHOLDERS), key),
-        "marks": F.regexp_replace(marks, rf" {_one_of(CREDENTIALS)}\b", ""),
-    }
 
 
 def resolve_person_identities(
@@ -58,48 +58,41 @@ def resolve_person_identities(
     where one roster lists namesakes side by side. Placeholders and empty names get no identity.
     An id is a hash of what was matched, so no pairs of rows are ever compared.
     """
-    rows = materialize(
-        with_total_pay(personnel)
-        .withColumn("spelling", _plain_spelling("person_name"))
-        .withColumns(_name_parts("spelling"))
-        .select("personnel_id", *ROSTER, "person_name", "total_comp", "name_key", "marks")
-    )
-    seat = ["name_key", "ein"]
+    listing = ["personnel_id", *ROSTER, "person_name"]
+    named = _with_name_parts(with_total_pay(personnel))
+    rows = materialize(named.select(*listing, "total_comp", "person", "marks"))
+    seat = ["person", "ein"]
+    mark = "IF(marks = '', NULL, xxhash64(marks))"
     seats = materialize(
         rows.dropna(subset=seat)
         .groupBy(*seat, "tax_prd_yr")
-        .agg(F.expr("min(nullif(marks, '')) <> max(marks) AS namesakes"))
+        .agg(F.expr(f"min({mark}) < max({mark}) AS namesakes"))
         .groupBy(*seat)
         .agg(F.bool_or("namesakes").alias("namesakes"))
     )
-    common_names = seats.groupBy("name_key").count().where(F.col("count") > max_organizations)
-    scoped = look_up(rows.join(seats.where("namesakes"), seat, "left"), common_names, ["name_key"])
+    common_names = seats.groupBy("person").count().where(F.col("count") > max_organizations)
+    for exceptions, key in ((seats.where("namesakes"), seat), (common_names, ["person"])):
+        few = materialize(exceptions)
+        rows = rows.join(broadcast_if_few(few, few.count()), key, "left")
 
     match = F.expr("""
-        CASE WHEN name_key IS NULL THEN NULL
-             WHEN namesakes THEN array('same_initials', name_key, ein, marks)
-             WHEN count IS NULL THEN array('all_organizations', name_key)
-             ELSE array('one_organization', name_key, coalesce(ein, concat('#', personnel_id)))
+        CASE WHEN person IS NULL THEN NULL
+             WHEN namesakes THEN array('same_initials', person, ein, marks)
+             WHEN count IS NULL THEN array('all_organizations', person)
+             ELSE array('one_organization', person, coalesce(ein, concat('#', personnel_id)))
         END""")
-    people = materialize(
-        scoped.select(
-            "personnel_id",
-            *ROSTER,
-            "person_name",
-            F.md5(F.array_join(match, "|")).alias("person_id"),
-            F.col("name_key").alias("person"),
-            match[0].alias("match_scope"),
-            "total_comp",
-        )
+    person_id = F.md5(F.array_join(match, "|")).alias("person_id")
+    return _with_pay_history(
+        rows.select(*listing, person_id, "person", match[0].alias("match_scope"), "total_comp")
     )
-    return _with_pay_history(people)
 
 
 def _with_pay_history(people: DataFrame) -> DataFrame:
-    is_traceable = F.expr("person_id IS NOT NULL AND ein IS NOT NULL AND tax_prd_yr IS NOT NULL")
     order = ["tax_prd_yr", "total_comp", "personnel_id"]
-    careers = OrderedGroups.of(people.where(is_traceable), ["person_id", "ein"], order)
-    traced = careers.previous("total_comp", "prior_total_comp").rows
-    return traced.unionByName(people.where(~is_traceable), True).withColumns(
-        comp_change("total_comp", "prior_total_comp")
+    careers = OrderedGroups.of(people, ["person_id", "ein"], order)
+    is_traceable = F.expr("person_id IS NOT NULL AND ein IS NOT NULL AND tax_prd_yr IS NOT NULL")
+    return (
+        careers.previous("total_comp", "prior_total_comp")
+        .rows.withColumn("prior_total_comp", F.when(is_traceable, F.col("prior_total_comp")))
+        .withColumns(comp_change("total_comp", "prior_total_comp"))
     )

@@ -32,8 +32,10 @@ def fuzzy_name_search(
 
     def postings(rows: DataFrame, key: str, text: str, size: str) -> DataFrame:
         # An outer explode isn't preceded by a filter that would work out the trigrams again.
-        return rows.select(key, trigrams(text).alias("grams")).select(
-            key, F.size("grams").alias(size), F.explode_outer("grams").alias("gram")
+        return (
+            rows.withColumn("grams", trigrams(text))
+            .withColumn("gram", F.explode_outer("grams"))
+            .select(key, "gram", F.size("grams").alias(size))
         )
 
     sizes_fit = F.least("asked", "named") / F.greatest("asked", "named") >= threshold

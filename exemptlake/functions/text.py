@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from exemptlake.functions.columns import ColumnOrName
+from exemptlake.functions.columns import ColumnOrName, as_column
 
 # Every Unicode white space character; the last one is U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -31,7 +31,8 @@ def normalize_ein(text: ColumnOrName) -> Column:
     Sources that send the EIN as a number lose its leading zeros, so every load pads it.
     """
     digits = F.regexp_substr(strip_ein(text), F.lit(r"\A[0-9]+\z"))
-    return F.regexp_replace(F.concat(F.lit("0" * 9), digits), "^0+(?=[0-9]{9})", "")
+    padded = F.regexp_replace(F.concat(F.lit("0" * 9), digits), "^0+(?=[0-9]{9})", "")
+    return F.when(F.rlike(text, F.lit(r"\A[0-9]{9}\z")), as_column(text)).otherwise(padded)
 
 
 def name_normalized(name: ColumnOrName) -> Column:

@@ -34,7 +34,7 @@ def _measures() -> dict[str, Column]:
     return {
         "margin": margin,
         "officer_pay_share": _log_ratio("compnsatncurrofcr", "totfuncexpns"),
-        "revenue_per_employee": _log_ratio("totrevenue", "noemployees"),
+        "assets_to_revenue": _log_ratio("totassetsend", "totrevenue"),
         "top_pay": F.log("top_pay"),
         "revenue_change": _log_ratio("totrevenue", F.lag("totrevenue").over(history)),
         "margin_change": margin - F.lag(margin).over(history),

@@ -2,50 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from exemptlake.operators.kmeans import k_means
 from exemptlake.reports.filings import latest_per_ein
 from exemptlake.session import materialize
 
 SHARES = {"fee_share": "prgmservrev", "gift_share": "grscontribs", "investment_share": "investinc"}
 
-# The steps into which each share is divided for learning.
-_GRID_STEPS = 200
-# k-means can end in a poor local optimum, so it is started this often and the best is kept.
-_STARTS = 2
-
 
 def funding_segments(filings: DataFrame, segments: int = 4) -> DataFrame:
     """Each EIN's funding shares in its latest filing with revenue, and its k-means ``segment``.
 
-    Centres are learned from the weighted means of a fine grid's cells, so the iterations cost the
-    same for any number of organizations. Segment 1 relies the most on fees.
+    Shares are clipped to the range from 0 to 1. Segment 1 relies the most on fees.
     """
     shares = [
         f"least(greatest(coalesce({amount}, 0) / totrevenue, 0), 1) AS {share}"
         for share, amount in SHARES.items()
     ]
     points = materialize(latest_per_ein(filings.where("totrevenue > 0")).selectExpr("ein", *shares))
-    cells = materialize(
-        points.groupBy(*(F.floor(F.col(share) * _GRID_STEPS) for share in SHARES)).agg(
-            F.array(*map(F.avg, SHARES)).alias("mean"), F.count("*").alias("weight")
-        )
-    ).select(array_to_vector(F.col("mean")).alias("features"), "weight")
-    if cells.count() < 2:
-        return points.withColumn("segment", F.lit(1))
-
-    fits = [KMeans(k=segments, weightCol="weight", seed=seed).fit(cells) for seed in range(_STARTS)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
-    distances = F.array(
-        *(
-            sum((F.col(share) - value) ** 2 for share, value in zip(SHARES, centre, strict=True))
-            for centre in centres
-        )
-    )
-    nearest = F.array_position(distances, F.array_min(distances))
-    return points.withColumn("segment", nearest.cast("int"))
+    return points.withColumn("segment", k_means(points, list(SHARES), segments))

@@ -10,7 +10,7 @@ from exemptlake.functions.columns import or_zero
 from exemptlake.functions.finance import is_plausible
 from exemptlake.functions.pay import change_direction, is_big_change
 from exemptlake.operators.joins import look_up, narrow_to_keys
-from exemptlake.reports.personnel import with_pay_changes, with_total_pay
+from exemptlake.reports.personnel import PERSON, with_pay_changes, with_total_pay
 from exemptlake.schema import ORGANIZATIONS, Table
 from exemptlake.session import materialize
 from exemptlake.sources.returns import parse_returns
@@ -123,11 +123,10 @@ def stream_pay_alerts(
     ``corrected`` or ``withdrawn``. Histories are kept in a table because one state entry per
     person could grow without bound.
     """
-    person = ["ein", "person_name"]
 
     def commit(batch: DataFrame) -> None:
         batch = materialize(batch)
-        known = narrow_to_keys(warehouse.read(PAY_HISTORY), batch, person)
+        known = narrow_to_keys(warehouse.read(PAY_HISTORY), batch, PERSON)
         histories = materialize(
             batch.unionByName(known.withColumn("is_known", F.lit(True)), True)
             .groupBy(*PAY_HISTORY.columns)
@@ -139,7 +138,7 @@ def stream_pay_alerts(
             .where(is_big_change("comp_change_pct"))
             .withColumn("direction", change_direction("comp_change_pct"))
         )
-        standing = narrow_to_keys(standing_alerts(warehouse), batch, person)
+        standing = narrow_to_keys(standing_alerts(warehouse), batch, PERSON)
         warehouse.upsert(PAY_ALERTS, _alert_changes(standing, due))
 
     rows = with_total_pay(personnel).select(*PAY_HISTORY.columns)

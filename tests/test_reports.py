@@ -93,6 +93,7 @@ def test_spellings_of_one_person_share_an_identity(warehouse_with):
         [("A", 2020, "Kim Do"), ("A", 2021, "Kim Do, DO")],
         [("A", 2020, "Sam A Roe"), ("A", 2021, "Sam A. Roe MD")],
         [("A", 2020, "Sam B Roe")],
+        [("A", 2020, "Max Fir III"), ("A", 2021, "Max Fir")],
         [("A", 2020, "Lee Ash Jr")],
         [("A", 2020, "Lee Ash Sr")],
         *([(ein, 2020, "Jo Common"), (ein, 2021, "Jo X Common")] for ein in "ABC"),
