@@ -59,21 +59,21 @@ def ingest_organizations(
         (total,) = counts.agg(F.sum("records")).first()
         return IngestResult(run.close(total, 0, status="dry_run"), state_counts=counts)
 
-    records = _with_drop_reason(materialize(map_organizations(scan_search_pages(pages, scope))))
+    records = materialize(map_organizations(scan_search_pages(pages, scope)))
+    listings = materialize(listing_outcomes(records))
+    written, errored, refused_listings = listings.selectExpr(
+        "coalesce(sum(written), 0)", "coalesce(sum(errored), 0)", "count_if(NOT accepted)"
+    ).first()
+    lost = listings.where("NOT accepted").selectExpr(*LISTING, "'listing_refused' AS fate")
+    records = records.join(broadcast_if_few(lost, refused_listings), list(LISTING), "left")
+    records = records.withColumn("reason", F.coalesce("problem", "fate"))
+
     report_rejections(warehouse, SEARCH_PAGES, records.where("reason IS NOT NULL"))
     accepted = records.where("reason IS NULL")
     changes = upsert_organizations(warehouse.read(ORGANIZATIONS), accepted, run.started_at)
     warehouse.upsert(ORGANIZATIONS, changes)
     warehouse.compact(ORGANIZATIONS)
-    total, errored = records.agg(F.count("*"), F.count("reason")).first()
-    return IngestResult(run.close(total - errored, errored))
-
-
-def _with_drop_reason(records: DataFrame) -> DataFrame:
-    refused = records.where("problem = 'refused'").selectExpr(*LISTING, "'listing_refused' AS fate")
-    listings = materialize(refused.distinct())
-    judged = records.join(broadcast_if_few(listings, listings.count()), list(LISTING), "left")
-    return judged.withColumn("reason", F.coalesce("problem", "fate"))
+    return IngestResult(run.close(written, errored))
 
 
 def upsert_organizations(stored: DataFrame, records: DataFrame, now: datetime) -> DataFrame:

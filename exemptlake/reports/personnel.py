@@ -12,6 +12,7 @@ from exemptlake.reports.filings import FILING_FIGURES, with_prior_margin
 from exemptlake.reports.organizations import IDENTITY, identities
 
 PERSON = ("person_name", "ein")
+CAREER_ORDER = ("tax_prd_yr", "title", "personnel_id")
 ROSTER = ("ein", "tax_prd_yr")
 BEST_PAID_FIRST = ("-total_comp", "person_name", "title", "personnel_id")
 EXPORT_ORDER = ("ein", "-tax_prd_yr", *BEST_PAID_FIRST)
@@ -42,7 +43,7 @@ def with_pay_changes(people: DataFrame) -> DataFrame:
     A person is an exact name at one EIN. The previous listing may be years back, or another title
     in the same year.
     """
-    careers = OrderedGroups.of(people, PERSON, ["tax_prd_yr", "title", "personnel_id"])
+    careers = OrderedGroups.of(people, PERSON, CAREER_ORDER)
     rows = careers.previous("total_comp", "prior_yr_total_comp").rows
     return rows.withColumns(comp_change("total_comp", "prior_yr_total_comp"))
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Settings that the jobs count on. They can be changed in a running session.
-_REQUIRED_SETTINGS = {
+# Where the jobs want other defaults than Spark's. These can be set in a running session.
+_RUNTIME_SETTINGS = {
     # A JSON object that repeats a key is read with the key's last value instead of being lost.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a large join partition from twice the median size on, even at the cost of a shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Cut top lists before their shuffle up to the length of a search result.
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
@@ -25,6 +26,7 @@ _REQUIRED_SETTINGS = {
 
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Let Spark remove this session's checkpoints when they are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch of a job runs the same plans, more of them than Spark keeps compiled by default.
@@ -45,9 +47,10 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session that was started elsewhere, such as in a notebook."""
-    for name, value in _REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Prepare a session that was started elsewhere. Whatever it has set itself stays."""
+    for name, value in _RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

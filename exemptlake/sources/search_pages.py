@@ -44,6 +44,14 @@ class SearchScope:
 HEALTH_CHARITIES = SearchScope()
 
 
+def _in_scope(pages: DataFrame, scope: SearchScope) -> DataFrame:
+    return (
+        pages.where((F.col("ntee") == scope.ntee) & (F.col("c_code") == scope.c_code))
+        .withColumn("search_state", F.upper("state"))
+        .where(F.col("search_state").isin(*scope.states))
+    )
+
+
 def latest_fetches(pages: DataFrame, scope: SearchScope = HEALTH_CHARITIES) -> DataFrame:
     """The fetch that counts for each page of each listing, without its body. Works on streams.
 
@@ -59,9 +67,8 @@ def latest_fetches(pages: DataFrame, scope: SearchScope = HEALTH_CHARITIES) -> D
         F.coalesce(F.array_size(records), F.lit(0)).alias("records"),
     )
     return (
-        pages.where((F.col("ntee") == scope.ntee) & (F.col("c_code") == scope.c_code))
-        .withColumns({"search_state": F.upper("state"), "document": document})
-        .where(F.col("search_state").isin(*scope.states))
+        _in_scope(pages, scope)
+        .withColumn("document", document)
         .groupBy(*LISTING, "page")
         .agg(F.max(fetch).alias("fetch"))
         .select(*LISTING, "page", "fetch.*")
@@ -125,10 +132,11 @@ def scan_search_pages(pages: DataFrame, scope: SearchScope = HEALTH_CHARITIES) -
     Paging is decided on narrow rows, so the bodies are shuffled only once, to drop copies.
     """
     taken = taken_pages(pages, scope).select("fetch_id", *LISTING, "page")
-    bodies = pages.select("fetch_id", "fetched_at", "body").dropDuplicates(["fetch_id"])
+    bodies = _in_scope(pages, scope).select("fetch_id", "fetched_at", "body")
     records = F.posexplode(parse_json("body", ".organizations", "array<variant>"))
     return (
-        bodies.join(taken, "fetch_id")
+        bodies.dropDuplicates(["fetch_id"])
+        .join(taken, "fetch_id")
         .select("*", records.alias("index", "record"))
         .select(
             "fetch_id",

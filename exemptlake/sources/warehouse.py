@@ -65,8 +65,10 @@ class Warehouse:
         if pending:
             changes = self._scan(table, pending)
             current = _newest_per_key(changes, table) if len(pending) > 1 else changes
-            rows = rows.join(changes, list(table.key), "left_anti").unionByName(current)
-        return rows.select(*table.columns).withColumns(table.derived())
+            untouched = rows.join(changes, list(table.key), "left_anti")
+            rows = current.unionByName(untouched)
+        derived = table.derived()
+        return rows.withColumns(derived) if derived else rows
 
     def greatest_id(self, table: Table, at_least: int = 0) -> int:
         """The greatest ``id``, or ``at_least``. Parquet statistics skip the rows below that."""
@@ -83,7 +85,7 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, one per key, in place of any stored row with the same key."""
-        self._commit(table, rows, _UPSERT)
+        self._commit(table, rows, _UPSERT if self.folders(table) else _FULL)
 
     def compact(self, table: Table, min_share: float = COMPACTION_SHARE) -> None:
         """Write the merged table as one folder, if its upserts have reached ``min_share`` of it.

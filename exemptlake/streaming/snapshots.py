@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from exemptlake.functions.columns import or_zero
 from exemptlake.functions.finance import is_plausible
-from exemptlake.functions.pay import change_direction, is_big_change
+from exemptlake.functions.pay import change_direction, comp_change, is_big_change
 from exemptlake.operators.joins import look_up, narrow_to_keys
-from exemptlake.reports.personnel import PERSON, with_pay_changes, with_total_pay
+from exemptlake.operators.ordering import OrderedGroups
+from exemptlake.reports.personnel import CAREER_ORDER, PERSON, with_total_pay
 from exemptlake.schema import ORGANIZATIONS, Table
 from exemptlake.session import materialize
 from exemptlake.sources.returns import parse_returns
@@ -127,24 +128,36 @@ def stream_pay_alerts(
     def commit(batch: DataFrame) -> None:
         batch = materialize(batch)
         known = narrow_to_keys(warehouse.read(PAY_HISTORY), batch, PERSON)
-        histories = materialize(
-            batch.unionByName(known.withColumn("is_known", F.lit(True)), True)
-            .groupBy(*PAY_HISTORY.columns)
-            .agg(F.bool_or("is_known").alias("is_known"))
-        )
-        warehouse.append(PAY_HISTORY, histories.where("is_known IS NULL"))
-        due = (
-            with_pay_changes(histories)
-            .where(is_big_change("comp_change_pct"))
-            .withColumn("direction", change_direction("comp_change_pct"))
-        )
+        judged = materialize(_judge_listings(known, batch).where("is_new OR is_due"))
+        warehouse.append(PAY_HISTORY, judged.where("is_new"))
         standing = narrow_to_keys(standing_alerts(warehouse), batch, PERSON)
-        warehouse.upsert(PAY_ALERTS, _alert_changes(standing, due))
+        warehouse.upsert(PAY_ALERTS, _alert_changes(standing, judged.where("is_due")))
 
     rows = with_total_pay(personnel).select(*PAY_HISTORY.columns)
     return start_stream(warehouse, "pay_alerts", rows, commit, [PAY_ALERTS], every)
 
 
+def _judge_listings(known: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Every listing once with its change, whether it ``is_new`` and whether an alert ``is_due``.
+
+    A listing that arrives again sorts right after its first copy, so the pass that finds previous
+    pay also finds the copies.
+    """
+    listings = known.withColumn("is_new", F.lit(False)).unionByName(
+        arriving.withColumn("is_new", F.lit(True))
+    )
+    careers = OrderedGroups.of(listings, PERSON, [*CAREER_ORDER, "is_new"])
+    return (
+        careers.previous(F.struct("personnel_id", "total_comp"), "before")
+        .rows.where("before.personnel_id IS DISTINCT FROM personnel_id")
+        .withColumn("prior_yr_total_comp", F.col("before.total_comp"))
+        .withColumns(comp_change("total_comp", "prior_yr_total_comp"))
+        .withColumn("direction", change_direction("comp_change_dollars"))
+        .withColumn("is_due", is_big_change("comp_change_pct"))
+        .drop("before", "comp_change_dollars")
+    )
+
+
 def _alert_changes(standing: DataFrame, due: DataFrame) -> DataFrame:
     old, new = (
         alerts.select("personnel_id", F.struct(*standing.columns).alias(name))
