@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exemptlake.operators.joins import broadcast_if_few, look_up
-from exemptlake.session import materialize
+from exemptlake.operators.joins import look_up
+from exemptlake.session import materialize, write_and_reread
 
 # PageRank's plan grows with every iteration and is cut after this many.
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -21,36 +21,37 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "*").drop("a", "b")
 
 
-def _rename(rows: DataFrame, column: str, leaders: DataFrame, at_most: int) -> DataFrame:
+def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    named = rows.join(broadcast_if_few(leaders.toDF(column, "_leader"), at_most), column, "left")
+    named = rows.join(leaders.toDF(column, "_leader"), column, "left")
     return named.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, whichever of itself and its neighbours has the least hash."""
+    ends = (f"struct(xxhash64({end}, {seed}) hash, {end} id)" for end in ("node", "neighbour"))
+    leader = F.expr(f"min(least({', '.join(ends)})).id AS component")
+    return both_directions(edges).groupBy("node").agg(leader)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges (``a``, ``b``) with one node of its ``component``.
 
-    The graph is contracted until no edge is left: every node merges into whichever of itself and
-    its neighbours has the least hash. Hashes change with each step, so even a long chain shrinks
-    by a constant factor and the number of steps is logarithmic. See Bögeholz, Brand and Todor,
-    "In-database connected component analysis" (2020).
+    Every node merges into its leader, again and again until no edge is left. Leaders are drawn
+    anew in each step, so even a long chain shrinks by a constant factor and the number of steps is
+    logarithmic. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
     edges = materialize(edges.select("a", "b"))
-    steps: list[tuple[DataFrame, int]] = []
-    while (remaining := edges.count()) or not steps:
-        node, neighbour = (
-            f"struct(xxhash64({end}, {len(steps)}) AS hash, {end} AS node)"
-            for end in ("node", "neighbour")
-        )
-        leader = F.expr(f"min(least({node}, {neighbour})).node AS component")
-        leaders = materialize(both_directions(edges).groupBy("node").agg(leader))
-        steps.append((leaders, 2 * remaining))
-        contracted = _rename(_rename(edges, "a", *steps[-1]), "b", *steps[-1]).where("a <> b")
-        edges = materialize(contracted.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+    steps: list[DataFrame] = []
+    while not steps or not edges.isEmpty():
+        leaders = write_and_reread(_leaders(edges, seed=len(steps)))
+        merged = _rename(_rename(edges, "a", leaders), "b", leaders).where("a <> b")
+        edges = materialize(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        steps.append(leaders)
     # Composed from the last step backward, the joins shrink as fast as the graph did.
-    components, nodes = steps.pop()
-    for leaders, more_nodes in reversed(steps):
-        components, nodes = _rename(leaders, "component", components, nodes), more_nodes
+    components = steps.pop()
+    for leaders in reversed(steps):
+        components = _rename(leaders, "component", components)
     return materialize(components)
 
 

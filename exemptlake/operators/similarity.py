@@ -1,16 +1,17 @@
 """Finding all pairs of similar token sets without comparing all pairs.
 
-Similarity is Jaccard's: the tokens in both sets divided by the tokens in either. The search is
-exact. It uses prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search",
-2007) with two-token signatures (Wang and others, "Local similarity search for unstructured text",
-2016): with every set sorted from its rarest token on, two similar sets must share two tokens among
-their first few. Of the sets that do, only those with close bit fingerprints are compared (Sandes,
-Teodoro and Melo, "Bitmap filter", 2020).
+Similarity is Jaccard's: the tokens in both sets divided by the tokens in either. Tokens are
+compared by their 56-bit hashes; apart from that, the search is exact.
+
+It uses prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007)
+with two-token signatures (Wang and others, "Local similarity search for unstructured text", 2016):
+with every set sorted from its rarest token on, two similar sets must share two tokens among their
+first few. Of the sets that do, only those with close bit fingerprints are compared (Sandes, Teodoro
+and Melo, "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ _TILE_ROWS = 256
 _HEAVY_SIGNATURE_SETS = 5_000
 # Token frequencies are counted in this many hash buckets, few enough to send along with a task.
 _FREQUENCY_BUCKETS = 16_384
+# The columns of a fingerprint, 64 bits each.
+_FINGERPRINT = ("bits0", "bits1", "bits2", "bits3")
 # Keeps a bound such as 0.7 * 10 from being lifted to the next integer by a rounding error.
 _TOLERANCE = 1e-9
 
@@ -77,51 +80,47 @@ def similar_sets(rows: DataFrame, threshold: float, block: Sequence[str] = ()) -
 
     Only rows that agree in the ``block`` columns are compared. Empty sets match nothing.
     """
-    rows = materialize(rows.select("id", *block, F.sort_array("tokens").alias("tokens")))
-    key = [*block, "tokens"]
-    sets = materialize(
-        rows.where("size(tokens) > 0")
-        .groupBy(*key)
-        .agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
-    )
-    members = rows.join(sets, key).select("id", *block, "set_id", "copies")
-
-    candidates = _candidates(materialize(_sketches(sets, block)), threshold)
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    sizes = F.size("tokens_a") + F.size("tokens_b")
-    tokens = sets.select("set_id", "tokens", *block)
+    hashes = F.expr("sort_array(transform(tokens, token -> xxhash64(token) >>> 8)) AS hashes")
+    rows = materialize(rows.select("id", *block, hashes)).where("size(hashes) > 0")
+    key = [*block, "hashes"]
+    distinct = rows.groupBy(*key).agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
+    sets = materialize(_with_sketch(distinct, _rough_frequencies(rows), block))
+    members = materialize(rows.join(sets, key).select("id", *block, "set_id", "copies"))
+
+    shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    sizes = F.size("hashes_a") + F.size("hashes_b")
+    contents = sets.select("set_id", "hashes", *block)
     links = (
-        candidates.join(tokens.toDF("set_a", "tokens_a", *block), "set_a")
-        .join(tokens.toDF("set_b", "tokens_b", *block), ["set_b", *block])
+        _candidates(sets, threshold)
+        .join(contents.toDF("set_a", "hashes_a", *block), "set_a")
+        .join(contents.toDF("set_b", "hashes_b", *block), ["set_b", *block])
         .where(shared >= sizes * (threshold / (1 + threshold)) - _TOLERANCE)
         .select("set_a", "set_b", (shared / (sizes - shared)).alias("similarity"))
     )
     return SimilarSets(members, links)
 
 
-def _sketches(sets: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each set as numbers: its tokens' ``codes`` from the rarest on, and a 128-bit fingerprint.
+def _rough_frequencies(rows: DataFrame) -> list[int]:
+    """The logarithm of how often the tokens of each hash bucket occur, below 128."""
+    tokens = rows.select(F.explode("hashes").alias("token"))
+    buckets = tokens.groupBy(F.col("token") % _FREQUENCY_BUCKETS)
+    levels = dict(buckets.agg(F.expr("int(2 * log2(count(*)))")).collect())
+    return [levels.get(bucket, 0) for bucket in range(_FREQUENCY_BUCKETS)]
 
-    A code is a token's rough frequency followed by its hash. Any order that all sets share keeps
-    the search exact, so tokens that collide in either can only add candidates.
-    """
-    bucket = f"pmod(hash(token), {_FREQUENCY_BUCKETS})"
-    counts = sets.select(F.explode("tokens").alias("token")).groupBy(F.expr(bucket))
-    levels = dict(counts.agg(F.expr("int(2 * log2(count(*)))")).collect())
-    by_bucket = json.dumps([levels.get(index, 0) for index in range(_FREQUENCY_BUCKETS)])
-    level = f"from_json('{by_bucket}', 'array<bigint>')[{bucket}]"
-    code = f"shiftleft({level}, 56) | shiftrightunsigned(xxhash64(token), 8)"
 
-    def half_of_fingerprint(half: int) -> str:
-        bit = f"shiftleft(bigint(bit_get(code, 6) = {half}), int(code & 63))"
-        return f"aggregate(codes, 0L, (bits, code) -> bits | {bit}) AS bits{half}"
+def _with_sketch(sets: DataFrame, frequencies: list[int], block: Sequence[str]) -> DataFrame:
+    """Add each set's tokens from the rarest on (``codes``) and its fingerprint.
 
-    return sets.select(
-        "set_id",
-        F.xxhash64(F.struct(*block)).alias("block"),
-        F.size("tokens").alias("size"),
-        F.expr(f"sort_array(transform(tokens, token -> {code})) AS codes"),
-    ).selectExpr("*", half_of_fingerprint(0), half_of_fingerprint(1))
+    A code is a token's frequency followed by its hash. The frequency may be rough, since any order
+    that all sets share keeps the search exact. Each token flips one bit of the fingerprint.
+    """
+    frequency = f"from_json('{frequencies}', 'array<bigint>')[int(token % {_FREQUENCY_BUCKETS})]"
+    codes = f"sort_array(transform(hashes, token -> shiftleft({frequency}, 56) | token))"
+    sketch = {"block": F.hash(F.struct(*block)), "size": F.size("hashes"), "codes": F.expr(codes)}
+    for word, name in enumerate(_FINGERPRINT):
+        bit = f"shiftleft(bigint((token >> 6) % {len(_FINGERPRINT)} = {word}), int(token & 63))"
+        sketch[name] = F.expr(f"aggregate(hashes, 0L, (bits, token) -> bits ^ {bit})")
+    return sets.withColumns(sketch)
 
 
 def _signatures(sketches: DataFrame, shares: float, paired: Column, single: Column) -> DataFrame:
@@ -136,10 +135,8 @@ def _signatures(sketches: DataFrame, shares: float, paired: Column, single: Colu
         sketches.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
         .withColumn("second", F.explode(F.sequence("first", last_second)))
         .where(single | (F.col("first") < F.col("second")))
-        .selectExpr(
-            "xxhash64(block, codes[first], codes[second]) AS signature",
-            "struct(set_id, size, bits0, bits1) AS sketch",
-        )
+        .withColumn("signature", F.expr("xxhash64(block, codes[first], codes[second])"))
+        .select("signature", "set_id", "size", *_FINGERPRINT)
     )
 
 
@@ -155,14 +152,13 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
     smaller_shares = 2 * threshold / (1 + threshold)
     smaller = _signatures(sketches, smaller_shares, filed_by_pairs, ~filed_by_pairs)
     larger = _signatures(sketches, threshold, seeks_pairs, seeks_singles)
-    sides = smaller.toDF("signature", "a"), larger.toDF("signature", "b")
+    larger = larger.withColumnsRenamed({name: f"other_{name}" for name in larger.columns[1:]})
     # Every bit in which the fingerprints differ stands for a token that only one set has.
+    differing_bits = " + ".join(f"bit_count({name} ^ other_{name})" for name in _FINGERPRINT)
     return (
-        salted_join(*sides, ["signature"], _HEAVY_SIGNATURE_SETS)
-        .where(f"""
-            bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)
-                <= (a.size + b.size) * {1 - smaller_shares}D + {_TOLERANCE}
-            AND (a.size < b.size OR a.size = b.size AND a.set_id < b.set_id)""")
-        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
+        salted_join(smaller, larger, ["signature"], _HEAVY_SIGNATURE_SETS)
+        .where(f"{differing_bits} <= (size + other_size) * {1 - smaller_shares}D + {_TOLERANCE}")
+        .where("size < other_size OR size = other_size AND set_id < other_set_id")
+        .selectExpr("set_id AS set_a", "other_set_id AS set_b")
         .distinct()
     )

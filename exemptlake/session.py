@@ -83,3 +83,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_reread(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table, whose true size Spark knows.
+
+    A checkpoint inherits the estimate of its plan. In a loop of self-joins those estimates
+    multiply, until working with their digits stalls the planner.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -125,6 +125,11 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, join_strategy):
     assert sorted(spans) == [(0, 300, 301), (1000, 1199, 200), (2000, 2001, 2), (3000, 3000, 1)]
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    components = connected_components(spark.range(100_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert components.groupBy("component").count().select("count").collect() == [(100_001,)]
+
+
 def test_page_rank_equals_plain_iteration(spark, join_strategy):
     rng = random.Random(5)
     pairs = [pair for pair in combinations(range(30), 2) if pair[0] == 0 or rng.random() < 0.05]
