@@ -20,6 +20,7 @@ from exemptlake.session import materialize, shuffle_partitions
 SEARCH_SIMILARITY = 0.3
 SAME_TOWN_SIMILARITY = 0.7
 NATIONWIDE_SIMILARITY = 0.8
+NATIONWIDE_MISS_RATE = 0.01
 
 
 def fuzzy_name_search(
@@ -93,11 +94,19 @@ def duplicate_clusters(
     return look_up(members, clusters, ["component"]).drop("component")
 
 
-def similar_names(organizations: DataFrame, threshold: float = NATIONWIDE_SIMILARITY) -> DataFrame:
-    """Pairs of nearly identical names anywhere, such as branches and re-registrations."""
+def similar_names(
+    organizations: DataFrame,
+    threshold: float = NATIONWIDE_SIMILARITY,
+    miss_rate: float = NATIONWIDE_MISS_RATE,
+) -> DataFrame:
+    """Pairs of nearly identical names anywhere, such as branches and re-registrations.
+
+    Every pair is true and its similarity exact, but up to ``miss_rate`` of the least similar ones
+    are expected to be missing. With 0 none is, at a much higher cost on millions of names.
+    """
     states = organizations.select("ein", F.nullif("state", F.lit("")))
     return (
-        similar_sets(_as_token_sets(organizations), threshold)
+        similar_sets(_as_token_sets(organizations), threshold, miss_rate=miss_rate)
         .pairs()
         .join(states.toDF("a", "state_a"), "a")
         .join(states.toDF("b", "state_b"), "b")

@@ -1,13 +1,10 @@
 """Finding all pairs of similar token sets without comparing all pairs.
 
 Similarity is Jaccard's: the tokens in both sets divided by the tokens in either. Tokens are
-compared by their 56-bit hashes; apart from that, the search is exact.
+compared by their 56-bit hashes.
 
-It uses prefix filtering (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007)
-with two-token signatures (Wang and others, "Local similarity search for unstructured text", 2016):
-with every set sorted from its rarest token on, two similar sets must share two tokens among their
-first few. Of the sets that do, only those with close bit fingerprints are compared (Sandes, Teodoro
-and Melo, "Bitmap filter", 2020).
+Equal sets are searched once. Sets meet only under a common signature, and of those that meet, only
+the ones with close fingerprints are compared (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
 from __future__ import annotations
@@ -19,21 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.operators.joins import salted_join
+from exemptlake.operators.signatures import TOLERANCE, minhash_signatures, prefix_signatures
 from exemptlake.session import materialize
 
-# Sets up to this size are filed under pairs of tokens. Larger ones would have too many pairs and
-# are filed under single tokens.
-_MAX_SIZE_FOR_PAIRS = 64
 # Rows with the same set are paired up in tiles of about this many, each of which can be a task.
 _TILE_ROWS = 256
 # The comparisons under a signature that this many sets are filed under are shared among tasks.
 _HEAVY_SIGNATURE_SETS = 5_000
-# Token frequencies are counted in this many hash buckets, few enough to send along with a task.
-_FREQUENCY_BUCKETS = 16_384
 # The columns of a fingerprint, 64 bits each.
 _FINGERPRINT = ("bits0", "bits1", "bits2", "bits3")
-# Keeps a bound such as 0.7 * 10 from being lifted to the next integer by a rounding error.
-_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -75,89 +66,64 @@ class SimilarSets:
         )
 
 
-def similar_sets(rows: DataFrame, threshold: float, block: Sequence[str] = ()) -> SimilarSets:
+def similar_sets(
+    rows: DataFrame, threshold: float, block: Sequence[str] = (), miss_rate: float = 0
+) -> SimilarSets:
     """Find the rows (``id``, ``tokens``) with a similarity of at least ``threshold``.
 
-    Only rows that agree in the ``block`` columns are compared. Empty sets match nothing.
+    Only rows that agree in the ``block`` columns are compared, and empty sets match nothing. A
+    ``miss_rate`` buys speed on large blocks: it is the chance of missing a pair at the threshold.
+    More similar pairs are missed less often, and equal sets never.
     """
     hashes = F.expr("sort_array(transform(tokens, token -> xxhash64(token) >>> 8)) AS hashes")
     rows = materialize(rows.select("id", *block, hashes)).where("size(hashes) > 0")
     key = [*block, "hashes"]
-    distinct = rows.groupBy(*key).agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
-    sets = materialize(_with_sketch(distinct, _rough_frequencies(rows), block))
+    sets = materialize(
+        rows.groupBy(*key)
+        .agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
+        .withColumns({"size": F.size("hashes"), **_fingerprint()})
+    )
     members = materialize(rows.join(sets, key).select("id", *block, "set_id", "copies"))
 
+    if miss_rate:
+        sides = minhash_signatures(sets, threshold, miss_rate)
+    else:
+        sides = prefix_signatures(sets, threshold)
     shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
     sizes = F.size("hashes_a") + F.size("hashes_b")
     contents = sets.select("set_id", "hashes", *block)
     links = (
-        _candidates(sets, threshold)
+        _candidates(sides, threshold, block)
         .join(contents.toDF("set_a", "hashes_a", *block), "set_a")
         .join(contents.toDF("set_b", "hashes_b", *block), ["set_b", *block])
-        .where(shared >= sizes * (threshold / (1 + threshold)) - _TOLERANCE)
+        .where(shared >= sizes * (threshold / (1 + threshold)) - TOLERANCE)
         .select("set_a", "set_b", (shared / (sizes - shared)).alias("similarity"))
     )
     return SimilarSets(members, links)
 
 
-def _rough_frequencies(rows: DataFrame) -> list[int]:
-    """The logarithm of how often the tokens of each hash bucket occur, below 128."""
-    tokens = rows.select(F.explode("hashes").alias("token"))
-    buckets = tokens.groupBy(F.col("token") % _FREQUENCY_BUCKETS)
-    levels = dict(buckets.agg(F.expr("int(2 * log2(count(*)))")).collect())
-    return [levels.get(bucket, 0) for bucket in range(_FREQUENCY_BUCKETS)]
-
-
-def _with_sketch(sets: DataFrame, frequencies: list[int], block: Sequence[str]) -> DataFrame:
-    """Add each set's tokens from the rarest on (``codes``) and its fingerprint.
-
-    A code is a token's frequency followed by its hash. The frequency may be rough, since any order
-    that all sets share keeps the search exact. Each token flips one bit of the fingerprint.
-    """
-    frequency = f"from_json('{frequencies}', 'array<bigint>')[int(token % {_FREQUENCY_BUCKETS})]"
-    codes = f"sort_array(transform(hashes, token -> shiftleft({frequency}, 56) | token))"
-    sketch = {"block": F.hash(F.struct(*block)), "size": F.size("hashes"), "codes": F.expr(codes)}
-    for word, name in enumerate(_FINGERPRINT):
-        bit = f"shiftleft(bigint((token >> 6) % {len(_FINGERPRINT)} = {word}), int(token & 63))"
-        sketch[name] = F.expr(f"aggregate(hashes, 0L, (bits, token) -> bits ^ {bit})")
-    return sets.withColumns(sketch)
-
-
-def _signatures(sketches: DataFrame, shares: float, paired: Column, single: Column) -> DataFrame:
-    """Hashes of each set's leading token pairs where ``paired``, and tokens where ``single``.
+def _fingerprint() -> dict[str, Column]:
+    """The words of a set's fingerprint, in which each token flips one bit."""
 
-    A set that ``shares`` some part of its tokens with another can spare the rest, so one more
-    token than that holds the first shared one, and two more hold the first two.
-    """
-    spare = F.col("size") - F.ceil(F.col("size") * shares - _TOLERANCE).cast("int")
-    last_second = F.when(paired, F.least(spare + 1, F.col("size") - 1)).otherwise(F.col("first"))
-    return (
-        sketches.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
-        .withColumn("second", F.explode(F.sequence("first", last_second)))
-        .where(single | (F.col("first") < F.col("second")))
-        .withColumn("signature", F.expr("xxhash64(block, codes[first], codes[second])"))
-        .select("signature", "set_id", "size", *_FINGERPRINT)
-    )
+    def word(index: int) -> Column:
+        bit = f"shiftleft(bigint((token >> 6) % {len(_FINGERPRINT)} = {index}), int(token & 63))"
+        return F.expr(f"aggregate(hashes, 0L, (bits, token) -> bits ^ {bit})")
 
+    return {name: word(index) for index, name in enumerate(_FINGERPRINT)}
 
-def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (``set_a``, ``set_b``), the smaller set first, that include all similar ones."""
-    size = F.col("size")
-    filed_by_pairs = (size * threshold > 1) & (size <= _MAX_SIZE_FOR_PAIRS)
-    # The larger set looks under whatever a partner of a possible size would be filed under.
-    least_partner = size * threshold - _TOLERANCE
-    seeks_pairs = least_partner <= _MAX_SIZE_FOR_PAIRS
-    seeks_singles = (least_partner * threshold <= 1) | (size > _MAX_SIZE_FOR_PAIRS)
 
-    smaller_shares = 2 * threshold / (1 + threshold)
-    smaller = _signatures(sketches, smaller_shares, filed_by_pairs, ~filed_by_pairs)
-    larger = _signatures(sketches, threshold, seeks_pairs, seeks_singles)
-    larger = larger.withColumnsRenamed({name: f"other_{name}" for name in larger.columns[1:]})
+def _candidates(sides: Sequence[DataFrame], threshold: float, block: Sequence[str]) -> DataFrame:
+    """The pairs (``set_a``, ``set_b``) that meet and whose fingerprints don't rule them out."""
+    sketch = ["set_id", "size", *_FINGERPRINT]
+    signature = F.xxhash64(*block, "signature").alias("signature")
+    smaller, larger = (side.select(signature, *sketch) for side in sides)
+    larger = larger.withColumnsRenamed({name: f"other_{name}" for name in sketch})
     # Every bit in which the fingerprints differ stands for a token that only one set has.
     differing_bits = " + ".join(f"bit_count({name} ^ other_{name})" for name in _FINGERPRINT)
+    unshared = (1 - threshold) / (1 + threshold)
     return (
         salted_join(smaller, larger, ["signature"], _HEAVY_SIGNATURE_SETS)
-        .where(f"{differing_bits} <= (size + other_size) * {1 - smaller_shares}D + {_TOLERANCE}")
+        .where(f"{differing_bits} <= (size + other_size) * {unshared}D + {TOLERANCE}")
         .where("size < other_size OR size = other_size AND set_id < other_set_id")
         .selectExpr("set_id AS set_a", "other_set_id AS set_b")
         .distinct()

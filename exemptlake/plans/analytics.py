@@ -146,7 +146,7 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of nearly identical organization names nationwide."""
+    """The pairs of nearly identical organization names nationwide, but for a rare miss."""
     return names.similar_names(*read(spark, data_dir, ORGANIZATIONS))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from exemptlake import Warehouse
+from exemptlake.analytics.names import similar_names
 from exemptlake.models.forecast import revenue_forecast
 from exemptlake.models.outliers import unusual_filings
 from exemptlake.models.regression import deficit_risk
@@ -61,6 +62,15 @@ def test_frequent_titles_are_counted_exactly(spark, data_dir):
     assert sorted(found) == sorted(row for row in expected if 100 * row[2] >= row[3])
 
 
+@pytest.mark.parametrize(("miss_rate", "least_recall"), [(0, 1), (0.01, 0.97)])
+def test_similar_names_are_true_and_nearly_complete(spark, data_dir, miss_rate, least_recall):
+    organizations = Warehouse(spark, data_dir).read(ORGANIZATIONS)
+    found = similar_names(organizations, miss_rate=miss_rate).collect()
+    true_pairs = {tuple(row.values()) for row in sql_rows(data_dir, "similar_names")}
+    assert len(true_pairs.intersection(found)) == len(found) >= least_recall * len(true_pairs)
+    assert all(similarity < 1 for _, _, similarity, _ in true_pairs.difference(found))
+
+
 def test_centrality_is_a_distribution_over_linked_organizations(spark, awkward_dir):
     pairs = exact(awkward_dir, "shared_people_pairs").melt("shared_names", ["ein_a", "ein_b"])
     scores = analytics.board_centrality(spark, awkward_dir).toPandas().set_index("ein")
