@@ -16,7 +16,7 @@ from exemptlake.schema import (
     SEARCH_PAGES,
 )
 from exemptlake.streaming import loads, monitors, snapshots
-from exemptlake.streaming.arrivals import replay
+from exemptlake.streaming.arrivals import replay, state_sized_for
 
 BATCHES = 3
 
@@ -43,7 +43,9 @@ def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each state listing has got after streaming the search pages."""
     warehouse = trial_warehouse(spark, data_dir)
     pages = replay(warehouse, SEARCH_PAGES, BATCHES)
-    monitors.stream_crawl_progress(warehouse, pages).awaitTermination()
+    with state_sized_for(warehouse, SEARCH_PAGES):
+        stream = monitors.stream_crawl_progress(warehouse, pages)
+    stream.awaitTermination()
     return warehouse.read(monitors.CRAWL_PROGRESS)
 
 
@@ -51,7 +53,9 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly outcomes of requests after streaming the search pages and the documents."""
     warehouse = trial_warehouse(spark, data_dir)
     responses = (replay(warehouse, table, BATCHES) for table in (SEARCH_PAGES, ORG_DOCUMENTS))
-    monitors.stream_fetch_health(warehouse, *responses).awaitTermination()
+    with state_sized_for(warehouse, SEARCH_PAGES, ORG_DOCUMENTS):
+        stream = monitors.stream_fetch_health(warehouse, *responses)
+    stream.awaitTermination()
     return warehouse.read(monitors.FETCH_HEALTH)
 
 
@@ -67,7 +71,9 @@ def stream_latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's latest plausible filing after streaming the filings."""
     warehouse = trial_warehouse(spark, data_dir)
     filings = replay(warehouse, FILINGS, BATCHES)
-    snapshots.stream_latest_filings(warehouse, filings).awaitTermination()
+    with state_sized_for(warehouse, FILINGS):
+        stream = snapshots.stream_latest_filings(warehouse, filings)
+    stream.awaitTermination()
     return warehouse.read(snapshots.LATEST_FILINGS)
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # Where the jobs want other defaults than Spark's. These can be set in a running session.
 _RUNTIME_SETTINGS = {
@@ -56,7 +57,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:

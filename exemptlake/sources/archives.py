@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from exemptlake.sources.folders import file_stream
 from exemptlake.sources.unpacking import MEMBER_SCHEMA, unzip_batches
 
 # How the tax authority names an archive, such as 2024/2024_TEOS_XML_03A.zip.
@@ -42,9 +43,7 @@ def read_archive_folder(
     Files over the size cap are passed over unread. Files have no arrival number, so ``archive_id``
     is a hash of the path. With ``files_per_batch`` the result is a stream.
     """
-    reader = spark.read
-    if files_per_batch:
-        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch) if files_per_batch else spark.read
     files = reader.load(
         folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, pathGlobFilter="*.zip"
     )

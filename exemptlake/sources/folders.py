@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _VERSION_DIGITS = 8
 _VERSIONS = "[0-9]" * _VERSION_DIGITS + "-*"
@@ -57,6 +58,11 @@ class Folder:
         return [Folder(self.spark, match) for match in sorted(found)]
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip any that is dated a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def version_number(version: Folder) -> int:
     """The number with which a version folder's name starts."""
     return int(version.name[:_VERSION_DIGITS])

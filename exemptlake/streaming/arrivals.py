@@ -7,22 +7,24 @@ twice is the same as doing it once. None uses a watermark: input can be years la
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from exemptlake.schema import Table
-from exemptlake.session import scratch_path
-from exemptlake.sources.folders import Folder
+from exemptlake.session import SHUFFLE_SETTING, scratch_path, shuffle_partitions
+from exemptlake.sources.folders import Folder, file_stream
 from exemptlake.sources.warehouse import Warehouse
 
 _BATCHES_PER_COMPACTION = 20
+_INPUT_BYTES_PER_STATE_PARTITION = 128_000_000
 
 
 def watch_folder(spark: SparkSession, table: Table, path: str, files_per_batch: int) -> DataFrame:
     """The rows of ``table`` as a stream, from Parquet files as they appear under ``path``."""
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(table.ddl)
     return reader.parquet(path).withColumns(table.derived())
 
 
@@ -45,6 +47,23 @@ def replay(warehouse: Warehouse, table: Table, batches: int) -> DataFrame:
     return watch_folder(spark, table, folder.path, files_per_batch)
 
 
+@contextmanager
+def state_sized_for(warehouse: Warehouse, *tables: Table) -> Iterator[None]:
+    """Give the streams started inside no more state partitions than replaying ``tables`` needs.
+
+    Spark never merges these partitions, and each one writes files in every batch, even if empty.
+    """
+    spark = warehouse.spark
+    size = sum(folder.size() for table in tables for folder in warehouse.folders(table))
+    needed = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_STATE_PARTITION)
+    configured = shuffle_partitions(spark)
+    with ExitStack() as afterward:
+        if needed < configured:
+            spark.conf.set(SHUFFLE_SETTING, needed)
+            afterward.callback(spark.conf.set, SHUFFLE_SETTING, configured)
+        yield
+
+
 def start_stream(
     warehouse: Warehouse,
     name: str,

@@ -70,7 +70,8 @@ def stream_latest_filings(
 
     def commit(batch: DataFrame) -> None:
         changed = materialize(batch).select("ein", "filing.*").withColumnRenamed("id", "filing_id")
-        warehouse.upsert(LATEST_FILINGS, warehouse.read(ORGANIZATIONS).join(changed, "ein"))
+        owners = narrow_to_keys(warehouse.read(ORGANIZATIONS), changed, ["ein"])
+        warehouse.upsert(LATEST_FILINGS, owners.join(changed, "ein"))
 
     return start_stream(warehouse, "latest_filings", latest, commit, [LATEST_FILINGS], every)
 

@@ -15,6 +15,7 @@ from exemptlake.jobs.integrity import VIOLATIONS, cascade_delete, check_constrai
 from exemptlake.jobs.ledger import REJECTIONS, RunTotals
 from exemptlake.jobs.organizations import ingest_organizations
 from exemptlake.jobs.personnel import ARCHIVE_LOADS, load_personnel
+from exemptlake.jobs.rebuild import rebuild_from_landing
 from exemptlake.models.analysts import CHECKLIST, Analyst, Reply
 from exemptlake.plans import loads
 from exemptlake.schema import (
@@ -162,6 +163,21 @@ def test_amendments_can_add_people_to_a_loaded_year(warehouse_with, resume_on):
     assert column_of(warehouse.read(PERSONNEL), "compensation") == [1, 3]
 
 
+def test_a_stopped_rebuild_is_finished_by_a_second_run(spark, warehouse_with, stop_at, tmp_path):
+    large = {"tax_prd": 202212, "totrevenue": 2e7, "compnsatncurrofcr": 9e4}
+    landing = warehouse_with(
+        search_pages=[search_page(1, 0, [{"ein": A}])],
+        org_documents=[document(1, A, [large])],
+        return_archives=[archive(1, 2023, [xml_return(A, 2022, officer("Pat A"))])],
+    )
+    warehouse, path = Warehouse(spark, tmp_path / "built"), str(tmp_path / "csv")
+    with stop_at(PERSONNEL):
+        rebuild_from_landing(warehouse, landing, path)
+    (filing_id,) = column_of(warehouse.read(FILINGS), "id")
+    report = rebuild_from_landing(warehouse, landing, path)
+    assert report.select("filing_id", "person_name").collect() == [(filing_id, "Pat A")]
+
+
 def test_the_ledger_counts_what_the_runs_did(spark, awkward_dir):
     def total(statement, column):
         return sum(row[column] for row in sql_rows(awkward_dir, statement))

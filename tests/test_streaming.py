@@ -1,14 +1,15 @@
 """Streams with late input, stopped between a write and the saving of progress, and restarted."""
 
+import os
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
-from exemptlake import schema
+from exemptlake import Warehouse, schema
 from exemptlake.sources.archives import read_archive_folder
 from exemptlake.streaming import loads, monitors, snapshots
-from exemptlake.streaming.arrivals import replay, start_stream, watch_folder
+from exemptlake.streaming.arrivals import replay, start_stream, state_sized_for, watch_folder
 from tests.builders import (
     document,
     filing,
@@ -36,6 +37,7 @@ class Inbox:
     def deliver(self, *rows):
         path = self._folder / f"{uuid.uuid4()}.parquet"
         pq.write_table(arrow_table(self._table, list(rows)), path)
+        return path
 
 
 @pytest.fixture
@@ -52,13 +54,42 @@ def contents(warehouse, table, *columns):
     return sorted(warehouse.read(table).select(*columns).collect())
 
 
-def test_a_replay_delivers_every_row_in_several_batches(warehouse_with):
-    warehouse = warehouse_with(filings=[filing(n, str(n), "202212") for n in range(10)])
+def batch_sizes(warehouse, rows):
     sizes = []
-    rows = replay(warehouse, schema.FILINGS, batches=3)
     stream = start_stream(warehouse, "test", rows, lambda b: sizes.append(b.count()), [], None)
     stream.awaitTermination()
-    assert sorted(sizes) == [2, 4, 4]
+    return sorted(sizes)
+
+
+def test_a_single_file_is_replayed_in_several_batches(warehouse_with):
+    warehouse = warehouse_with(filings=[filing(n, str(n), "202212") for n in range(10)])
+    assert batch_sizes(warehouse, replay(warehouse, schema.FILINGS, batches=3)) == [2, 4, 4]
+
+
+def test_a_folder_of_files_is_replayed_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("exemptlake.streaming.arrivals.scratch_path")
+    spark.range(0, 10, 1, 5).write.parquet(str(tmp_path / "filings.parquet"))
+    warehouse = Warehouse(spark, tmp_path)
+    assert batch_sizes(warehouse, replay(warehouse, schema.FILINGS, batches=3)) == [2, 4, 4]
+
+
+def test_a_small_replay_gets_few_state_partitions(spark, warehouse, setting):
+    setting("spark.sql.shuffle.partitions", "5000")
+    filings = replay(warehouse, schema.FILINGS, batches=1)
+    with state_sized_for(warehouse, schema.FILINGS):
+        stream = snapshots.stream_latest_filings(warehouse, filings)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stream.awaitTermination()
+    (state,) = stream.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
+def test_a_file_with_an_old_date_is_still_read(warehouse, inbox):
+    filings = inbox(schema.FILINGS)
+    filings.deliver(filing(1, A, "202212"))
+    assert batch_sizes(warehouse, filings.stream) == [1]
+    os.utime(filings.deliver(filing(2, A, "201812"), filing(3, A, "201912")), (10**9, 10**9))
+    assert batch_sizes(warehouse, filings.stream) == [2]
 
 
 def test_an_earlier_archive_wins_even_if_it_comes_late(spark, warehouse, stop_at, tmp_path):
