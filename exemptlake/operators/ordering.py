@@ -73,6 +73,10 @@ class OrderedGroups:
         """The input with the columns added so far."""
         return self._rows.drop(_SLICE)
 
+    def with_column(self, name: str, value: Column) -> OrderedGroups:
+        """Add a column that is computed from each row alone."""
+        return replace(self, _rows=self._rows.withColumn(name, value))
+
     def row_number(self, name: str) -> OrderedGroups:
         """Add each row's place in its group, from 1."""
         number = F.row_number().over(self._window()).cast("bigint")
