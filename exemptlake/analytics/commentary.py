@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exemptlake.functions.json_values import parse_json
+from exemptlake.functions.json_parsing import with_json
 from exemptlake.reports.filings import latest_plausible_filings
 
 
@@ -40,7 +40,7 @@ def analysis_flag_summary(analyses: DataFrame, filings: DataFrame) -> DataFrame:
             filter(elements, element -> schema_of_variant(element) = 'STRING'),
             element -> lower(trim(CAST(element AS string)))))""")
     return (
-        analyses.withColumn("elements", parse_json("flags", as_type="array<variant>"))
+        with_json(analyses, "elements", "flags", as_type="array<variant>")
         .select(F.col("filing_id").alias("id"), F.explode(flags).alias("flag"))
         .where("flag <> ''")
         .join(filings, "id")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import or_zero
 from exemptlake.functions.finance import in_cohort
-from exemptlake.functions.json_values import parse_json
+from exemptlake.functions.json_parsing import with_json
 from exemptlake.schema import FILING_FIELDS
 
 _AMOUNTS = tuple(name for name, kind in FILING_FIELDS.items() if kind == "bigint")
@@ -25,10 +25,11 @@ def refetch_worklist(documents: DataFrame, organizations: DataFrame) -> DataFram
         F.when(status.isNull(), "no_answer")
         .when(status == 404, F.lit(None))
         .when(status != 200, "http_error")
-        .when(parse_json("body", as_type="map<string, boolean>").isNull(), "unreadable")
+        .when(F.col("members").isNull(), "unreadable")
     )
     return (
-        documents.select("ein", "fetch_id", "fetched_at", "http_status", reason.alias("reason"))
+        with_json(documents, "members", "body", as_type="map<string, boolean>")
+        .select("ein", "fetch_id", "fetched_at", "http_status", reason.alias("reason"))
         .groupBy("ein")
         .agg(
             F.max(F.struct("fetch_id", "fetched_at", "http_status", "reason")).alias("last"),
@@ -41,16 +42,23 @@ def refetch_worklist(documents: DataFrame, organizations: DataFrame) -> DataFram
 
 
 def filing_restatements(mapped_filings: DataFrame) -> DataFrame:
-    """The amounts that differ between the first and the last fetched version of a filing.
+    """The amounts that differ between the first and the last fetch of a filing.
 
     An upsert keeps only one of the two values, so the table can't show that a figure was restated.
-    Versions that the table would refuse are left out.
+    Documents that a load drops for a refused filing are left out. Where one document lists a
+    period twice, its last entry counts.
     """
-    version = F.when(~F.col("refused"), F.struct("fetch_id", "position", *_AMOUNTS))
+    any_refused = F.bool_or("refused").over(Window.partitionBy("fetch_id"))
+    version = F.struct("fetch_id", *_AMOUNTS)
     comparisons = ", ".join(f"'{name}', first.{name}, last.{name}" for name in _AMOUNTS)
     return (
-        mapped_filings.groupBy("ein", "tax_prd")
-        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        mapped_filings.withColumn("is_dropped", any_refused)
+        .where("NOT is_dropped")
+        .groupBy("ein", "tax_prd")
+        .agg(
+            F.min_by(version, F.struct("fetch_id", -F.col("position"))).alias("first"),
+            F.max_by(version, F.struct("fetch_id", "position")).alias("last"),
+        )
         .selectExpr(
             "ein",
             "tax_prd",

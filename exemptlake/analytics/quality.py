@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import or_zero
 from exemptlake.functions.finance import LARGE_REVENUE, MIN_OFFICER_PAY, in_cohort, is_plausible
-from exemptlake.functions.json_values import (
-    fields_type,
-    json_type,
-    lenient_amount,
-    parse_json,
-    truncated,
-)
+from exemptlake.functions.json_parsing import with_json
+from exemptlake.functions.json_values import fields_type, json_type, lenient_amount, truncated
 from exemptlake.functions.pay import total_comp
 from exemptlake.jobs.filings import REFRESHED
 from exemptlake.operators.ordering import OrderedGroups
@@ -31,9 +26,9 @@ _LOADED_COLUMNS = ("id", *FILING_FIELDS, "ingested_at")
 
 def raw_json_key_profile(filings: DataFrame) -> DataFrame:
     """The top-level keys in the stored raw JSON by type, to choose the next fields to promote."""
-    members = F.explode(parse_json("raw_json", as_type="map<string, variant>"))
     return (
-        filings.select("tax_prd_yr", members.alias("json_key", "value"))
+        with_json(filings, "members", "raw_json", as_type="map<string, variant>")
+        .select("tax_prd_yr", F.explode("members").alias("json_key", "value"))
         .groupBy("json_key", json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("filings"),
@@ -65,9 +60,8 @@ def stale_filing_columns(filings: DataFrame) -> DataFrame:
         & (or_zero("totrevenue") >= LARGE_REVENUE)
         & (stored_counts != fresh_counts)
     )
-    fields = parse_json("raw_json", as_type=fields_type(UNREFRESHED_AMOUNTS))
     return (
-        filings.withColumn("fields", fields)
+        with_json(filings, "fields", "raw_json", as_type=fields_type(UNREFRESHED_AMOUNTS))
         .select(
             F.col("id").alias("filing_id"),
             "totrevenue",

@@ -19,16 +19,6 @@ from exemptlake.functions.columns import ColumnOrName
 from exemptlake.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, strip
 
 
-def parse_json(text: ColumnOrName, path: str = "", as_type: str = "variant") -> Column:
-    """The value at ``path`` of a JSON text; null if the text is no JSON or the type differs.
-
-    Spark's parser stops after the first value and ignores what follows. Parsed inside an
-    envelope, a text with anything after its value is refused.
-    """
-    enveloped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(enveloped, f"$[0].value{path}", as_type)
-
-
 def fields_type(keys: Iterable[str]) -> str:
     """The type that picks ``keys`` out of a JSON object in one pass, each as a variant."""
     return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from exemptlake.functions.json_values import fields_type, parse_json
+from exemptlake.functions.finance import is_plausible
+from exemptlake.functions.json_parsing import with_json
+from exemptlake.functions.json_values import fields_type
 from exemptlake.jobs.ledger import Run, RunTotals
 from exemptlake.models.analysts import Analyst
 from exemptlake.operators.merge import assign_ids
@@ -27,11 +29,15 @@ PROMPT_TEMPLATE = (
 def due_briefs(warehouse: Warehouse, template: str = PROMPT_TEMPLATE) -> DataFrame:
     """The briefs of organizations whose latest filing has no analysis, or one older than its data.
 
-    ``id`` is that of the analysis to replace, or null.
+    As in ``latest_filings``, implausible filings give way to an older plausible one, if there is
+    any. ``id`` is that of the analysis to replace, or null.
     """
     organizations, filings, personnel, analyses = map(
         warehouse.read, (ORGANIZATIONS, FILINGS, PERSONNEL, AI_ANALYSES)
     )
+    period = F.struct("tax_prd_yr", "tax_prd")
+    last_plausible = F.max(F.when(is_plausible(), period)).over(Window.partitionBy("ein"))
+    filings = filings.withColumn("is_later", period > last_plausible).where("is_later IS NOT TRUE")
     stored = analyses.groupBy("filing_id").agg(
         F.max("id").alias("id"), F.max("analyzed_at").alias("analyzed_at")
     )
@@ -56,29 +62,26 @@ def write_ai_analyses(
     """Send every due brief to ``analyst`` and store at most one analysis per filing.
 
     ``tasks`` bounds how many calls are under way at once. Replies cost money, so they are saved
-    before anything else is done with them. A brief without a reply stays due for the next run, and
+    before anything else is done with them. A brief whose call fails stays due for the next run, and
     a reply that isn't the JSON asked for is kept as ``raw_response`` alone.
     """
     run = Run(warehouse, JOB, now, model=analyst.model)
     tasks = tasks or shuffle_partitions(warehouse.spark)
     briefs = due_briefs(warehouse, template).repartition(tasks, "filing_id")
     replies = materialize(analyst.assess(briefs))
-    answer = parse_json("raw_response", as_type=fields_type(["insights", "outlook", "flags"]))
-    analyses = (
-        replies.where("raw_response IS NOT NULL")
-        .withColumn("answer", answer)
-        .withColumns(
-            {
-                "model": F.lit(analyst.model),
-                "insights": F.to_json("answer.insights"),
-                "outlook": F.col("answer.outlook").cast("string"),
-                "flags": F.to_json("answer.flags"),
-                "analyzed_at": F.lit(run.started_at),
-            }
-        )
+    answered = replies.where("raw_response IS NOT NULL")
+    fields = fields_type(["insights", "outlook", "flags"])
+    analyses = with_json(answered, "answer", "raw_response", as_type=fields).withColumns(
+        {
+            "model": F.lit(analyst.model),
+            "insights": F.to_json("answer.insights"),
+            "outlook": F.col("answer.outlook").cast("string"),
+            "flags": F.to_json("answer.flags"),
+            "analyzed_at": F.lit(run.started_at),
+        }
     )
     greatest_id = warehouse.greatest_id(AI_ANALYSES)
     warehouse.upsert(AI_ANALYSES, assign_ids(analyses, greatest_id, ["filing_id"]))
     warehouse.compact(AI_ANALYSES)
-    asked, answered = replies.agg(F.count("*"), F.count("raw_response")).first()
-    return run.close(answered, asked - answered)
+    asked, written = replies.agg(F.count("*"), F.count("raw_response")).first()
+    return run.close(written, asked - written)

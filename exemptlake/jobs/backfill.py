@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exemptlake.functions.json_parsing import with_json
 from exemptlake.functions.json_values import (
     fields_type,
     lenient_amount,
-    parse_json,
     string_or_digits,
     truncated,
     yes_or_no,
@@ -34,8 +34,8 @@ def backfill_from_json(filings: DataFrame) -> DataFrame:
     values["unrelbusinc"] = yes_or_no("fields.unrelbusinc")
     code = string_or_digits("fields.nonpfrea")
     values["nonpfrea"] = F.when(F.length(code) <= FILINGS.max_lengths["nonpfrea"], code)
-    fields = parse_json("raw_json", as_type=fields_type(PROMOTED_FIELDS))
-    return filings.withColumn("fields", fields).withColumns(values).drop("fields")
+    parsed = with_json(filings, "fields", "raw_json", as_type=fields_type(PROMOTED_FIELDS))
+    return parsed.withColumns(values).drop("fields")
 
 
 def backfill_filing_fields(warehouse: Warehouse) -> int:

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exemptlake.functions.json_values import fields_type, first_text, parse_json, string_or_digits
+from exemptlake.functions.json_parsing import with_json
+from exemptlake.functions.json_values import fields_type, first_text, string_or_digits
 from exemptlake.functions.text import normalize_ein
 from exemptlake.operators.joins import look_up
 from exemptlake.schema import ORGANIZATION_FIELDS, ORGANIZATIONS
@@ -57,7 +58,7 @@ def latest_fetches(pages: DataFrame, scope: SearchScope = HEALTH_CHARITIES) -> D
 
     ``answered`` says that it succeeded with a JSON object, and ``records`` how many it lists.
     """
-    document = F.when(F.col("http_status") == 200, parse_json("body"))
+    answer = F.when(F.col("http_status") == 200, F.col("body"))
     # Casting the members to booleans checks or counts them without copying any.
     members = F.try_variant_get("document", "$", "map<string, boolean>")
     records = F.try_variant_get("document", "$.organizations", "array<boolean>")
@@ -67,8 +68,7 @@ def latest_fetches(pages: DataFrame, scope: SearchScope = HEALTH_CHARITIES) -> D
         F.coalesce(F.array_size(records), F.lit(0)).alias("records"),
     )
     return (
-        _in_scope(pages, scope)
-        .withColumn("document", document)
+        with_json(_in_scope(pages, scope), "document", answer)
         .groupBy(*LISTING, "page")
         .agg(F.max(fetch).alias("fetch"))
         .select(*LISTING, "page", "fetch.*")
@@ -133,11 +133,10 @@ def scan_search_pages(pages: DataFrame, scope: SearchScope = HEALTH_CHARITIES) -
     """
     taken = taken_pages(pages, scope).select("fetch_id", *LISTING, "page")
     bodies = _in_scope(pages, scope).select("fetch_id", "fetched_at", "body")
-    records = F.posexplode(parse_json("body", ".organizations", "array<variant>"))
+    bodies = bodies.dropDuplicates(["fetch_id"]).join(taken, "fetch_id")
     return (
-        bodies.dropDuplicates(["fetch_id"])
-        .join(taken, "fetch_id")
-        .select("*", records.alias("index", "record"))
+        with_json(bodies, "records", "body", ".organizations", "array<variant>")
+        .select("*", F.posexplode("records").alias("index", "record"))
         .select(
             "fetch_id",
             (F.col("index") + 1).alias("position"),
