@@ -1,12 +1,18 @@
-"""One identity for the many spellings of a person's name."""
+"""One identity for the many spellings of a person's name.
+
+Rows are first gathered into *seats*: one person at one organization. Seats of the same name are
+then linked on evidence. Both steps group by what was matched, so no pairs are ever compared.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.functions.pay import comp_change
-from exemptlake.operators.joins import broadcast_if_few
+from exemptlake.functions.titles import role_of
+from exemptlake.operators.graph import connected_components
+from exemptlake.operators.joins import look_up
 from exemptlake.operators.ordering import OrderedGroups
 from exemptlake.reports.personnel import ROSTER, with_total_pay
 from exemptlake.session import materialize
@@ -18,72 +24,123 @@ GENERATIONS = ("jr", "sr", "ii", "iii", "iv")
 # Entries that stand for no person, as their first and last word.
 PLACEHOLDERS = ("name withheld", "vacant position", "position vacant", "see attached", "see o")
 
-# A name that more organizations ever list than this is taken to belong to several people.
-MAX_ORGANIZATIONS = 12
-
 
 def _one_of(*word_lists: tuple[str, ...]) -> str:
     return f"(?:{'|'.join(word for word_list in word_lists for word in word_list)})"
 
 
 def _with_name_parts(people: DataFrame) -> DataFrame:
-    """Add the first and last name as ``person``, and the ``marks`` that tell namesakes apart."""
+    """Add the first and last name as ``person``, and any middle ``initial`` and ``generation``."""
     # Apostrophes and inner dots join, so O'Neil, M.D. and Ph.D. are one word each.
     joiners = r"['’]|\.(?=\p{L}\b)(?<=\b\p{L}\.|\bph\.)"
     joined = F.regexp_replace(F.lower("person_name"), joiners, "")
-    spelling = F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}]+", " "))
+    suffix = rf"{_one_of(CREDENTIALS, GENERATIONS)}\b"
+    # Groups of "Last Jr, First M, MD": last name, suffixes, first and middle names, suffixes.
+    inverted = rf"^([^,]+?)((?: {suffix}\.?)*),\s*+(?!{suffix})([^,]+?)((?:[ ,]+{suffix}\.?)*)$"
+    upright = F.regexp_replace(joined, inverted, "$3 $1$2$4")
+    spelling = F.trim(F.regexp_replace(upright, r"[^\p{L}\p{M}\p{N}]+", " "))
+    honorific = _one_of(HONORIFICS)
     # Groups: first name, initial of any middle names, last name, suffixes.
-    shape = (
-        rf"^(?:{_one_of(HONORIFICS)} )?(\S++) (?:(\S)\S*+ (?:\S++ )*?)??(\S++)"
-        rf"((?: {_one_of(CREDENTIALS, GENERATIONS)}\b)*+)$"
-    )
-    person = F.expr("IF(contains(parts, '|'), substring_index(parts, '|', 1), NULL)")
-    marks = F.substring_index("parts", "|", -1)
-    return people.withColumn("parts", F.regexp_replace(spelling, shape, "$1 $3|$2$4")).withColumns(
+    shape = rf"^(?:{honorific} )?(\S++) (?:(\S)\S*+ (?:\S++ )*?)??(\S++)((?: {suffix})*+)$"
+    parts = F.split(F.regexp_replace(spelling, shape, "$1 $3,$2,$4"), ",")
+    person, initial, suffixes = (F.get("parts", index) for index in range(3))
+    return people.withColumn("parts", parts).withColumns(
         {
-            "person": F.when(~person.isin(*PLACEHOLDERS), person),
-            "marks": F.regexp_replace(marks, rf" {_one_of(CREDENTIALS)}\b", ""),
+            "person": F.when(initial.isNotNull() & ~person.isin(*PLACEHOLDERS), person),
+            "initial": F.nullif(F.ascii(initial), F.lit(0)),
+            "generation": F.crc32(F.regexp_substr(suffixes, F.lit(rf" {_one_of(GENERATIONS)}\b"))),
         }
     )
 
 
-def resolve_person_identities(
-    personnel: DataFrame, max_organizations: int = MAX_ORGANIZATIONS
-) -> DataFrame:
+def _differs(mark: str) -> Column:
+    """Whether a group has several values of a mark. An absent mark contradicts none."""
+    return F.expr(f"(min({mark}) < max({mark})) IS TRUE")
+
+
+def _with_seats(rows: DataFrame) -> DataFrame:
+    """Add the ``seat``, which includes only those marks that tell namesakes there apart."""
+    namesakes = (
+        rows.dropna(subset=["person", "ein"])
+        .groupBy("person", *ROSTER)
+        .agg(
+            _differs("initial").alias("clash"),
+            F.min("generation").alias("least"),
+            F.max("generation").alias("greatest"),
+        )
+        .groupBy("person", "ein")
+        .agg(
+            F.bool_or("clash").alias("by_initial"),
+            (F.min("least") < F.max("greatest")).alias("by_generation"),
+        )
+        .where("by_initial OR by_generation")
+    )
+    seat = F.expr("""md5(concat(
+        person, '|', coalesce(ein, concat('#', personnel_id)),
+        '|', coalesce(IF(by_initial, initial, 0), 0),
+        '|', coalesce(IF(by_generation, generation, 0), 0)))""")
+    return look_up(rows, namesakes, ["person", "ein"]).withColumn("seat", seat)
+
+
+def _links(years: DataFrame, seats: DataFrame) -> DataFrame:
+    """Edges from each seat to the least one that has the same evidence in the same two years."""
+    is_shared = (_differs("initial") | _differs("generation")).alias("is_shared")
+    names = seats.groupBy("person").agg(F.count("*").alias("seats"), is_shared)
+    clues = F.expr("""array(
+        concat('marks ', initial, ' ', coalesce(IF(is_shared, generation, 0), 0)),
+        IF(is_shared OR role = 'other', NULL, role))""")
+    evidence = materialize(
+        look_up(seats, names.where("seats > 1"), ["person"], "inner")
+        .join(years.select("seat", "tax_prd_yr", role_of("title").alias("role")), "seat")
+        .withColumn("clue", F.explode(clues))
+        .withColumn("until", F.expr("explode(array(tax_prd_yr, tax_prd_yr + 1))"))
+        .select(F.expr("md5(concat(person, '|', clue, '|', until))").alias("evidence"), "seat")
+        .dropna()
+    )
+    firsts = evidence.groupBy("evidence").agg(F.min("seat").alias("a"))
+    return look_up(evidence, firsts, ["evidence"]).selectExpr("a", "seat AS b").where("a <> b")
+
+
+def _people(rows: DataFrame) -> DataFrame:
+    """The ``earliest_seat`` of the person in each ``seat`` that is linked to another."""
+    marks = ("initial", "generation")
+    years = rows.select("seat", "person", "tax_prd_yr", "title", *marks).dropna(subset="seat")
+    seats = materialize(
+        years.groupBy("seat", "person").agg(
+            F.min("tax_prd_yr").alias("since"),
+            *(F.when(~_differs(mark), F.min(mark)).alias(mark) for mark in marks),
+        )
+    )
+    linked = connected_components(_links(years, seats).distinct())
+    earliest = F.min(F.struct("since", "seat"))["seat"].alias("earliest_seat")
+    people = linked.join(seats, F.expr("node = seat")).groupBy("component").agg(earliest)
+    return look_up(linked, people, ["component"]).selectExpr("node AS seat", "earliest_seat")
+
+
+def resolve_person_identities(personnel: DataFrame) -> DataFrame:
     """Give every personnel row a ``person_id``, and follow that person's pay at each organization.
 
-    Rows with the same first and last name are one person, whatever their case, initials and
-    suffixes. ``match_scope`` says how far that holds: across ``all_organizations``; only within
-    ``one_organization`` if the name is common; or only for the ``same_initials`` and generation
-    where one roster lists namesakes side by side. Placeholders and empty names get no identity.
-    An id is a hash of what was matched, so no pairs of rows are ever compared.
+    At one organization, rows with the same first and last name are one person, whatever their
+    case, order, initials and credentials. They are told apart by generation if several are listed,
+    such as Jr and Sr, and by middle initial if different ones stand on one roster.
+
+    Across organizations, the same name must be listed in the same or adjacent years, with the same
+    middle initial. The same role will do instead, unless clashing initials or generations show that
+    several people bear the name. ``match_scope`` says whether a person has such a link.
+
+    An id is the hash of the person's earliest seat, so later seats that join it don't change it.
+    Placeholders and empty names get no identity.
     """
     listing = ["personnel_id", *ROSTER, "person_name"]
     named = _with_name_parts(with_total_pay(personnel))
-    rows = materialize(named.select(*listing, "total_comp", "person", "marks"))
-    seat = ["person", "ein"]
-    mark = "IF(marks = '', NULL, xxhash64(marks))"
-    seats = materialize(
-        rows.dropna(subset=seat)
-        .groupBy(*seat, "tax_prd_yr")
-        .agg(F.expr(f"min({mark}) < max({mark}) AS namesakes"))
-        .groupBy(*seat)
-        .agg(F.bool_or("namesakes").alias("namesakes"))
-    )
-    common_names = seats.groupBy("person").count().where(F.col("count") > max_organizations)
-    for exceptions, key in ((seats.where("namesakes"), seat), (common_names, ["person"])):
-        few = materialize(exceptions)
-        rows = rows.join(broadcast_if_few(few, few.count()), key, "left")
-
-    match = F.expr("""
-        CASE WHEN person IS NULL THEN NULL
-             WHEN namesakes THEN array('same_initials', person, ein, marks)
-             WHEN count IS NULL THEN array('all_organizations', person)
-             ELSE array('one_organization', person, coalesce(ein, concat('#', personnel_id)))
-        END""")
-    person_id = F.md5(F.array_join(match, "|")).alias("person_id")
+    parts = named.select(*listing, "title", "total_comp", "person", "initial", "generation")
+    rows = materialize(_with_seats(materialize(parts)))
+    scope = F.expr("""CASE WHEN earliest_seat IS NOT NULL THEN 'several_organizations'
+                           WHEN seat IS NOT NULL THEN 'one_organization' END AS match_scope""")
+    person_id = F.coalesce("earliest_seat", "seat").alias("person_id")
+    resolved = rows.join(_people(rows), "seat", "left")
     return _with_pay_history(
-        rows.select(*listing, person_id, "person", match[0].alias("match_scope"), "total_comp")
+        materialize(resolved.select(*listing, person_id, "person", scope, "total_comp"))
     )
 
 

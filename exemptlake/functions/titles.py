@@ -7,22 +7,32 @@ from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import ColumnOrName
 
-# The words that mark each role in a title. The first role that matches is taken.
-ROLE_WORDS = {
-    "former": "former|past|emeritus|thru|through|until",
-    "chief_executive": "ceo|chief executive|executive director",
-    "finance": "cfo|chief financial|finance|controller",
-    "operations": "coo|chief operating|operations|administrator",
-    "medical_lead": "cmo|cno|chief medical|chief nursing|medical director",
-    "vice_president": "e?vp|svp|vice president",
-    "president": "president",
-    "clinician": "physician|surgeon|dentist|psychiatrist|pharmacist|nurse",
-    "board": "trustee|director|board|chair|chairman|secretary|treasurer",
-}
+# The words and short forms that mark each role in a title. The first role that matches is taken.
+_DIRECTOR = "dir(ector)?"
+_ASSISTANT = "(assistant|asst)"
+_UNIT = (
+    "nursing|pharmacy|programs?|development|clinic(al)?|services|resources|hr|it|marketing|"
+    "facilities|quality|research|dental|lab(oratory)?"
+)
+ROLE_WORDS = (
+    ("former", "former|past|emeritus|thru|through|until"),
+    ("other", f"({_ASSISTANT}|secretary|advisor) to|(exec|executive|administrative) {_ASSISTANT}"),
+    ("department_head", f"(deputy|associate|assoc|{_ASSISTANT}) (exec(utive)? )?{_DIRECTOR}"),
+    ("chief_executive", f"ceo|chief exec(utive)?|exec(utive)? {_DIRECTOR}"),
+    ("board", f"committee|{_DIRECTOR} of (the )?board"),
+    ("finance", "cfo|chief financial|finance|controller|comptroller"),
+    ("operations", "coo|chief operating|operations|administrator"),
+    ("medical_lead", f"cmo|cno|chief medical|chief nursing|med(ical)? {_DIRECTOR}"),
+    ("vice_president", "[aes]?vp|vice ?pres(ident)?"),
+    ("president", "pres(ident)?"),
+    ("department_head", f"({_DIRECTOR}|head) (of|{_UNIT})|({_UNIT}) {_DIRECTOR}|manager"),
+    ("clinician", "physician|surgeon|dentist|psychiatrist|pharmacist|nurse"),
+    ("board", f"trustee|{_DIRECTOR}|board|chair(man|woman|person)?|secretary|treas(urer)?"),
+)
 
 
 def role_of(title: ColumnOrName) -> Column:
-    """One of the ``ROLE_WORDS`` roles, or ``other``. Case and dots don't matter."""
-    plain = F.lower(F.replace(title, F.lit(".")))
-    matches = (F.when(plain.rlike(rf"\b({words})\b"), role) for role, words in ROLE_WORDS.items())
+    """One of the ``ROLE_WORDS`` roles, or ``other``. Case and punctuation don't matter."""
+    plain = F.regexp_replace(F.lower(F.replace(title, F.lit("."))), r"[^a-z0-9]+", " ")
+    matches = (F.when(plain.rlike(rf"\b({words})\b"), role) for role, words in ROLE_WORDS)
     return F.coalesce(*matches, F.lit("other"))

@@ -1,12 +1,15 @@
 """The column expressions, on hand-checked values."""
 
+import json
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from exemptlake.functions import display, finance, json_values, pay, text
+from exemptlake.functions import display, finance, json_values, pay, text, titles
+from exemptlake.functions.json_parsing import with_json
 
 
 @pytest.fixture
@@ -16,7 +19,7 @@ def check(spark):
     def evaluate(expression, cases, as_json=False):
         rows = spark.createDataFrame(pa.table({"v": list(cases)}))
         if as_json:
-            rows = rows.select(json_values.parse_json("v").alias("v"))
+            rows = with_json(rows.toDF("text"), "v", "text")
         results = [row[0] for row in rows.select(expression).collect()]
         assert dict(zip(cases, results, strict=True)) == cases
 
@@ -99,8 +102,49 @@ def test_one_decimal_follows_the_exact_value_of_the_double(check):
 
 def test_json_must_be_whole_and_may_repeat_keys(check):
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1},{"a": 2}', "{'a': 1}", "", None]
+    broken += ['{"a": 1},"x":1', '{"a": 1}}]', '{"a": 1}}]garbage', '{"a": 1}]', '{"a": 1},"x"]']
     cases = {' {"a": 1}\n': 1, '{"a": 1, "a": 2}': 2, '[{"a": 1}]': None} | dict.fromkeys(broken)
-    check(json_values.parse_json("v", ".a", "int"), cases)
+    check(F.try_variant_get("v", "$.a", "int"), cases, as_json=True)
+
+
+def test_json_is_what_the_standard_library_accepts(check):
+    def is_json(candidate):
+        try:
+            json.loads(candidate)
+        except ValueError:
+            return False
+        return True
+
+    draw = random.Random(0)
+    parts = [*'{}[],:" 01-.e\\\n', '"a"', '{"a":1}', "[1]", "null", "true", "}]"]
+    texts = {"".join(draw.choices(parts, k=draw.randint(1, 5))) for _ in range(20_000)}
+    check(F.col("v").isNotNull(), {one: is_json(one) for one in texts}, as_json=True)
+
+
+def test_json_values_may_be_of_any_length(spark):
+    long_string = """concat('"', repeat('x', 20000001), '"')"""
+    values = ["repeat('9', 1001)", long_string, "repeat('x', 2000)"]
+    texts = spark.range(1).selectExpr(f"explode(array({', '.join(values)})) AS value")
+    document = F.concat(F.lit('{"a": 1.5, "b": '), "value", F.lit("}"))
+    parsed = with_json(texts, "v", document, as_type="struct<a: double, b: string>")
+    expected = [(1.5, 1001), (1.5, 20_000_001), (None, None)]
+    assert parsed.selectExpr("v.a", "length(v.b)").collect() == expected
+
+
+def test_titles_get_the_roles_that_a_reader_would_give(check):
+    labelled = {
+        "chief_executive": ["Exec Director", "EXEC. DIR.", "President & C.E.O."],
+        "department_head": ["Director of Nursing", "Pharmacy Director", "Deputy Exec Director"],
+        "vice_president": ["Vice-President", "Vice Pres.", "SVP, Surgery", "V.P."],
+        "president": ["President", "PRES"],
+        "finance": ["CFO, Treasurer", "Director of Finance", "VP Finance"],
+        "medical_lead": ["Medical Director", "Chief Nursing Officer"],
+        "board": ["Director", "Secretary/Treasurer", "Finance Committee Chair", "BOARD  MEMBER"],
+        "clinician": ["Nurse Practitioner", "Physician Assistant"],
+        "former": ["Past Chair", "CEO (thru 6/22)"],
+        "other": ["Assistant to the CEO", "Executive Assistant", "", None],
+    }
+    check(titles.role_of("v"), {one: role for role, some in labelled.items() for one in some})
 
 
 def test_amounts_are_truncated_doubles(check):

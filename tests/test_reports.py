@@ -1,14 +1,17 @@
 """Searches, profiles and identities on hand-checked rows."""
 
+import random
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
 from exemptlake.analytics.identities import resolve_person_identities
+from exemptlake.plans.landing import filing_restatements
 from exemptlake.reports.profiles import analyst_briefs, organization_profiles
 from exemptlake.reports.search import SearchFilters, search_organizations
 from exemptlake.schema import FILINGS, ORGANIZATIONS, PERSONNEL
-from tests.builders import filing, organization, person
+from tests.builders import document, filing, organization, person
 from tests.support import column_of
 
 
@@ -96,7 +99,13 @@ def test_spellings_of_one_person_share_an_identity(warehouse_with):
         [("A", 2020, "Max Fir III"), ("A", 2021, "Max Fir")],
         [("A", 2020, "Lee Ash Jr")],
         [("A", 2020, "Lee Ash Sr")],
-        *([(ein, 2020, "Jo Common"), (ein, 2021, "Jo X Common")] for ein in "ABC"),
+        *([(ein, 2020, "Jo Common"), (ein, 2021, f"Jo {ein} Common")] for ein in "ABC"),
+        [("A", 2020, "John A Smith"), ("C", 2021, "Smith, John A.")],
+        [("B", 2020, "John B Smith")],
+        [("A", 2020, "Ray Elm Sr")],
+        [("A", 2021, "Ray Elm Jr"), ("A", 2022, "Elm Jr., Ray, MD")],
+        [("A", 2020, "Oak, Ann"), ("A", 2021, "Ann Oak")],
+        [("B", 2025, "Ann Oak")],
         [("A", 2020, name) for name in ("VACANT", "Name Withheld", " ", None)],
     ]
     rows = [
@@ -105,8 +114,43 @@ def test_spellings_of_one_person_share_an_identity(warehouse_with):
         for turn, listing in enumerate(listings)
     ]
     personnel = warehouse_with(personnel=rows).read(PERSONNEL)
-    resolved = sorted(resolve_person_identities(personnel, max_organizations=2).collect())
+    resolved = sorted(resolve_person_identities(personnel).collect())
     identities = {(row.personnel_id // 10, row.person_id) for row in resolved}
     assert len(identities) == len({person_id for _, person_id in identities}) == len(people)
     assert resolved[-1].person_id is None
     assert [row.prior_total_comp for row in resolved[:4]] == [None, 100, 101, None]
+
+
+def test_one_more_organization_changes_no_identity(warehouse_with):
+    rows = [person(number, str(number), 2020 + number // 12, "Pat Lee", 1) for number in range(30)]
+    personnel = warehouse_with(personnel=rows).read(PERSONNEL)
+    ids = [
+        set(column_of(resolve_person_identities(personnel.where(f"id < {seats}")), "person_id"))
+        for seats in (12, 30)
+    ]
+    assert ids[0] == ids[1] and len(ids[0]) == 1
+
+
+def test_planted_namesakes_are_told_apart(warehouse_with):
+    # 300 made-up people share 200 names. Each moves once, and often leaves out the initial.
+    draw, rows = random.Random(0), []
+    for who in range(300):
+        initial = draw.choice("ABCDEFGHJKLMNPRSTW")
+        for turn in range(4):
+            name = f"Pat {initial if draw.random() < 0.7 else ''} Name{who % 200}"
+            rows.append(person(4 * who + turn, f"{who}-{turn // 2}", 2020 + turn, name, 1))
+    resolved = resolve_person_identities(warehouse_with(personnel=rows).read(PERSONNEL))
+    ids = column_of(resolved, "person_id", order="personnel_id")
+    linked = [a // 4 == b // 4 for a, b in combinations(range(len(ids)), 2) if ids[a] == ids[b]]
+    assert sum(linked) > 0.93 * 300 * 6 and sum(linked) > 0.93 * len(linked)
+
+
+def test_restatements_need_two_accepted_fetches(spark, tables):
+    def fetch(number, ein, *revenues, refused=False):
+        filings = [{"tax_prd": 202212, "totrevenue": revenue} for revenue in revenues]
+        return document(number, ein, filings + [{"tax_prd": "ABCD12"}] * refused)
+
+    fetches = [fetch(1, "A", 1, 2), fetch(2, "B", 1), fetch(3, "B", 2, refused=True)]
+    fetches += [fetch(4, "C", 1, 2), fetch(5, "C", 1, 2), fetch(6, "D", 1, 2), fetch(7, "D", 3)]
+    restated = filing_restatements(spark, tables(org_documents=fetches))
+    assert restated.collect() == [("D", "202212", "totrevenue", 2, 3, 6, 7)]
