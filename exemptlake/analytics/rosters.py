@@ -94,17 +94,21 @@ def approx_distinct_people(personnel: DataFrame, organizations: DataFrame) -> Da
     merge those sketches instead of reading the names again.
     """
     states = organizations.where("state <> ''").select("ein", "state")
-    return (
+    cell = ["state", "tax_prd_yr"]
+    sketches = (
         named_listings(personnel)
         .join(states, "ein")
-        .groupBy("state", "tax_prd_yr")
+        .groupBy(*cell)
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("person", _SKETCH_BITS).alias("names"))
-        .cube("state", "tax_prd_yr")
-        .agg(
-            F.sum("rows").alias("listings"),
-            F.hll_sketch_estimate(F.hll_union_agg("names")).alias("people"),
-        )
     )
+    figures = (
+        F.sum("rows").alias("listings"),
+        F.hll_sketch_estimate(F.hll_union_agg("names")).alias("people"),
+    )
+    # Unlike a cube's, this overall row exists even if nobody is listed.
+    overall = sketches.agg(*figures).fillna(0)
+    groups = sketches.groupingSets([cell, cell[:1], cell[1:]], *cell)
+    return groups.agg(*figures).unionByName(overall, allowMissingColumns=True)
 
 
 def frequent_titles(personnel: DataFrame, min_percent: float = 1) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,16 +11,17 @@ from exemptlake.session import materialize
 
 # Bounds between the kinds of year that an organization may just have had, as log growth.
 _MOMENTUM_BOUNDS = (-1.0, -0.3, -0.05, 0.04, 0.13, 0.35, 1.0)
-# A kind with fewer cases than this borrows the figures of all kinds together.
-_MIN_CASES = 100
 
 
-def revenue_forecast(filings: DataFrame, base_year: int, coverage: float = 0.8) -> DataFrame:
+def revenue_forecast(
+    filings: DataFrame, base_year: int, coverage: float = 0.8, prior_cases: int = 20
+) -> DataFrame:
     """Forecast the year after ``base_year`` for every EIN with positive revenue in it.
 
     Growth is noisy and partly reverts: a jump tends to be followed by a fall. So cases are grouped
     by their latest growth, and a group's median next growth gives the ``forecast`` and its outer
-    quantiles ``low`` and ``high``. Nothing after ``base_year`` is used but for ``actual``.
+    quantiles ``low`` and ``high``. Each is drawn toward the figure of all groups, which weighs as
+    much as ``prior_cases`` of the group's own. Nothing after ``base_year`` is used but ``actual``.
     """
     by_year = Window.partitionBy("ein").orderBy("tax_prd_yr")
 
@@ -49,10 +51,13 @@ def revenue_forecast(filings: DataFrame, base_year: int, coverage: float = 0.8)
         years.where(F.col("actual").isNotNull() & (F.col("tax_prd_yr") < base_year))
         .rollup("momentum")
         .agg(quantiles.alias("growths"), F.count("*").alias("n"))
-        .where(F.col("momentum").isNull() | (F.col("n") >= _MIN_CASES))
+        .collect()
     )
-    growths = {group.momentum: group.growths for group in groups.collect()}
-    overall = growths.get(None, [0.0] * len(levels))
+    overall = next((g.growths for g in groups if g.momentum is None), [0.0] * len(levels))
+    growths = {
+        group.momentum: np.average([group.growths, overall], 0, [group.n, prior_cases]).tolist()
+        for group in groups
+    }
     by_momentum = F.lit([growths.get(kind, overall) for kind in range(len(_MOMENTUM_BOUNDS) + 2)])
     return years.where(F.col("tax_prd_yr") == base_year).select(
         "ein",

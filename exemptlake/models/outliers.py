@@ -11,61 +11,67 @@ from exemptlake.reports.organizations import with_sector
 from exemptlake.reports.personnel import top_pay_by_filing
 from exemptlake.session import materialize
 
-# A measure this many robust standard deviations from its peers is named as a reason.
-UNUSUAL_DEVIATION = 3.5
-# A measure is compared within its peer group if this many there have it, else with all filings.
-MIN_PEERS = 30
-
-# A normal distribution's quartiles are this many standard deviations apart.
-_QUARTILE_RANGE = 1.349
+# Spread is measured between the 5th and 95th percentiles, since these measures have wide shoulders
+# that quartiles would miss. In a normal distribution, they are this many standard deviations apart.
+_PERCENTILE_RANGE = 3.29
+_PERCENTILE_ACCURACY = 1_000
 # Keeps a group whose values are nearly all equal from making any difference look extreme.
 _MIN_SPREAD = 0.01
-_QUARTILE_ACCURACY = 1_000
 
 
 def _log_ratio(part: Column | str, whole: Column | str) -> Column:
     return F.log(part) - F.log(whole)
 
 
+def _signed_log_ratio(part: Column | str, whole: Column | str) -> Column:
+    """The same for ordinary amounts, but far out rather than null for zero and negative ones."""
+    return F.log1p(F.abs(part)) * F.sign(part) - F.log1p(F.abs(whole)) * F.sign(whole)
+
+
 def _measures() -> dict[str, Column]:
     """Levels, and changes since the organization's previous filing. Null where undefined."""
     history = Window.partitionBy("ein").orderBy("tax_prd_yr", "tax_prd")
-    margin = _log_ratio("totrevenue", "totfuncexpns")
+    margin = _signed_log_ratio("totrevenue", "totfuncexpns")
     return {
         "margin": margin,
         "officer_pay_share": _log_ratio("compnsatncurrofcr", "totfuncexpns"),
         "assets_to_revenue": _log_ratio("totassetsend", "totrevenue"),
         "top_pay": F.log("top_pay"),
-        "revenue_change": _log_ratio("totrevenue", F.lag("totrevenue").over(history)),
+        "revenue_change": _signed_log_ratio("totrevenue", F.lag("totrevenue").over(history)),
         "margin_change": margin - F.lag(margin).over(history),
         "top_pay_change": _log_ratio("top_pay", F.lag("top_pay").over(history)),
     }
 
 
-def _norm(measure: str, min_rows: int) -> Column:
-    """The measure's median and robust standard deviation, if enough rows have it."""
-    quartiles = f"percentile_approx({measure}, array(0.25, 0.5, 0.75), {_QUARTILE_ACCURACY})"
-    spread = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_QUARTILE_RANGE}, {_MIN_SPREAD})"
-    return F.expr(
-        f"IF(count({measure}) >= {min_rows}, struct({quartiles}[1] median, {spread} spread), NULL)"
-    ).alias(f"{measure}_norm")
+def _norm(measure: str) -> Column:
+    """The number of rows that have the measure, their median and robust standard deviation."""
+    points = f"percentile_approx({measure}, array(0.05, 0.5, 0.95), {_PERCENTILE_ACCURACY})"
+    spread = f"greatest(({points}[2] - {points}[0]) / {_PERCENTILE_RANGE}, {_MIN_SPREAD})"
+    norm = f"struct(count({measure}) rows, coalesce({points}[1], 0) median, {spread} spread)"
+    return F.expr(norm).alias(f"{measure}_norm")
 
 
 def unusual_filings(
-    filings: DataFrame, personnel: DataFrame, organizations: DataFrame
+    filings: DataFrame,
+    personnel: DataFrame,
+    organizations: DataFrame,
+    unusual_deviation: float = 6.0,
+    prior_rows: int = 30,
 ) -> DataFrame:
     """Score every filing of a stored organization against its peers and its own past.
 
     Peers are the filings of the same year, sector and size band. Each measure's deviation is taken
-    from their median in units of their spread, which the outliers themselves can't distort.
+    from their median in units of their spread, which a few outliers can't distort. Both are drawn
+    toward those of all filings, which weigh as much as ``prior_rows`` peers.
     ``score`` is the root mean square of the deviations, about 1 for an ordinary filing, and
-    ``reasons`` names the unusual ones, the strongest first. A high score is a lead, not a finding.
+    ``reasons`` names those of ``unusual_deviation`` or more, the strongest first. A high score is a
+    lead, not a finding.
     """
     peers = ["tax_prd_yr", "ntee_letter", "size_band"]
     measures = _measures()
     rows = materialize(
         with_sector(filings.join(top_pay_by_filing(personnel), "id", "left"), organizations)
-        .withColumn("size_band", size_band(F.greatest("totrevenue", F.lit(0))))
+        .withColumn("size_band", size_band(F.greatest("totrevenue", "totfuncexpns", F.lit(0))))
         .select(
             F.col("id").alias("filing_id"),
             "ein",
@@ -73,14 +79,15 @@ def unusual_filings(
             *(value.alias(name) for name, value in measures.items()),
         )
     )
-    peer_norms = rows.groupBy(*peers).agg(*(_norm(name, MIN_PEERS) for name in measures))
-    overall_norms = rows.agg(*(_norm(name, 1) for name in measures)).first()
+    peer_norms = rows.groupBy(*peers).agg(*map(_norm, measures))
+    overall_norms = rows.agg(*map(_norm, measures)).first()
 
     def deviation(name: str) -> str:
-        median, spread = overall_norms[f"{name}_norm"] or (0.0, 1.0)
-        from_peers = f"({name} - {name}_norm.median) / {name}_norm.spread"
-        from_all = f"({name} - {median}D) / {spread}D"
-        return f"struct(coalesce({from_peers}, {from_all}) AS z, '{name}' AS measure)"
+        norm, overall = f"{name}_norm", overall_norms[f"{name}_norm"]
+        trust = f"({norm}.rows / greatest({norm}.rows + {prior_rows}, 1))"
+        median = f"{overall.median}D + coalesce({trust} * ({norm}.median - {overall.median}D), 0)"
+        spread = f"{overall.spread}D * coalesce(pow({norm}.spread / {overall.spread}D, {trust}), 1)"
+        return f"struct(({name} - ({median})) / ({spread}) AS z, '{name}' AS measure)"
 
     deviations = f"""
         array_sort(filter(array({", ".join(map(deviation, measures))}), d -> d.z IS NOT NULL),
@@ -96,7 +103,7 @@ def unusual_filings(
             """sqrt(aggregate(deviations, 0D, (sum, d) -> sum + d.z * d.z)
                     / greatest(size(deviations), 1)) AS score""",
             f"""concat_ws(', ', transform(
-                    filter(deviations, d -> abs(d.z) >= {UNUSUAL_DEVIATION}),
+                    filter(deviations, d -> abs(d.z) >= {unusual_deviation}),
                     d -> concat(IF(d.z > 0, 'high ', 'low '), d.measure))) AS reasons""",
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from string import ascii_uppercase
 
@@ -16,6 +17,8 @@ from exemptlake.reports.organizations import with_sector
 from exemptlake.reports.personnel import top_pay_by_filing
 from exemptlake.session import materialize
 
+log = logging.getLogger(__name__)
+
 LAST_TRAINING_YEAR = 2023
 
 
@@ -36,7 +39,10 @@ def _predict_later_years(
     training, later = rows.where(is_training), rows.where(~is_training)
     if training.isEmpty():
         return later.select(*keep, uninformed.alias("prediction"))
-    return model.fit(training).transform(later).select(*keep, "prediction")
+    fitted = model.fit(training)
+    if fitted.summary.numIterations >= model.getMaxIter():
+        log.warning("The regression used all of its %d iterations", model.getMaxIter())
+    return fitted.transform(later).select(*keep, "prediction")
 
 
 def expected_pay(
@@ -76,11 +82,14 @@ def expected_pay(
     )
 
 
-def deficit_risk(filings: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
+def deficit_risk(
+    filings: DataFrame, last_training_year: int = LAST_TRAINING_YEAR, max_iterations: int = 25
+) -> DataFrame:
     """The chance of a deficit in each later year that follows a filed one, beside the outcome.
 
     It is a logistic regression on the EIN's earlier years alone: its last and its mean margin,
-    whether and how often it was in deficit, and its size.
+    whether and how often it was in deficit, and its size. A fit that needs ``max_iterations`` is
+    logged as a warning.
     """
     by_year = Window.partitionBy("ein").orderBy("tax_prd_yr")
     earlier = by_year.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,7 +110,9 @@ def deficit_risk(filings: DataFrame, last_training_year: int = LAST_TRAINING_YEA
         .withColumns({**history, "last_year": F.lag("tax_prd_yr").over(by_year)})
         .where("last_year = tax_prd_yr - 1")
     )
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=8, tol=1e-3)
+    model = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-4, maxIter=max_iterations, tol=1e-3
+    )
     return _predict_later_years(
         cases,
         ["ein", "tax_prd_yr", "in_deficit"],

@@ -11,7 +11,7 @@ from exemptlake.session import materialize
 SHARES = {"fee_share": "prgmservrev", "gift_share": "grscontribs", "investment_share": "investinc"}
 
 
-def funding_segments(filings: DataFrame, segments: int = 4) -> DataFrame:
+def funding_segments(filings: DataFrame, segments: int = 4, max_iterations: int = 100) -> DataFrame:
     """Each EIN's funding shares in its latest filing with revenue, and its k-means ``segment``.
 
     Shares are clipped to the range from 0 to 1. Segment 1 relies the most on fees.
@@ -21,4 +21,4 @@ def funding_segments(filings: DataFrame, segments: int = 4) -> DataFrame:
         for share, amount in SHARES.items()
     ]
     points = materialize(latest_per_ein(filings.where("totrevenue > 0")).selectExpr("ein", *shares))
-    return points.withColumn("segment", k_means(points, list(SHARES), segments))
+    return points.withColumn("segment", k_means(points, list(SHARES), segments, max_iterations))

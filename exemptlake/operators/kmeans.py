@@ -6,16 +6,19 @@ data. So the starts are tried on a histogram, and only the best is refined on th
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # The histogram has at most about this many cells, whatever the number of points.
 _MAX_CELLS = 40_000
 _STARTS = 16
-_MAX_ITERATIONS = 25
+_ITERATIONS_PER_START = 25
 # Centres that move less than this have settled.
 _TOLERANCE = 1e-4
 
@@ -41,7 +44,7 @@ def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
             chosen.append(rng.choice(len(cells), p=chances / chances.sum()))
             chances = weights * distances(cells[chosen]).min(axis=1)
         centres = cells[chosen]
-        for _ in range(_MAX_ITERATIONS):
+        for _ in range(_ITERATIONS_PER_START):
             nearest = distances(centres).argmin(axis=1)
             shares = (nearest == np.unique(nearest)[:, None]) * weights
             centres = shares @ cells / shares.sum(axis=1, keepdims=True)
@@ -60,18 +63,21 @@ def _nearest(centres: Sequence[Sequence[float]], axes: Sequence[str]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def k_means(points: DataFrame, axes: Sequence[str], k: int) -> Column:
+def k_means(points: DataFrame, axes: Sequence[str], k: int, max_iterations: int = 100) -> Column:
     """The number, from 1, of a point's cluster. Clusters fall in order along the first axis.
 
-    ``points`` are read once per iteration, so they should be materialized.
+    ``points`` are read once per iteration, so they should be materialized. Centres that are still
+    moving after ``max_iterations`` are logged as a warning.
     """
     cells, weights = _histogram(points, axes)
     if not weights.size:
         return F.lit(1)
     centres = sorted(_best_start(cells, weights, k).tolist(), reverse=True)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         means = points.groupBy(_nearest(centres, axes)).agg(*map(F.avg, axes)).collect()
         before, centres = centres, sorted((list(mean[1:]) for mean in means), reverse=True)
         if len(before) == len(centres) and np.allclose(before, centres, rtol=0, atol=_TOLERANCE):
             break
+    else:
+        log.warning("The centres of k-means hadn't settled after %d iterations", max_iterations)
     return _nearest(centres, axes)

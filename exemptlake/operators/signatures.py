@@ -24,8 +24,8 @@ TOLERANCE = 1e-9
 _MAX_SIZE_FOR_PAIRS = 64
 # Token frequencies are counted in this many hash buckets, few enough to send along with a task.
 _FREQUENCY_BUCKETS = 16_384
-# The MinHash bands per set grow with this power of the number of sets.
-_BAND_GROWTH = 1 / 8
+# The tokens in a MinHash band.
+BAND_WIDTH = 8
 
 
 def prefix_signatures(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -78,15 +78,14 @@ def _leading_tokens(sets: DataFrame, shares: float, paired: Column, single: Colu
 
 
 def minhash_signatures(
-    sets: DataFrame, threshold: float, miss_rate: float
+    sets: DataFrame, threshold: float, miss_rate: float, width: int = BAND_WIDTH
 ) -> tuple[DataFrame, DataFrame]:
     """Signatures under which a pair at the ``threshold``, below 1, meets but for ``miss_rate``.
 
     Two sets have the same least token under a random order with a chance equal to their
-    similarity, and a signature is a band of several such tokens. The more sets there are, the
-    wider the bands, which keeps dissimilar sets apart far better than their rare tokens can.
+    similarity, and a signature is a band of ``width`` such tokens. Wider bands keep dissimilar sets
+    apart better, but more of them are needed. Whether two sets meet depends on no other set.
     """
-    width = math.ceil(_BAND_GROWTH * math.log(sets.count() + 2) / -math.log(threshold))
     bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**width))
     # Multiplying by an odd number, modulo 2^64, puts the hashes in another order.
     orders = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | 1

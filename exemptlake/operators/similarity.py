@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.operators.joins import salted_join
-from exemptlake.operators.signatures import TOLERANCE, minhash_signatures, prefix_signatures
+from exemptlake.operators.signatures import (
+    BAND_WIDTH,
+    TOLERANCE,
+    minhash_signatures,
+    prefix_signatures,
+)
 from exemptlake.session import materialize
 
 # Rows with the same set are paired up in tiles of about this many, each of which can be a task.
@@ -67,13 +72,18 @@ class SimilarSets:
 
 
 def similar_sets(
-    rows: DataFrame, threshold: float, block: Sequence[str] = (), miss_rate: float = 0
+    rows: DataFrame,
+    threshold: float,
+    block: Sequence[str] = (),
+    miss_rate: float = 0,
+    band_width: int = BAND_WIDTH,
 ) -> SimilarSets:
     """Find the rows (``id``, ``tokens``) with a similarity of at least ``threshold``.
 
     Only rows that agree in the ``block`` columns are compared, and empty sets match nothing. A
     ``miss_rate`` buys speed on large blocks: it is the chance of missing a pair at the threshold.
-    More similar pairs are missed less often, and equal sets never.
+    More similar pairs are missed less often, and equal sets never. For ``band_width``, see
+    ``minhash_signatures``.
     """
     hashes = F.expr("sort_array(transform(tokens, token -> xxhash64(token) >>> 8)) AS hashes")
     rows = materialize(rows.select("id", *block, hashes)).where("size(hashes) > 0")
@@ -86,7 +96,7 @@ def similar_sets(
     members = materialize(rows.join(sets, key).select("id", *block, "set_id", "copies"))
 
     if miss_rate:
-        sides = minhash_signatures(sets, threshold, miss_rate)
+        sides = minhash_signatures(sets, threshold, miss_rate, band_width)
     else:
         sides = prefix_signatures(sets, threshold)
     shared = F.size(F.array_intersect("hashes_a", "hashes_b"))

@@ -11,6 +11,7 @@ from exemptlake.models.forecast import revenue_forecast
 from exemptlake.models.outliers import unusual_filings
 from exemptlake.models.regression import deficit_risk
 from exemptlake.models.sectors import sector_from_name
+from exemptlake.models.segments import funding_segments
 from exemptlake.plans import analytics, models
 from exemptlake.schema import FILINGS, ORGANIZATIONS, PERSONNEL
 from tests.builders import filing, organization, person
@@ -154,6 +155,24 @@ def test_a_planted_anomaly_scores_highest_and_is_explained(warehouse_with):
     assert len(others) == 119 and others[0].score < 3
 
 
+def test_leads_are_few_and_include_lost_revenue_and_planted_errors(spark, large_dir):
+    filings, *others = map(Warehouse(spark, large_dir).read, (FILINGS, PERSONNEL, ORGANIZATIONS))
+    is_planted = "id % 200 = 0 AND totrevenue > 0 AND totfuncexpns > 0"
+    mistyped = F.expr(f"IF({is_planted}, totrevenue * 10, totrevenue)")
+    scored = unusual_filings(filings.withColumn("totrevenue", mistyped), *others)
+    kinds = (is_planted, "totrevenue <= 0 AND totfuncexpns > 0", "id % 200 <> 0")
+    shares = (f"avg(int(reasons <> '')) FILTER (WHERE {kind})" for kind in kinds)
+    planted, lost, rest = scored.join(filings, F.expr("id = filing_id")).selectExpr(*shares).first()
+    assert planted > 0.9 and lost > 0.9 and rest < 0.08
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, caplog):
+    filings = Warehouse(spark, sample_dir("sf0.01")).read(FILINGS)
+    deficit_risk(filings, max_iterations=1)
+    funding_segments(filings, max_iterations=0)
+    assert "all of its 1 iterations" in caplog.text and "hadn't settled" in caplog.text
+
+
 def test_models_give_finite_answers_on_awkward_rows(spark, awkward_dir):
     sound = {
         models.expected_pay_model: "expected_pay BETWEEN 1 AND 1e19",
