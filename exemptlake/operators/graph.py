@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.operators.joins import look_up
-from exemptlake.session import materialize, write_and_reread
+from exemptlake.session import materialize, scratch_tables
 
 # PageRank's plan grows with every iteration and is cut after this many.
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -43,16 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("a", "b"))
     steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        leaders = write_and_reread(_leaders(edges, seed=len(steps)))
-        merged = _rename(_rename(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = materialize(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-        steps.append(leaders)
-    # Composed from the last step backward, the joins shrink as fast as the graph did.
-    components = steps.pop()
-    for leaders in reversed(steps):
-        components = _rename(leaders, "component", components)
-    return materialize(components)
+    with scratch_tables(edges.sparkSession) as stored:
+        while not steps or not edges.isEmpty():
+            leaders = stored(_leaders(edges, seed=len(steps)))
+            merged = _rename(_rename(edges, "a", leaders), "b", leaders).where("a <> b")
+            edges = stored(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+            steps.append(leaders)
+        # Composed from the last step backward, the joins shrink as fast as the graph did.
+        components = steps.pop()
+        for leaders in reversed(steps):
+            components = _rename(leaders, "component", components)
+        return materialize(components)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

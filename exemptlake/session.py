@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from exemptlake.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
@@ -23,6 +27,11 @@ _RUNTIME_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     # The JVM never compiles a longer method, and fusing the wide JSON mappings would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No stream may drop late rows, so state grows with the keys and belongs on disk, not the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _STARTUP_SETTINGS = {
@@ -67,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="exemptlake-")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -92,6 +101,22 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate of its plan. In a loop of self-joins those estimates
     multiply, until working with their digits stalls the planner.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    return _through_parquet(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``write_and_reread`` whose tables are removed when the block ends.
+
+    Whatever is to outlive them must be materialized inside the block.
+    """
+    folder = scratch_path(spark, "tables")
+    try:
+        yield lambda rows: _through_parquet(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Folder(spark, folder).remove()
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

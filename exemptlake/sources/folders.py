@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 _VERSION_DIGITS = 8
@@ -35,6 +38,27 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri_path(self) -> str:
+        """The absolute path as it stands in a URI, without scheme or host."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().getRawPath()
+
+    def claim(self) -> bool:
+        """Create an empty file here unless there is one. Of several callers, one succeeds."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path.getParent())
+        uri = file_system.makeQualified(path).toUri()
+        if uri.getScheme() == "file":
+            # Hadoop's local file system looks and creates in two steps.
+            return getattr(self.spark._jvm, "java.io.File")(uri.getPath()).createNewFile()
+        try:
+            file_system.create(path, False).close()
+        except Py4JJavaError:
+            if self.exists():
+                return False
+            raise
+        return True
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         file_system, path = self._resolve()
@@ -51,6 +75,11 @@ class Folder:
         if not file_system.rename(path, (self.parent / name)._resolve()[1]):
             raise OSError(f"Could not rename {self.path} to {name}")
 
+    def remove(self) -> None:
+        """Delete this folder with all that it holds. It is for scratch that the caller made."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def glob(self, pattern: str) -> list[Folder]:
         """The paths under this one that match ``pattern``, in sorted order."""
         file_system, path = (self / pattern)._resolve()
@@ -58,9 +87,14 @@ class Folder:
         return [Folder(self.spark, match) for match in sorted(found)]
 
 
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def file_stream(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip any that is dated a week back."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+
+
+def claim_number(claims: Folder, above: int) -> int:
+    """The least number above ``above`` that no other caller has been given for this folder."""
+    return next(number for number in count(above + 1) if (claims / str(number)).claim())
 
 
 def version_number(version: Folder) -> int:
@@ -68,6 +102,13 @@ def version_number(version: Folder) -> int:
     return int(version.name[:_VERSION_DIGITS])
 
 
+def version_of_row(parent_name: str) -> Column:
+    """The number of the version folder from which a row is being scanned; 0 outside of any."""
+    in_version = rf"/{parent_name}/([0-9]{{{_VERSION_DIGITS}}})-[^/]+/(?:[^/]+=[^/]+/)?[^/]+$"
+    number = F.regexp_extract("_metadata.file_path", in_version, 1)
+    return F.coalesce(number.try_cast("int"), F.lit(0))
+
+
 def complete_versions(folder: Folder) -> list[Folder]:
     """The numbered folders whose write has finished, oldest first."""
     return [marker.parent for marker in folder.glob(f"{_VERSIONS}/_SUCCESS")]
@@ -77,9 +118,11 @@ def write_version(writer: DataFrameWriter, folder: Folder, label: str, after: in
     """Write Parquet to the next numbered folder, whose number is also above ``after``.
 
     Spark adds the ``_SUCCESS`` marker last, so readers see a version wholly or not at all. A write
-    that fails leaves an unmarked folder, whose number isn't used again.
+    that fails leaves an unmarked folder, whose number isn't used again. Writers that start at the
+    same time get different numbers.
     """
-    number = max([after, *map(version_number, folder.glob(_VERSIONS))]) + 1
+    latest = max([after, *map(version_number, folder.glob(_VERSIONS))])
+    number = claim_number(folder / "_versions", latest)
     version = folder / f"{number:0{_VERSION_DIGITS}d}-{label}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(version.path)
     return version
