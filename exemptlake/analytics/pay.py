@@ -74,9 +74,9 @@ def raises_despite_losses(
 ) -> DataFrame:
     """Cohort filings on which officers got big raises while the margin was negative and falling."""
     largest_first = F.struct(-F.col("comp_change_dollars"), "personnel_id")
+    is_losing_more = "margin_pct < 0 AND margin_pct < prior_yr_margin"
     return (
-        personnel_export(personnel, filings, organizations)
-        .where("margin_pct < 0 AND margin_pct < prior_yr_margin")
+        personnel_export(personnel, filings, organizations, only=is_losing_more)
         .where(F.col("is_officer") & (F.col("comp_change_pct") > BIG_CHANGE_PCT))
         .groupBy("filing_id", "ein", "tax_prd_yr", "margin_pct", "prior_yr_margin")
         .agg(

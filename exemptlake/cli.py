@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from exemptlake import schema
 from exemptlake.jobs import analyses, backfill, export, filings, integrity, personnel, rebuild
+from exemptlake.jobs.ledger import REJECTIONS
 from exemptlake.jobs.organizations import ingest_organizations
 from exemptlake.plans.catalog import QUERIES
 from exemptlake.reports import profiles, search
 from exemptlake.reports.filings import register_latest_filings, register_revenue_trend
-from exemptlake.session import build_session
+from exemptlake.session import build_session, shuffle_partitions
 from exemptlake.sources.archives import MEBIBYTE, ArchiveScope, read_archive_folder
 from exemptlake.sources.exports import write_csv, write_json
 from exemptlake.sources.warehouse import Warehouse
 from exemptlake.streaming import loads, monitors, snapshots
-from exemptlake.streaming.arrivals import watch_folder
+from exemptlake.streaming.arrivals import BYTES_PER_BATCH, follow, state_partitions
 
 # Each streaming job with the tables that it watches.
 _STREAMS = {
@@ -81,7 +82,9 @@ def _load_personnel(warehouse: Warehouse, args: Namespace) -> None:
     else:
         archives = _landing(warehouse, args).read(schema.RETURN_ARCHIVES)
     resume_on = None if args.resume_on == "none" else args.resume_on
-    personnel.load_personnel(warehouse, archives, scope=scope, resume_on=resume_on)
+    personnel.load_personnel(
+        warehouse, archives, scope=scope, resume_on=resume_on, archives_per_commit=args.commit_every
+    )
 
 
 def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
@@ -117,20 +120,19 @@ def _delete(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge the pending upserts of the stored tables."""
-    for table in schema.STORED_TABLES:
+    """Merge the pending upserts of the stored tables. No other job may be writing them."""
+    for table in (*schema.STORED_TABLES, REJECTIONS):
         warehouse.compact(table, min_share=0)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a streaming job on the files that appear in the landing folder's tables."""
+    """Run a streaming job on what is landed, or on what the loads write to the warehouse."""
     start, tables = _STREAMS[args.job]
-    folder = _landing(warehouse, args).root
-    inputs = (
-        watch_folder(warehouse.spark, table, (folder / f"{table.name}.parquet").path, args.files)
-        for table in tables
-    )
-    start(warehouse, *inputs, every=args.every).awaitTermination()
+    spark, landing, size = warehouse.spark, _landing(warehouse, args), args.batch_mib * MEBIBYTE
+    inputs = (follow(warehouse if t in schema.STORED_TABLES else landing, t, size) for t in tables)
+    with state_partitions(spark, args.state_partitions or shuffle_partitions(spark)):
+        stream = start(warehouse, *inputs, every=args.every)
+    stream.awaitTermination()
 
 
 def _search(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -205,6 +207,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--years", type=int, nargs="+", default=ArchiveScope.years)
     options.add_argument("--suffixes", nargs="+", default=ArchiveScope.suffixes)
     options.add_argument("--max-mib", type=int, default=ArchiveScope.max_bytes // MEBIBYTE)
+    options.add_argument("--commit-every", type=int, default=personnel.ARCHIVES_PER_COMMIT)
     options.add_argument(
         "--resume-on", choices=["tax_year", "archive_year", "none"], default="tax_year"
     )
@@ -234,7 +237,8 @@ def _parser() -> ArgumentParser:
     options = command(_stream)
     options.add_argument("job", choices=_STREAMS)
     options.add_argument("--every", help="such as '5 minutes'; default: end when caught up")
-    options.add_argument("--files", type=int, default=1_000, help="files per batch")
+    options.add_argument("--batch-mib", type=int, default=BYTES_PER_BATCH // MEBIBYTE)
+    options.add_argument("--state-partitions", type=int, help="fixed at a stream's first start")
 
     options = command(_search, has_result=True)
     options.add_argument("--state")

@@ -6,13 +6,12 @@ The first arrival of a person stands, so an amended return can add people but ch
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import replace
 from datetime import datetime
-from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import or_zero
@@ -21,12 +20,16 @@ from exemptlake.jobs.ledger import Run, report_rejections
 from exemptlake.operators.joins import look_up
 from exemptlake.operators.merge import assign_ids, fold_arrivals
 from exemptlake.schema import FILINGS, ORGANIZATIONS, PERSONNEL, RETURN_ARCHIVES, Table
-from exemptlake.session import materialize
+from exemptlake.session import materialize, write_and_reread
 from exemptlake.sources.archives import (
     RECENT_ARCHIVES,
+    SKIPPED,
     ArchiveScope,
-    scan_zip_members,
+    are_files,
+    count_by_name,
     select_archives,
+    unzip,
+    with_name_parts,
 )
 from exemptlake.sources.returns import parse_returns
 from exemptlake.sources.warehouse import Warehouse
@@ -46,7 +49,11 @@ ARCHIVE_LOADS = Table(
 )
 
 # People arrive by archive year, suffix (read in base 36), archive, member and place on the return.
-_ARRIVAL_ORDER = ("archive_year", "bigint(conv(suffix, 36, 10))", "archive_id", "position", "index")
+_ARRIVAL = """concat(array(archive_year, bigint(conv(suffix, 36, 10))),
+                     landing_order, array(archive_id, position, index))"""
+_ARCHIVE_OF_FIRST_ARRIVAL = "element_at(first_arrival, -3)"
+
+ARCHIVES_PER_COMMIT = 2_000
 
 ResumeOn = Literal["tax_year", "archive_year"] | None
 
@@ -110,22 +117,19 @@ def judge_archives(
     scope: ArchiveScope = RECENT_ARCHIVES,
     resume_on: ResumeOn = "tax_year",
 ) -> DataFrame:
-    """Unpack, parse and judge every member of the selected archives, once."""
-    # An archive is unpacked by one task, but parsing its members is the work worth spreading.
-    members = scan_zip_members(archives, scope).repartition("archive_id", "position")
+    """Every member of the archives in ``scope``, parsed and judged, once. It is costly to repeat.
+
+    Unpacking and parsing happen where an archive is read. Only their results are shuffled, and the
+    members of an archive that landed twice are dropped last, when few still carry people.
+    """
     outcome = F.when(F.col("status") == "ok", F.col("outcome")).otherwise(F.col("status"))
-    return materialize(
-        judge_returns(parse_returns(members), filers, resume_on).select(
-            "archive_id",
-            "archive_year",
-            "suffix",
-            "position",
-            "ein",
-            "tax_year",
-            "filing_id",
-            outcome.alias("outcome"),
-            F.when(F.col("outcome") == "loaded", F.col("people")).alias("people"),
-        )
+    people = F.when(F.col("outcome") == "loaded", F.col("people"))
+    place = ("archive_id", "archive_year", "suffix", "landing_order", "position")
+    return (
+        judge_returns(parse_returns(unzip(archives, scope)), filers, resume_on)
+        .withColumns({"outcome": outcome, "people": people})
+        .select(*place, "ein", "tax_year", "filing_id", "outcome", "people")
+        .dropDuplicates(["archive_id", "position"])
     )
 
 
@@ -136,32 +140,35 @@ def arriving_people(members: DataFrame) -> DataFrame:
         "ein",
         F.col("tax_year").cast("smallint").alias("tax_prd_yr"),
         "person.*",
-        F.array(*map(F.expr, _ARRIVAL_ORDER)).alias("arrival"),
+        F.expr(_ARRIVAL).alias("arrival"),
     )
 
 
-def report_bad_members(warehouse: Warehouse, members: DataFrame) -> None:
-    """Record the archives and members that are broken."""
-    broken = members.where(F.col("outcome").isin("bad_archive", *MEMBER_ERRORS))
-    report_rejections(warehouse, RETURN_ARCHIVES, broken.withColumnRenamed("outcome", "reason"))
+def bad_members(members: DataFrame) -> DataFrame:
+    """The archives and members that are broken, missing or oversized, each with its ``reason``."""
+    is_bad = F.col("outcome").isin("bad_archive", *SKIPPED, *MEMBER_ERRORS)
+    return members.where(is_bad).withColumnRenamed("outcome", "reason")
 
 
 def count_by_archive(members: DataFrame, inserted: DataFrame) -> DataFrame:
-    """The ``COUNTS`` of each archive that has judged ``members``."""
+    """The ``COUNTS`` of each opened archive that has judged ``members``."""
+    kept = inserted.selectExpr(f"{_ARCHIVE_OF_FIRST_ARRIVAL} AS archive_id")
     outcome = F.col("outcome")
-    judged = members.groupBy("archive_id").agg(
-        F.count_if(outcome == "bad_archive").alias("bad_archives"),
-        F.count_if(outcome != "bad_archive").alias("members"),
-        F.count_if(outcome == "loaded").alias("matched"),
-        F.count_if(outcome.isin(*MEMBER_ERRORS)).alias("errored"),
-        F.sum(F.array_size("people")).alias("attempted"),
-    )
-    first_archive = F.col("first_arrival")[_ARRIVAL_ORDER.index("archive_id")].alias("archive_id")
-    kept = inserted.groupBy(first_archive).agg(F.count("*").alias("inserted"))
     return (
-        judged.join(kept, "archive_id", "left")
+        members.where(~outcome.isin(*SKIPPED))
+        .select("archive_id", "outcome", F.array_size("people").alias("people"))
+        .unionByName(kept, allowMissingColumns=True)
+        .groupBy("archive_id")
+        .agg(
+            F.count_if(outcome == "bad_archive").alias("bad_archives"),
+            F.count_if(outcome != "bad_archive").alias("members"),
+            F.count_if(outcome == "loaded").alias("matched"),
+            F.count_if(outcome.isin(*MEMBER_ERRORS)).alias("errored"),
+            or_zero(F.sum("people")).alias("attempted"),
+            F.count_if(outcome.isNull()).alias("inserted"),
+        )
         .withColumn("skipped", F.expr("members - matched - errored"))
-        .select("archive_id", *(or_zero(name).alias(name) for name in COUNTS))
+        .select("archive_id", *COUNTS)
     )
 
 
@@ -173,7 +180,7 @@ def archive_load_counts(
     archives: DataFrame, filers: DataFrame, scope: ArchiveScope = RECENT_ARCHIVES
 ) -> DataFrame:
     """What a load would do with every member, per selected archive and in total."""
-    members = judge_archives(archives, filers, scope)
+    members = materialize(judge_archives(archives, filers, scope))
     people = arriving_people(members).select(*PERSONNEL.unique, "arrival")
     counts = count_by_archive(members, fold_arrivals(people, PERSONNEL.unique))
     selected = select_archives(archives, scope).where("verdict = 'selected'").select("archive_id")
@@ -191,43 +198,71 @@ def insert_personnel(
     return assign_ids(new, greatest_id, key).withColumn("ingested_at", F.lit(now))
 
 
+def _suffix_groups(counts: dict[tuple[int, str], int], year: int, size: int) -> list[list[str]]:
+    """The landed suffixes of a year, in order, in groups that end once they have ``size``."""
+    groups, room = [], 0
+    for suffix in sorted(suffix for landed_year, suffix in counts if landed_year == year):
+        if room <= 0:
+            groups.append([])
+            room = size
+        groups[-1].append(suffix)
+        room -= counts[year, suffix]
+    return groups
+
+
+def _commit(
+    warehouse: Warehouse, run: Run, members: DataFrame, stored: DataFrame, last_id: int
+) -> dict[str, int]:
+    """Write the rejections, people and counts of some judged members, and return their totals."""
+    rejected, counted = Observation(), Observation()
+    rejections = bad_members(members).observe(rejected, F.count("*").alias("rejected"))
+    report_rejections(warehouse, RETURN_ARCHIVES, rejections)
+    people = insert_personnel(stored, arriving_people(members), last_id, run.started_at)
+    warehouse.append(PERSONNEL, people)
+    inserted = warehouse.read(PERSONNEL).where(F.col("id") > last_id)
+    counts = count_by_archive(members, inserted).withColumn("run_id", F.lit(run.id))
+    warehouse.append(ARCHIVE_LOADS, counts.observe(counted, *_sums()))
+    return counted.get | rejected.get
+
+
 def load_personnel_by_year(
     warehouse: Warehouse,
     archives: DataFrame,
     *,
     scope: ArchiveScope = RECENT_ARCHIVES,
     resume_on: ResumeOn = "tax_year",
+    archives_per_commit: int = ARCHIVES_PER_COMMIT,
     now: datetime | None = None,
 ) -> Iterator[int]:
-    """Load one archive year at a time, oldest first, and yield each year once it is committed.
+    """Load the archives in order, and yield each archive year once all of it is committed.
 
-    Returns are judged against the tables as they were at the start. A run that stops keeps its
-    committed years, and the next one learns from the personnel table alone what is done.
+    A commit takes whole suffixes of one year, until it has ``archives_per_commit``. Returns are
+    judged against the tables as they were at the start. A run that stops keeps its commits with
+    their counts, and the next one learns from the personnel table alone what is done.
     """
     run = Run(warehouse, JOB, now, scope=scope, resume_on=resume_on)
-    filers = materialize(filer_index(*map(warehouse.read, (ORGANIZATIONS, FILINGS, PERSONNEL))))
-    greatest_id = warehouse.greatest_id(PERSONNEL)
-    is_from_this_run = F.col("id") > greatest_id
-    judged = []
+    filers = filer_index(*map(warehouse.read, (ORGANIZATIONS, FILINGS, PERSONNEL)))
+    # Each archive is read once: files when their commit is due, and a table all in one scan.
+    if are_files(archives):
+        filers, pending = materialize(filers), with_name_parts(archives)
+    else:
+        judged = judge_archives(archives, filers, scope, resume_on)
+        pending = write_and_reread(judged.sortWithinPartitions("archive_year", "suffix"))
+    last_id = warehouse.greatest_id(PERSONNEL)
+    # If loaded tax years are skipped, no row from before the run can have an arriving key.
+    may_clash = F.col("id") > last_id if resume_on == "tax_year" else F.lit(True)
+    landed, totals = count_by_name(archives, scope), Counter()
     for year in sorted(set(scope.years)):
-        judged.append(judge_archives(archives, filers, replace(scope, years=(year,)), resume_on))
-        stored = warehouse.read(PERSONNEL)
-        if resume_on == "tax_year":
-            # Loaded tax years are skipped, so no row from before the run can have the same key.
-            stored = stored.where(is_from_this_run)
-        people = arriving_people(judged[-1])
-        warehouse.append(PERSONNEL, insert_personnel(stored, people, greatest_id, run.started_at))
+        for suffixes in _suffix_groups(landed, year, archives_per_commit):
+            due = pending.where((F.col("archive_year") == year) & F.col("suffix").isin(suffixes))
+            if are_files(archives):
+                due = materialize(judge_archives(due, filers, scope, resume_on))
+            stored = warehouse.read(PERSONNEL).where(may_clash)
+            totals.update(_commit(warehouse, run, due, stored, last_id))
+            last_id = warehouse.greatest_id(PERSONNEL, at_least=last_id)
+            log.info("Committed %d up to %s; so far: %s", year, suffixes[-1], dict(totals))
         yield year
-        greatest_id = warehouse.greatest_id(PERSONNEL, at_least=greatest_id)
-
-    members = reduce(DataFrame.unionByName, judged)
-    report_bad_members(warehouse, members)
-    inserted = warehouse.read(PERSONNEL).where(is_from_this_run)
-    counts = count_by_archive(members, inserted).withColumn("run_id", F.lit(run.id))
-    warehouse.append(ARCHIVE_LOADS, counts)
-    totals = warehouse.read(ARCHIVE_LOADS).where(F.col("run_id") == run.id).agg(*_sums()).first()
-    log.info("Personnel load: %s", totals.asDict())
-    run.close(totals.inserted, totals.errored + totals.bad_archives)
+    run.close(totals["inserted"], totals["rejected"])
 
 
 def load_personnel(
@@ -236,13 +271,14 @@ def load_personnel(
     *,
     scope: ArchiveScope = RECENT_ARCHIVES,
     resume_on: ResumeOn = "tax_year",
+    archives_per_commit: int = ARCHIVES_PER_COMMIT,
     now: datetime | None = None,
 ) -> None:
     """Load all archives in ``scope``.
 
     The ``COUNTS`` of each archive go to the ``archive_loads`` table, their totals to the log and
-    the ledger, and broken input to ``rejections``.
+    the ledger, and broken, missing and oversized input to ``rejections``.
     """
-    years = load_personnel_by_year(warehouse, archives, scope=scope, resume_on=resume_on, now=now)
-    for year in years:
+    options = {"scope": scope, "resume_on": resume_on, "archives_per_commit": archives_per_commit}
+    for year in load_personnel_by_year(warehouse, archives, now=now, **options):
         log.info("Committed the archives of %d", year)

@@ -1,14 +1,12 @@
 """The connection between briefs and whatever model assesses them.
 
 No language model ships with this library. To use one, wrap its client in a function and give that
-to ``Analyst``. ``CHECKLIST`` is a few fixed rules behind the same interface, for trying the job
-offline.
+to ``Analyst``.
 """
 
 from __future__ import annotations
 
-import json
-import re
+import logging
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 # Send this module along with the tasks, so that executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,36 +56,19 @@ class Analyst:
         )
         return briefs.mapInArrow(self._ask, schema).withColumn("cost_usd", microdollars / 1e6)
 
+    def _complete_or_fail(self, prompts: Sequence[str]) -> Sequence[Reply]:
+        """A call that raises must not fail its task, or all replies so far would be paid twice."""
+        try:
+            return [reply for _, reply in zip(prompts, self.complete(prompts), strict=True)]
+        except Exception:
+            log.exception("A call to %s with %d prompts failed", self.model, len(prompts))
+            return [Reply(None)] * len(prompts)
+
     def _ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, self.prompts_per_call):
                 rows = batch.slice(start, self.prompts_per_call)
-                replies = self.complete(rows["brief"].to_pylist())
+                replies = self._complete_or_fail(rows["brief"].to_pylist())
                 for field, values in zip(_REPLY_SCHEMA, zip(*replies, strict=True), strict=True):
                     rows = rows.append_column(field, pa.array(values, field.type))
                 yield rows.drop_columns("brief")
-
-
-def _apply_checklist(brief: str) -> Reply:
-    margins = [float(margin) for margin in re.findall(r", Margin (-?\d+\.\d)%, ", brief)]
-    changes = [float(change) for change in re.findall(r"\| YoY: ([+-]?\d+\.\d)%", brief)]
-    recent = margins[-3:]
-    checks = {
-        "deficit": (recent and recent[-1] < 0, "The latest known margin is negative."),
-        "thin_margin": (recent and 0 <= recent[-1] < 2, "The latest known margin is under 2%."),
-        "falling_margin": (
-            len(recent) == 3 and recent[0] > recent[1] > recent[2],
-            "The margin fell twice in a row.",
-        ),
-        "pay_jump": (max(changes, default=0) > 20, "A top earner's pay rose by over 20%."),
-    }
-    found = {flag: insight for flag, (applies, insight) in checks.items() if applies}
-    outlook = "Too little data." if not margins else "Worth watching." if found else "Stable."
-    text = json.dumps({"insights": list(found.values()), "outlook": outlook, "flags": list(found)})
-    return Reply(text, len(brief.split()), len(text.split()))
-
-
-# Not a language model: it reads figures back out of the brief, and counts words as tokens.
-CHECKLIST = Analyst(
-    "offline-checklist", lambda briefs: list(map(_apply_checklist, briefs)), prompts_per_call=1_000
-)

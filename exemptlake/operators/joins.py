@@ -12,6 +12,8 @@ from exemptlake.operators.skew import heavy_key_test
 
 # This many rows of a few ids or numbers take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+# Up to this many keys are handed to the Parquet reader, which then skips the pages without them.
+_MAX_PUSHED_KEYS = 100
 # The parts into which a heavy key of a many-to-many join is divided.
 _JOIN_SALTS = 64
 
@@ -58,14 +60,26 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], heavy_rows
     return dealt.join(copied.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
-def narrow_to_keys(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Leave out, without a shuffle, rows of a large table that a small batch can't touch.
+def narrow_to_keys(
+    table: DataFrame, batch: DataFrame, key: Sequence[str], *, only_if_cheap: bool = False
+) -> DataFrame:
+    """Leave out the rows of a large table that a batch can't touch.
 
     Every row whose key is in the batch stays, nulls matching each other, and rows with equal keys
-    stay or go together. Other rows may stay too: all of them if the batch is too large to
-    broadcast. ``batch`` is read twice, so it should be materialized.
+    stay or go together; by a collision of hashes, a few others may stay. A small batch's values are
+    pushed into the scan, a medium one is broadcast, and a large one is joined by a shuffle, unless
+    ``only_if_cheap`` says to keep all rows then. ``batch`` should be materialized.
     """
-    if batch.count() > MAX_BROADCAST_ROWS:
+    sample = batch.select(*key).take(_MAX_PUSHED_KEYS + 1)
+    size = len(sample) if len(sample) <= _MAX_PUSHED_KEYS else batch.count()
+    if size <= _MAX_PUSHED_KEYS:
+        for name in key:
+            values = {row[name] for row in sample}
+            is_listed = F.col(name).isin(*values - {None})
+            table = table.where(is_listed | F.isnull(name) if None in values else is_listed)
+    elif size > MAX_BROADCAST_ROWS and only_if_cheap:
         return table
-    wanted = F.broadcast(batch.select(F.xxhash64(*key).alias("_wanted")))
-    return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    wanted = batch.select(F.xxhash64(*key).alias("_key_hash"))
+    wanted = wanted.distinct() if size > MAX_BROADCAST_ROWS else wanted
+    hashed = table.withColumn("_key_hash", F.xxhash64(*key))
+    return look_up(hashed, wanted, ["_key_hash"], "left_semi", at_most=size).drop("_key_hash")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exemptlake.plans.tables import AS_OF, trial_warehouse
+from exemptlake.plans.tables import AS_OF, open_folder, trial_warehouse
 from exemptlake.schema import (
     FILING_FIELDS,
     FILINGS,
@@ -14,18 +14,21 @@ from exemptlake.schema import (
     RETURN_ARCHIVES,
     RETURN_FILES,
     SEARCH_PAGES,
+    Table,
 )
 from exemptlake.streaming import loads, monitors, snapshots
-from exemptlake.streaming.arrivals import replay, state_sized_for
+from exemptlake.streaming.arrivals import follow, state_partitions
 
-BATCHES = 3
+
+def _replay(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return follow(open_folder(spark, data_dir), table)
 
 
 def stream_personnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personnel that streaming the return archives adds."""
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.greatest_id(PERSONNEL)
-    archives = replay(warehouse, RETURN_ARCHIVES, BATCHES)
+    archives = _replay(spark, data_dir, RETURN_ARCHIVES)
     loads.stream_personnel(warehouse, archives, now=AS_OF).awaitTermination()
     added = warehouse.read(PERSONNEL).where(F.col("id") > before)
     return added.drop("ingested_at", "first_arrival")
@@ -34,7 +37,7 @@ def stream_personnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_filing_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings after streaming the organization documents into them."""
     warehouse = trial_warehouse(spark, data_dir)
-    documents = replay(warehouse, ORG_DOCUMENTS, BATCHES)
+    documents = _replay(spark, data_dir, ORG_DOCUMENTS)
     loads.stream_filing_upserts(warehouse, documents, now=AS_OF).awaitTermination()
     return warehouse.read(FILINGS).select("id", *FILING_FIELDS, *FILINGS.derived())
 
@@ -42,8 +45,8 @@ def stream_filing_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each state listing has got after streaming the search pages."""
     warehouse = trial_warehouse(spark, data_dir)
-    pages = replay(warehouse, SEARCH_PAGES, BATCHES)
-    with state_sized_for(warehouse, SEARCH_PAGES):
+    pages = _replay(spark, data_dir, SEARCH_PAGES)
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
         stream = monitors.stream_crawl_progress(warehouse, pages)
     stream.awaitTermination()
     return warehouse.read(monitors.CRAWL_PROGRESS)
@@ -52,8 +55,8 @@ def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly outcomes of requests after streaming the search pages and the documents."""
     warehouse = trial_warehouse(spark, data_dir)
-    responses = (replay(warehouse, table, BATCHES) for table in (SEARCH_PAGES, ORG_DOCUMENTS))
-    with state_sized_for(warehouse, SEARCH_PAGES, ORG_DOCUMENTS):
+    responses = (_replay(spark, data_dir, table) for table in (SEARCH_PAGES, ORG_DOCUMENTS))
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
         stream = monitors.stream_fetch_health(warehouse, *responses)
     stream.awaitTermination()
     return warehouse.read(monitors.FETCH_HEALTH)
@@ -62,7 +65,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return's filing, or that it still waits, after streaming both."""
     warehouse = trial_warehouse(spark, data_dir)
-    returns, filings = (replay(warehouse, table, BATCHES) for table in (RETURN_FILES, FILINGS))
+    returns, filings = (_replay(spark, data_dir, table) for table in (RETURN_FILES, FILINGS))
     snapshots.stream_match_returns(warehouse, returns, filings).awaitTermination()
     return warehouse.read(snapshots.RETURN_MATCHES)
 
@@ -70,8 +73,8 @@ def stream_match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's latest plausible filing after streaming the filings."""
     warehouse = trial_warehouse(spark, data_dir)
-    filings = replay(warehouse, FILINGS, BATCHES)
-    with state_sized_for(warehouse, FILINGS):
+    filings = _replay(spark, data_dir, FILINGS)
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
         stream = snapshots.stream_latest_filings(warehouse, filings)
     stream.awaitTermination()
     return warehouse.read(snapshots.LATEST_FILINGS)
@@ -80,6 +83,6 @@ def stream_latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on big pay changes that stand after streaming the personnel."""
     warehouse = trial_warehouse(spark, data_dir)
-    personnel = replay(warehouse, PERSONNEL, BATCHES)
+    personnel = _replay(spark, data_dir, PERSONNEL)
     snapshots.stream_pay_alerts(warehouse, personnel).awaitTermination()
     return snapshots.standing_alerts(warehouse)

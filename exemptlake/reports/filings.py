@@ -105,8 +105,11 @@ def revenue_trend(
     this_year = F.lit(as_of_year) if as_of_year else F.year(F.current_date())
     figures = ("tax_prd_yr", "totrevenue", "totfuncexpns", "surplus", "margin_pct")
     previous = F.lead("totrevenue").over(_history()).alias("prev_yr_revenue")
+    first_year = this_year - TREND_YEARS_BACK
     return (
-        filings.where(F.col("tax_prd_yr") >= this_year - TREND_YEARS_BACK)
+        filings.where(F.col("tax_prd_yr") >= first_year)
+        # This follows from the above, but also prunes a table that has no year folders.
+        .where(F.col("tax_prd") >= first_year.cast("string"))
         .select("ein", "tax_prd", *figures, previous)
         .join(organizations, "ein")
         .select("ein", "tax_prd", "name", "state", *figures, "prev_yr_revenue")

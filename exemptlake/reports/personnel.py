@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from exemptlake.functions.finance import in_cohort
 from exemptlake.functions.pay import comp_change, is_paid, total_comp
+from exemptlake.operators.joins import narrow_to_keys
 from exemptlake.operators.ordering import OrderedGroups, top_per_group
 from exemptlake.reports.filings import FILING_FIGURES, with_prior_margin
 from exemptlake.reports.organizations import IDENTITY, identities
+from exemptlake.session import materialize
 
 PERSON = ("person_name", "ein")
 CAREER_ORDER = ("tax_prd_yr", "title", "personnel_id")
@@ -84,18 +86,18 @@ def top_pay_by_filing(personnel: DataFrame) -> DataFrame:
 
 
 def personnel_export(
-    personnel: DataFrame, filings: DataFrame, organizations: DataFrame
+    personnel: DataFrame, filings: DataFrame, organizations: DataFrame, only: str = "true"
 ) -> DataFrame:
     """Every person on a cohort filing, with the filing's finances and the changes of both.
 
     Previous values are taken before any filtering, so they may come from a year in which the
-    organization was still small.
+    organization was still small. ``only`` is a further condition on the filings.
     """
     figures = list(FILING_FIGURES)
     figures.insert(figures.index("margin_pct") + 1, "prior_yr_margin")
-    cohort = (
+    cohort = materialize(
         with_prior_margin(filings.drop("org_name"))
-        .where(in_cohort())
+        .where(in_cohort() & F.expr(only))
         .join(identities(organizations), "ein")
         .select(
             *IDENTITY,
@@ -104,7 +106,11 @@ def personnel_export(
             F.col("compnsatncurrofcr").alias("total_officer_comp_filing"),
         )
     )
-    people = with_pay_changes(with_total_pay(personnel, strict=True)).drop(*ROSTER)
+    # Pay histories stay within an EIN, so EINs without anyone to report needn't be sorted.
+    listed = personnel.select("ein", "filing_id").distinct()
+    eins = materialize(listed.join(cohort, "filing_id", "left_semi").select("ein"))
+    careers = with_total_pay(narrow_to_keys(personnel, eins, ["ein"]), strict=True)
+    people = with_pay_changes(careers).drop(*ROSTER)
     return people.join(cohort, "filing_id").select(
         "personnel_id", *cohort.columns, *POST, is_paid("total_comp").alias("is_paid"), *PAY
     )

@@ -23,7 +23,8 @@ class Table:
     """A table's declaration.
 
     ``varchar(n)`` columns are plain strings to Spark, which would fail a whole write over one long
-    value. The loads and the constraint audit check their lengths instead.
+    value. The loads and the constraint audit check their lengths instead. A table with a
+    ``year_column`` is stored in one folder per year.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Table:
     unique: tuple[str, ...] = ()
     foreign_key: tuple[str, Table] | None = None
     derived: Callable[[], dict[str, Column]] = dict
+    year_column: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -172,6 +174,7 @@ FILINGS = Table(
     unique=("ein", "tax_prd"),
     foreign_key=("ein", ORGANIZATIONS),
     derived=cache(filing_ratios),
+    year_column="tax_prd_yr",
 )
 
 PERSONNEL = Table(
@@ -189,6 +192,7 @@ PERSONNEL = Table(
     required=("id",),
     unique=("ein", "tax_prd_yr", "person_name", "title"),
     foreign_key=("filing_id", FILINGS),
+    year_column="tax_prd_yr",
 )
 
 AI_ANALYSES = Table(
@@ -222,8 +226,8 @@ JOB_RUNS = Table(
         "status": "varchar(20)",
         "started_at": "timestamp",
         "finished_at": "timestamp",
-        "orgs_processed": "int",
-        "orgs_errored": "int",
+        "orgs_processed": "bigint",
+        "orgs_errored": "bigint",
         "notes": "string",
     },
     key=("id",),

@@ -4,29 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from exemptlake.sources.folders import file_stream
+from exemptlake.sources.folders import Folder, file_stream
 from exemptlake.sources.unpacking import MEMBER_SCHEMA, unzip_batches
 
 # How the tax authority names an archive, such as 2024/2024_TEOS_XML_03A.zip.
 _ARCHIVE_NAME = r"(?:\A|/)([0-9]{4})/\1_TEOS_XML_([0-9]{2}[A-Z])\.zip\z"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# A path as numbers that sort like it: seven bytes each, and then one that is less than any.
+_PATH_AS_NUMBERS = """array_append(
+    transform(regexp_extract_all(hex(below_root), '.{1,14}', 0),
+              digits -> bigint(conv(rpad(digits, 14, '0'), 16, 10))),
+    -1L)"""
 
 MEBIBYTE = 1024 * 1024
+# The verdicts on archives that a load wants but can't open.
+SKIPPED = ("missing", "too_large")
 
 
 @dataclass(frozen=True)
 class ArchiveScope:
-    """The archives that a load opens. One task holds a whole archive, hence the size cap."""
+    """The archives that a load opens. A task holds one archive and member, hence the size caps."""
 
     years: Sequence[int] = (2023, 2024, 2025)
     suffixes: Sequence[str] = tuple(f"{number:02d}A" for number in range(1, 11))
     max_bytes: int = 400 * MEBIBYTE
+    max_member_bytes: int = 256 * MEBIBYTE
 
 
 RECENT_ARCHIVES = ArchiveScope()
@@ -36,45 +45,67 @@ def read_archive_folder(
     spark: SparkSession,
     folder: str,
     scope: ArchiveScope = RECENT_ARCHIVES,
-    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The ZIP files under ``folder``, in the shape of the landed archive table.
 
-    Files over the size cap are passed over unread. Files have no arrival number, so ``archive_id``
-    is a hash of the path. With ``files_per_batch`` the result is a stream.
+    Files over the size cap aren't read; their content is empty. Files have no arrival number, so
+    they count as arriving in the order of their paths below ``folder`` (``landing_order``), and
+    ``archive_id`` is a hash of that path. With ``bytes_per_batch`` the result is a stream.
     """
-    reader = file_stream(spark, files_per_batch) if files_per_batch else spark.read
+    reader = file_stream(spark, bytes_per_batch) if bytes_per_batch else spark.read
+    # Conditions on the metadata's path are applied to the listing, before any file is opened.
     files = reader.load(
         folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, pathGlobFilter="*.zip"
+    ).select("*", "_metadata.file_path")
+    fits = F.col("length") <= scope.max_bytes
+    root = f"{Folder(spark, folder).uri_path().rstrip('/')}/"
+    return (
+        files.where(fits)
+        .unionByName(files.where(~fits).withColumn("content", F.lit(b"")))
+        .withColumn("below_root", F.substr("file_path", F.instr("file_path", root) + len(root)))
+        .selectExpr(
+            "xxhash64(below_root) AS archive_id",
+            "file_path",
+            "length AS listed_bytes",
+            "modificationTime AS landed_at",
+            "content AS zip_bytes",
+            f"{_PATH_AS_NUMBERS} AS landing_order",
+        )
     )
-    return files.where(F.col("length") <= scope.max_bytes).select(
-        F.xxhash64("path").alias("archive_id"),
-        F.col("path").alias("file_path"),
-        F.col("length").alias("listed_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").alias("zip_bytes"),
-    )
 
 
-def _name_part(group: int) -> Column:
-    return F.nullif(F.regexp_extract("file_path", _ARCHIVE_NAME, group), F.lit(""))
+def are_files(archives: DataFrame) -> bool:
+    """Whether these come from ``read_archive_folder``, so some can be read without the rest."""
+    return "landing_order" in archives.columns
+
+
+def with_name_parts(archives: DataFrame) -> DataFrame:
+    """Add the ``archive_year`` and ``suffix`` of a well-named archive, or nulls."""
+    parts = (F.nullif(F.regexp_extract("file_path", _ARCHIVE_NAME, n), F.lit("")) for n in (1, 2))
+    return archives.withColumns({"archive_year": next(parts).cast("int"), "suffix": next(parts)})
+
+
+def _is_in(scope: ArchiveScope) -> Column:
+    return F.col("archive_year").isin(*scope.years) & F.col("suffix").isin(*scope.suffixes)
+
+
+def count_by_name(archives: DataFrame, scope: ArchiveScope) -> dict[tuple[int, str], int]:
+    """How many archives have landed for each year and suffix in ``scope``. No content is read."""
+    names = with_name_parts(archives).where(_is_in(scope)).groupBy("archive_year", "suffix")
+    return {(year, suffix): count for year, suffix, count in names.count().collect()}
 
 
 def _with_verdict(archives: DataFrame, scope: ArchiveScope) -> DataFrame:
-    in_scope = F.col("archive_year").isin(*scope.years) & F.col("suffix").isin(*scope.suffixes)
     verdict = (
         F.when(F.col("suffix").isNull(), "other_name")
-        .when(~in_scope, "out_of_scope")
+        .when(~_is_in(scope), "out_of_scope")
         .when(F.col("zip_bytes").isNull(), "missing")
         .when(F.col("size_bytes") > scope.max_bytes, "too_large")
         .otherwise("selected")
     )
-    described = {
-        "archive_year": _name_part(1).cast("int"),
-        "suffix": _name_part(2),
-        "size_bytes": F.coalesce("listed_bytes", F.length("zip_bytes")),
-    }
-    return archives.withColumns(described).withColumn("verdict", verdict)
+    sized = archives.withColumn("size_bytes", F.coalesce("listed_bytes", F.length("zip_bytes")))
+    return with_name_parts(sized).withColumn("verdict", verdict)
 
 
 def select_archives(archives: DataFrame, scope: ArchiveScope = RECENT_ARCHIVES) -> DataFrame:
@@ -86,17 +117,35 @@ def select_archives(archives: DataFrame, scope: ArchiveScope = RECENT_ARCHIVES)
     )
 
 
+def unzip(archives: DataFrame, scope: ArchiveScope = RECENT_ARCHIVES) -> DataFrame:
+    """The members of the archives in ``scope``, unpacked by the task that reads each archive.
+
+    So no archive is ever shuffled, but one that landed twice gives its members twice. An archive
+    that can't be opened gives one row at position 0, as ``bad_archive`` or one of the ``SKIPPED``.
+    """
+    is_selected = F.col("verdict") == "selected"
+    order = F.col("landing_order") if are_files(archives) else F.array().cast("array<bigint>")
+    wanted = (
+        _with_verdict(archives, scope)
+        .where(_is_in(scope))
+        .withColumns({"landing_order": order, "zip_bytes": F.when(is_selected, F.col("zip_bytes"))})
+        .select("archive_id", "archive_year", "suffix", "landing_order", "verdict", "zip_bytes")
+    )
+    schema = StructType([*wanted.drop("zip_bytes").schema, *from_arrow_schema(MEMBER_SCHEMA)])
+    members = wanted.mapInArrow(partial(unzip_batches, max_bytes=scope.max_member_bytes), schema)
+    status = F.when(is_selected, F.col("status")).otherwise(F.col("verdict"))
+    return members.withColumn("status", status).drop("verdict")
+
+
 def scan_zip_members(archives: DataFrame, scope: ArchiveScope = RECENT_ARCHIVES) -> DataFrame:
     """One row per member of each selected archive, with its text if its ``status`` is ``ok``.
 
-    Other members are ``damaged`` or ``not_utf8``. An archive without a readable directory gives
-    one ``bad_archive`` row at position 0.
+    Other members are ``not_utf8``, or ``damaged`` if they can't be unpacked, be it for their size.
+    An archive without a readable directory gives one ``bad_archive`` row at position 0.
     """
-    selected = (
-        _with_verdict(archives, scope)
-        .where("verdict = 'selected'")
-        .select("archive_id", "archive_year", "suffix", "zip_bytes")
-        .dropDuplicates(["archive_id"])
+    return (
+        unzip(archives, scope)
+        .where(~F.col("status").isin(*SKIPPED))
+        .select("archive_id", *MEMBER_SCHEMA.names)
+        .distinct()
     )
-    schema = StructType([*selected.drop("zip_bytes").schema, *from_arrow_schema(MEMBER_SCHEMA)])
-    return selected.mapInArrow(unzip_batches, schema)

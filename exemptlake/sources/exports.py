@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.sources.folders import Folder
 
 _LINE_END = "\r\n"
+_RENAMES_AT_ONCE = 64
 
 
 def _csv_field(column: str, sql_type: str) -> str:
@@ -38,9 +41,14 @@ def write_csv(rows: DataFrame, path: str) -> int:
         lines = rows.select(F.concat_ws(_LINE_END, F.when(opens_file, header), line))
     else:
         lines = rows.sparkSession.range(1, numPartitions=1).select(header)
-    lines.write.text(path, lineSep=_LINE_END)
-    for part in Folder(rows.sparkSession, path).glob("part-*.txt"):
-        part.rename(part.name.removesuffix(".txt") + ".csv")
+    # The text writer has no other ending than .txt, so the folder is complete only once renamed.
+    unmarked = lines.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.text(path, lineSep=_LINE_END)
+    folder = Folder(rows.sparkSession, path)
+    parts = folder.glob("part-*.txt")
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(Folder.rename, parts, (f"{part.name[:-4]}.csv" for part in parts)))
+    (folder / "_SUCCESS").claim()
     return count
 
 

@@ -7,7 +7,6 @@ typing, validation and matching.
 
 from __future__ import annotations
 
-import io
 import lzma
 import struct
 import sys
@@ -63,6 +62,7 @@ _ZIP_ERRORS = (
     lzma.LZMAError,
     struct.error,
     EOFError,
+    MemoryError,
     OSError,
     OverflowError,
     RuntimeError,
@@ -70,19 +70,27 @@ _ZIP_ERRORS = (
 )
 
 
-def _members(content: bytes) -> Iterator[dict]:
+def _unpack(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, max_bytes: int) -> dict:
+    if entry.file_size > max_bytes:
+        return {"status": "damaged"}
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        # Asking for a given length also bounds a member that lies about its size.
+        with archive.open(entry) as member:
+            return {"status": "ok", "xml_text": member.read(entry.file_size + 1).decode()}
+    except UnicodeDecodeError:
+        return {"status": "not_utf8"}
+    except _ZIP_ERRORS:
+        return {"status": "damaged"}
+
+
+def _members(content: pa.Buffer | None, max_bytes: int) -> Iterator[dict]:
+    try:
+        archive = zipfile.ZipFile(pa.BufferReader(content or b""))
     except _ZIP_ERRORS:
         yield {"position": 0, "status": "bad_archive"}
         return
     for position, entry in enumerate(archive.infolist(), start=1):
-        try:
-            unpacked = {"status": "ok", "xml_text": archive.read(entry).decode()}
-        except UnicodeDecodeError:
-            unpacked = {"status": "not_utf8"}
-        except _ZIP_ERRORS:
-            unpacked = {"status": "damaged"}
+        unpacked = _unpack(archive, entry, max_bytes)
         yield {"position": position, "member_name": entry.filename, **unpacked}
 
 
@@ -102,14 +110,14 @@ def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch
     return pa.record_batch(left.columns + right.columns, left.schema.names + right.schema.names)
 
 
-def unzip_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unzip_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``zip_bytes`` by one row of ``MEMBER_SCHEMA`` per member."""
     for batch in batches:
         archives = batch.drop_columns("zip_bytes")
         members = (
             {"row": row, **member}
             for row, content in enumerate(batch["zip_bytes"])
-            for member in _members(content.as_py())
+            for member in _members(content.as_buffer(), max_bytes)
         )
         for some in _in_bounded_lists(members):
             origins = archives.take([member["row"] for member in some])

@@ -2,28 +2,44 @@
 
 A Spark job can't safely overwrite the files that it reads, so every write goes to a new folder::
 
-    filings.parquet             the table as it was handed over, if it was
-    filings/00000001-upsert     rows that replace those with the same key
-    filings/00000002-full       the whole table; everything before it is superseded
-    personnel/00000001-append   rows with new keys
+    filings.parquet                     the table as it was handed over, if it was
+    filings/00000001-upsert             rows that replace those with the same key
+    filings/00000002-by-year-full       the whole table; everything before it is superseded
+    personnel/00000001-by-year-append   rows with new keys
 
-One job at a time may write a table. Any number may read it meanwhile.
+A ``by-year`` version has one folder per year, and every file is sorted by EIN. So a reader of some
+years opens only their files, and a reader of some EINs decodes only a few pages of each.
+
+One job at a time may change a given row, and a table may be replaced or compacted only while no
+other job writes it. Any number may read it meanwhile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exemptlake.schema import Table
 from exemptlake.session import scratch_path
-from exemptlake.sources.folders import Folder, complete_versions, version_number, write_version
+from exemptlake.sources.folders import (
+    Folder,
+    complete_versions,
+    version_number,
+    version_of_row,
+    write_version,
+)
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _HANDED_OVER = ".parquet"
+_BY_YEAR = "by-year"
 
 # Bloom filters let a reader of a few EINs skip nearly all row groups, as an index would.
-_EIN_FILTERS = {"parquet.bloom.filter.enabled#ein": "true"}
+_EIN_FILTERS = {
+    "parquet.bloom.filter.enabled#ein": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 
 # A table is rewritten once its pending changes are this large a share of it, in bytes.
 COMPACTION_SHARE = 0.1
@@ -62,13 +78,26 @@ class Warehouse:
         """
         settled, pending = _split_at_first_upsert(self.folders(table))
         rows = self._scan(table, settled)
-        if pending:
-            changes = self._scan(table, pending)
-            current = _newest_per_key(changes, table) if len(pending) > 1 else changes
-            untouched = rows.join(changes, list(table.key), "left_anti")
-            rows = current.unionByName(untouched)
-        derived = table.derived()
-        return rows.withColumns(derived) if derived else rows
+        if not pending:
+            return rows
+        changes = self._scan(table, pending, version=version_of_row(table.name))
+        current = _newest_per_key(changes, table) if len(pending) > 1 else changes
+        untouched = rows.join(changes, list(table.key), "left_anti")
+        return current.drop("version").unionByName(untouched)
+
+    def feed(self, table: Table) -> tuple[str, int]:
+        """A pattern for the table's folders now and all later changes, and their first version.
+
+        The pattern also matches superseded changes, whose versions are less. A branch has no feed.
+        """
+        if self._base:
+            raise ValueError("A branch can't be followed; follow its base")
+        start, version = f"{table.name}{_HANDED_OVER}", 0
+        for folder in self.folders(table):
+            if folder.name.endswith(_FULL):
+                start, version = f"{table.name}/{folder.name}", version_number(folder)
+        changes = (f"{table.name}/*-{kind}" for kind in (_APPEND, _UPSERT))
+        return (self.root / f"{{{start},{','.join(changes)}}}").path, version
 
     def greatest_id(self, table: Table, at_least: int = 0) -> int:
         """The greatest ``id``, or ``at_least``. Parquet statistics skip the rows below that."""
@@ -85,7 +114,7 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows``, one per key, in place of any stored row with the same key."""
-        self._commit(table, rows, _UPSERT if self.folders(table) else _FULL)
+        self._commit(table, rows, _UPSERT if self.folders(table) else _APPEND)
 
     def compact(self, table: Table, min_share: float = COMPACTION_SHARE) -> None:
         """Write the merged table as one folder, if its upserts have reached ``min_share`` of it.
@@ -97,28 +126,41 @@ class Warehouse:
         if pending and _size(pending) >= min_share * _size(settled):
             self.replace(table, self.read(table))
 
-    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], table.ddl).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*(folder.path for folder in folders))
+    def _scan(self, table: Table, folders: list[Folder], **more: Column) -> DataFrame:
+        added = table.derived() | more
+        flat = [folder.path for folder in folders if _BY_YEAR not in folder.name]
+        by_year = [folder.path for folder in folders if _BY_YEAR in folder.name]
+        parts = []
+        if flat:
+            parts.append(self.spark.read.schema(table.ddl).parquet(*flat).withColumns(added))
+        if by_year:
+            # The option lets one scan take year folders from several versions.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            rows = reader.schema(f"{table.ddl}, year smallint").parquet(*by_year)
+            parts.append(rows.withColumns(added | {table.year_column: F.col("year")}).drop("year"))
+        if not parts:
+            return self.spark.createDataFrame([], table.ddl).limit(0).withColumns(added)
+        return reduce(DataFrame.unionByName, parts)
 
     def _commit(self, table: Table, rows: DataFrame, kind: str) -> None:
         typed = rows.selectExpr(*(f"CAST({name} AS {to})" for name, to in table.types.items()))
+        typed, partition = typed.withColumns(table.derived()), []
+        # Upserts stay small until they are compacted, and aren't worth a file for every year.
+        if table.year_column and kind != _UPSERT:
+            typed, partition = typed.withColumn("year", F.col(table.year_column)), ["year"]
+            kind = f"{_BY_YEAR}-{kind}"
+        if "ein" in table.columns:
+            typed = typed.sortWithinPartitions(*partition, "ein")
         inherited = self._base.folders(table) if self._base else []
         versions = (folder for folder in inherited if not folder.name.endswith(_HANDED_OVER))
         after = max(map(version_number, versions), default=0)
-        writer = typed.withColumns(table.derived()).write.options(**_EIN_FILTERS)
+        writer = typed.write.partitionBy(partition).options(**_EIN_FILTERS)
         write_version(writer, self.root / table.name, kind, after)
 
 
 def _newest_per_key(changes: DataFrame, table: Table) -> DataFrame:
-    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("_version"))
-    return (
-        changes.withColumn("_version", F.substring_index("_metadata.file_path", "/", -2))
-        .withColumn("_age", F.row_number().over(newest_first))
-        .where("_age = 1")
-        .select(*table.columns)
-    )
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("version")))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def _split_at_first_upsert(folders: list[Folder]) -> tuple[list[Folder], list[Folder]]:

@@ -6,62 +6,45 @@ twice is the same as doing it once. None uses a watermark: input can be years la
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from exemptlake.schema import Table
-from exemptlake.session import SHUFFLE_SETTING, scratch_path, shuffle_partitions
-from exemptlake.sources.folders import Folder, file_stream
+from exemptlake.session import SHUFFLE_SETTING, shuffle_partitions
+from exemptlake.sources.folders import file_stream, version_of_row
 from exemptlake.sources.warehouse import Warehouse
 
+BYTES_PER_BATCH = 64 * 1024**3
 _BATCHES_PER_COMPACTION = 20
-_INPUT_BYTES_PER_STATE_PARTITION = 128_000_000
 
 
-def watch_folder(spark: SparkSession, table: Table, path: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``table`` as a stream, from Parquet files as they appear under ``path``."""
-    reader = file_stream(spark, files_per_batch).schema(table.ddl)
-    return reader.parquet(path).withColumns(table.derived())
+def follow(warehouse: Warehouse, table: Table, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """What ``table`` holds, and all that is landed in it, appended or upserted later, as a stream.
 
-
-def replay(warehouse: Warehouse, table: Table, batches: int) -> DataFrame:
-    """All rows that ``table`` holds now, as a stream of about ``batches`` batches.
-
-    This is how a streaming job catches up on history while committing as it goes. A table that is
-    one folder of enough files is read in place; any other is first copied into enough files.
+    Files are read in place, and a batch has at least one. A row that is written again comes again,
+    with a greater ``version``. Rewrites of the whole table are passed over until the next start,
+    and deleted rows aren't taken back.
     """
-    spark = warehouse.spark
-    folders = warehouse.folders(table)
-    if len(folders) == 1 and len(folders[0].glob("*.parquet")) >= batches:
-        (folder,) = folders
-    else:
-        folder = Folder(spark, scratch_path(spark, table.name))
-        rows = warehouse.read(table).select(*table.columns)
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-    files_per_batch = math.ceil(len(folder.glob("*.parquet")) / batches)
-    return watch_folder(spark, table, folder.path, files_per_batch)
+    pattern, first_version = warehouse.feed(table)
+    reader = file_stream(warehouse.spark, bytes_per_batch).option("recursiveFileLookup", True)
+    rows = reader.schema(table.ddl).parquet(pattern)
+    rows = rows.withColumns({**table.derived(), "version": version_of_row(table.name)})
+    return rows.where(F.col("version") >= first_version)
 
 
 @contextmanager
-def state_sized_for(warehouse: Warehouse, *tables: Table) -> Iterator[None]:
-    """Give the streams started inside no more state partitions than replaying ``tables`` needs.
-
-    Spark never merges these partitions, and each one writes files in every batch, even if empty.
-    """
-    spark = warehouse.spark
-    size = sum(folder.size() for table in tables for folder in warehouse.folders(table))
-    needed = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_STATE_PARTITION)
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that first start inside so many partitions of state, for good."""
     configured = shuffle_partitions(spark)
-    with ExitStack() as afterward:
-        if needed < configured:
-            spark.conf.set(SHUFFLE_SETTING, needed)
-            afterward.callback(spark.conf.set, SHUFFLE_SETTING, configured)
+    spark.conf.set(SHUFFLE_SETTING, count)
+    try:
         yield
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, configured)
 
 
 def start_stream(

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from exemptlake.jobs.filings import judge_documents, upsert_filings
-from exemptlake.jobs.ledger import REJECTIONS, clock, report_rejections
-from exemptlake.jobs.personnel import (
-    arriving_people,
-    filer_index,
-    judge_archives,
-    report_bad_members,
-)
+from exemptlake.jobs.ledger import clock, report_rejections
+from exemptlake.jobs.personnel import arriving_people, bad_members, filer_index, judge_archives
 from exemptlake.operators.merge import assign_ids, merge_arrivals
-from exemptlake.schema import FILINGS, ORG_DOCUMENTS, ORGANIZATIONS, PERSONNEL, Table
+from exemptlake.schema import (
+    FILINGS,
+    ORG_DOCUMENTS,
+    ORGANIZATIONS,
+    PERSONNEL,
+    RETURN_ARCHIVES,
+    Table,
+)
 from exemptlake.session import materialize
 from exemptlake.sources.archives import RECENT_ARCHIVES, ArchiveScope
 from exemptlake.sources.warehouse import Warehouse
@@ -45,8 +47,7 @@ def stream_filing_upserts(
         accepted = rows.where("reason IS NULL")
         warehouse.upsert(FILINGS, upsert_filings(stored, accepted, greatest_id, clock(now)))
 
-    tables = [FILINGS, REJECTIONS]
-    return start_stream(warehouse, "filing_upserts", documents, commit, tables, every)
+    return start_stream(warehouse, "filing_upserts", documents, commit, [FILINGS], every)
 
 
 def _greatest_id_at_first_start(warehouse: Warehouse) -> int:
@@ -76,12 +77,12 @@ def stream_personnel(
     filers = materialize(filer_index(organizations, filings, personnel.where(~is_streamed)))
 
     def commit(batch: DataFrame) -> None:
-        members = judge_archives(batch, filers, scope)
-        report_bad_members(warehouse, members)
+        members = materialize(judge_archives(batch, filers, scope))
+        report_rejections(warehouse, RETURN_ARCHIVES, bad_members(members))
         streamed = warehouse.read(PERSONNEL).where(is_streamed)
         changes = merge_arrivals(streamed, arriving_people(members), PERSONNEL.unique)
         greatest_id = warehouse.greatest_id(PERSONNEL, at_least=first_greatest)
         numbered = assign_ids(changes, greatest_id, PERSONNEL.unique)
         warehouse.upsert(PERSONNEL, numbered.withColumn("ingested_at", F.lit(clock(now))))
 
-    return start_stream(warehouse, "personnel", archives, commit, [PERSONNEL, REJECTIONS], every)
+    return start_stream(warehouse, "personnel", archives, commit, [PERSONNEL], every)

@@ -64,13 +64,16 @@ PAY_ALERTS = Table(
 def stream_latest_filings(
     warehouse: Warehouse, filings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``latest_filing_snapshot``: each stored organization's latest plausible filing."""
-    newest = F.max(F.struct("tax_prd_yr", "tax_prd", "id", "totrevenue", "margin_pct"))
+    """Keep ``latest_filing_snapshot``: each stored organization's latest plausible filing.
+
+    A refreshed filing replaces its earlier version, if it is still plausible.
+    """
+    newest = F.max(F.struct("tax_prd_yr", "tax_prd", "id", "version", "totrevenue", "margin_pct"))
     latest = filings.where(is_plausible()).groupBy("ein").agg(newest.alias("filing"))
 
     def commit(batch: DataFrame) -> None:
         changed = materialize(batch).select("ein", "filing.*").withColumnRenamed("id", "filing_id")
-        owners = narrow_to_keys(warehouse.read(ORGANIZATIONS), changed, ["ein"])
+        owners = narrow_to_keys(warehouse.read(ORGANIZATIONS), changed, ["ein"], only_if_cheap=True)
         warehouse.upsert(LATEST_FILINGS, owners.join(changed, "ein"))
 
     return start_stream(warehouse, "latest_filings", latest, commit, [LATEST_FILINGS], every)

@@ -4,12 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from exemptlake import Warehouse, build_session
 from exemptlake.operators.ordering import HEAVY_GROUP_SETTING
 from exemptlake.plans.catalog import QUERIES
 from tests.awkward import awkward_tables
-from tests.support import Result, plan_of, rows_of, sample_dir, write_tables
+from tests.support import Result, assert_scalable, plan_of, rows_of, sample_dir, write_tables
 
 # With groups of this size counted as heavy, small tables take the path for skewed ones.
 FEW_ROWS = "12"
@@ -30,6 +31,26 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def check_every_step(spark):
+    """Check the plan of all that a job checkpoints or writes, in whichever test it runs."""
+    frame_type = type(spark.range(0))
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def checked_checkpoint(frame):
+        assert_scalable(plan_of(frame))
+        return checkpoint(frame)
+
+    def checked_parquet(writer, path):
+        assert_scalable(plan_of(writer._df))
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", checked_checkpoint)
+        patch.setattr(DataFrameWriter, "parquet", checked_parquet)
+        yield
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for the length of one test."""

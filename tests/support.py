@@ -66,6 +66,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(plan: str) -> None:
+    """Refuse joins without keys, and Python that takes one row at a time."""
+    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_operator not in plan, plan
+
+
 def sample_dir(scale: str) -> str:
     """The folder of sample tables of one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

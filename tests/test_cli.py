@@ -5,7 +5,9 @@ import json
 
 import pytest
 
+from exemptlake import Warehouse
 from exemptlake.cli import main
+from exemptlake.streaming.snapshots import LATEST_FILINGS
 from tests.builders import archive, document, officer, search_page, xml_return
 
 EIN = "010000001"
@@ -29,7 +31,9 @@ def test_commands_build_a_warehouse_and_report_on_it(spark, tables, tmp_path, ca
     run("enrich", "--limit", 5)
     run("backfill")
     run("load-personnel", "--years", 2023)
-    run("analyze", "exemptlake.models.analysts:CHECKLIST")
+    run("analyze", "tests.analysts:STEADY")
+    run("stream", "latest-filings", "--state-partitions", 2)
+    assert Warehouse(spark, tmp_path / "warehouse").read(LATEST_FILINGS).first().ein == EIN
     run("compact")
 
     run("export", tmp_path / "csv", "--single-file")

@@ -1,6 +1,7 @@
 """The batch jobs' options, ledger rows, reports and behaviour after a stop."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
 
@@ -8,15 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from exemptlake import Warehouse
+from exemptlake.analytics.commentary import analysis_backlog
 from exemptlake.jobs.analyses import write_ai_analyses
 from exemptlake.jobs.backfill import backfill_filing_fields
 from exemptlake.jobs.filings import enrich_filings, unenriched_orgs
 from exemptlake.jobs.integrity import VIOLATIONS, cascade_delete, check_constraints
-from exemptlake.jobs.ledger import REJECTIONS, RunTotals
+from exemptlake.jobs.ledger import REJECTIONS, Run, RunTotals
 from exemptlake.jobs.organizations import ingest_organizations
-from exemptlake.jobs.personnel import ARCHIVE_LOADS, load_personnel
+from exemptlake.jobs.personnel import ARCHIVE_LOADS, load_personnel, load_personnel_by_year
 from exemptlake.jobs.rebuild import rebuild_from_landing
-from exemptlake.models.analysts import CHECKLIST, Analyst, Reply
+from exemptlake.models.analysts import Analyst, Reply
 from exemptlake.plans import loads
 from exemptlake.schema import (
     AI_ANALYSES,
@@ -29,7 +31,8 @@ from exemptlake.schema import (
     RETURN_ARCHIVES,
     SEARCH_PAGES,
 )
-from exemptlake.sources.archives import ArchiveScope, read_archive_folder
+from exemptlake.sources.archives import ArchiveScope, read_archive_folder, select_archives
+from tests.analysts import STEADY
 from tests.builders import (
     LANDED,
     NOW,
@@ -144,11 +147,54 @@ def test_personnel_load_from_zip_files_can_be_repeated(spark, warehouse_with, tm
         load_personnel(warehouse, archives, scope=scope)
         assert column_of(warehouse.read(PERSONNEL), "person_name") == ["Pat A"]
 
-    assert column_of(warehouse.read(REJECTIONS), "reason") == ["bad_archive", "malformed"]
+    reasons = column_of(warehouse.read(REJECTIONS), "reason")
+    assert reasons == ["bad_archive", "malformed", "too_large"]
+    assert column_of(select_archives(archives, scope), "verdict")[-1] == "too_large"
+    assert column_of(warehouse.read(JOB_RUNS), "orgs_errored") == [3, 3]
     counts = warehouse.read(ARCHIVE_LOADS).where("members > 0").drop("archive_id").collect()
     assert sorted(counts) == [(1, 0, 2, 1, 0, 1, 2, 1), (2, 0, 2, 0, 1, 1, 0, 0)]
 
 
+@pytest.mark.parametrize("root", ["here", "moved there"])
+def test_the_earliest_drop_of_a_zip_file_wins_wherever_it_lies(warehouse_with, tmp_path, root):
+    warehouse = warehouse_with(organizations=[organization(A)], filings=[filing(1, A, "202212")])
+    for drop in (4, 6, 1, 3, 5, 2):
+        folder = tmp_path / root / f"drop_{drop:07d}" / "2023"
+        folder.mkdir(parents=True)
+        content = zipped([xml_return(A, 2022, officer("Pat A", drop))])
+        (folder / "2023_TEOS_XML_01A.zip").write_bytes(content)
+    load_personnel(warehouse, read_archive_folder(warehouse.spark, str(tmp_path / root)))
+    assert column_of(warehouse.read(PERSONNEL), "compensation") == [1]
+
+
+def test_a_stopped_personnel_load_keeps_the_counts_and_rejections_of_its_commits(warehouse_with):
+    first, second = (xml_return(A, 2022, officer("Pat A", n), officer(f"P{n}")) for n in (1, 2))
+    warehouse = warehouse_with(
+        organizations=[organization(A)],
+        filings=[filing(1, A, "202212")],
+        return_archives=[
+            *[archive(1, 2023, [second, " " * 10**7], "02A")] * 2,
+            archive(2, 2023, [first]),
+            archive(3, 2023, [], zip_bytes=None),
+            archive(4, 2024, ["no XML"]),
+        ],
+    )
+    landed, scope = warehouse.read(RETURN_ARCHIVES), ArchiveScope(max_member_bytes=10**6)
+    next(load_personnel_by_year(warehouse, landed, scope=scope, archives_per_commit=1))
+    assert len(warehouse.folders(ARCHIVE_LOADS)) == 2
+    assert column_of(warehouse.read(ARCHIVE_LOADS), "inserted", order="archive_id") == [1, 2]
+    assert column_of(warehouse.read(PERSONNEL), "compensation") == [0, 0, 1]
+    assert rejections(warehouse) == [(1, 2, "damaged"), (3, 0, "missing")]
+
+
+def test_runs_that_overlap_all_reach_the_ledger_with_their_whole_counts(warehouse_with):
+    warehouse = warehouse_with()
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda job: Run(warehouse, job, NOW).close(3 * 10**9, 0), "abcd"))
+    runs = warehouse.read(JOB_RUNS).select("id", "status", "orgs_processed")
+    assert sorted(runs.collect()) == [(number, "done", 3 * 10**9) for number in (1, 2, 3, 4)]
+
+
 @pytest.mark.parametrize("resume_on", ["archive_year", None])
 def test_amendments_can_add_people_to_a_loaded_year(warehouse_with, resume_on):
     amended = xml_return(A, 2022, officer("Pat A", "2"), officer("Sam B", "3"))
@@ -253,6 +299,27 @@ def test_analyses_are_written_once_and_replaced_when_stale(warehouse_with):
     assert (second.insights, second.raw_response) == (None, "Well...")
     assert second.cost_usd == Decimal("0.0045")
 
-    assert write_ai_analyses(warehouse, CHECKLIST, now=LATER) == RunTotals(2, 1, 0)
+    assert write_ai_analyses(warehouse, STEADY, now=LATER) == RunTotals(2, 1, 0)
     flags = column_of(warehouse.read(AI_ANALYSES), "flags", order="filing_id")
-    assert flags == ["[]", None, '["deficit"]']
+    assert flags == ["[]", None, '["checked"]']
+
+
+def test_a_failing_call_loses_no_other_reply_and_the_backlog_empties(warehouse_with):
+    implausible = filing(2, A, "202312", expenses=10**9)
+    warehouse = warehouse_with(
+        organizations=[organization(A), organization(B, "Unlucky")],
+        filings=[filing(1, A, "202212"), implausible, filing(3, B, "202212")],
+    )
+
+    def complete(prompts):
+        if "Unlucky" in prompts[0]:
+            raise ConnectionError
+        return STEADY.complete(prompts)
+
+    def backlog():
+        tables = map(warehouse.read, (FILINGS, ORGANIZATIONS, AI_ANALYSES))
+        return column_of(analysis_backlog(*tables), "filing_id")
+
+    flaky = Analyst("flaky", complete, prompts_per_call=1)
+    assert write_ai_analyses(warehouse, flaky, tasks=1) == RunTotals(1, 1, 1) and backlog() == [3]
+    assert write_ai_analyses(warehouse, STEADY) == RunTotals(2, 1, 0) and backlog() == []

@@ -3,13 +3,19 @@
 import pytest
 
 from exemptlake import Warehouse
+from exemptlake.jobs.filings import judge_documents
+from exemptlake.operators.joins import narrow_to_keys
 from exemptlake.plans import reports
 from exemptlake.plans.catalog import QUERIES
+from exemptlake.reports.filings import revenue_trend
 from exemptlake.reports.search import SearchFilters, search_organizations
-from exemptlake.schema import FILINGS, ORGANIZATIONS
-from tests.support import for_query, plan_of, write_tables
+from exemptlake.schema import FILINGS, ORG_DOCUMENTS, ORGANIZATIONS, RETURN_ARCHIVES, Table
+from exemptlake.sources.archives import ArchiveScope, read_archive_folder, unzip
+from tests.builders import zipped
+from tests.support import assert_scalable, for_query, plan_of, write_tables
 
 ROWS_WITHOUT_INPUT = {
+    "approx_distinct_people": 1,
     "archive_load_counts": 1,
     "check_constraints": 25,
     "coverage_funnel": 1,
@@ -27,8 +33,7 @@ def data_dir(tmp_path_factory):
 
 @for_query(*QUERIES)
 def test_query_runs_on_empty_tables_with_equi_joins_only(result, name):
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in result.plan
+    assert_scalable(result.plan)
     assert len(result.rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
@@ -49,3 +54,49 @@ def test_top_lists_are_cut_before_their_shuffle(spark, awkward_dir):
 )
 def test_histories_take_one_shuffle(spark, awkward_dir, query):
     assert plan_of(QUERIES[query](spark, awkward_dir)).count("Exchange") == 1
+
+
+def scanned(frame, metric):
+    """Compute the frame, and return a metric of its first scan."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(metric).value()
+
+
+def test_the_trend_prunes_years_in_written_and_handed_over_tables(spark, awkward_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", "2000")
+    warehouse = Warehouse(spark, awkward_dir).branch()
+
+    def plan():
+        return plan_of(revenue_trend(*map(warehouse.read, (FILINGS, ORGANIZATIONS)), 2026))
+
+    assert "GreaterThanOrEqual(tax_prd,2021)" in plan()
+    warehouse.replace(FILINGS, warehouse.read(FILINGS))
+    assert ">= 2021" in plan().partition("PartitionFilters: [")[2].partition("]")[0]
+
+
+def test_a_small_batch_reads_little_of_a_long_history(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    warehouse, history = Warehouse(spark, tmp_path), Table("history", {"ein": "string"}, ("ein",))
+    warehouse.append(history, spark.range(0, 10**6, 1, 2).selectExpr("id % 50000 AS ein"))
+    touched = narrow_to_keys(warehouse.read(history), spark.sql("SELECT '123' AS ein"), ["ein"])
+    assert scanned(touched, "numOutputRows") <= 50_000 and touched.count() == 20
+
+
+def test_archives_are_unzipped_where_they_are_read(spark, awkward_dir):
+    assert "Exchange" not in plan_of(unzip(Warehouse(spark, awkward_dir).read(RETURN_ARCHIVES)))
+
+
+def test_zip_files_of_other_years_are_not_opened(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    for year in ("2023", "2024", "2025"):
+        (tmp_path / year).mkdir()
+        (tmp_path / year / f"{year}_TEOS_XML_01A.zip").write_bytes(zipped(["text"]))
+    members = unzip(read_archive_folder(spark, str(tmp_path)), ArchiveScope(years=[2024]))
+    assert scanned(members, "numFiles") == 1
+
+
+def test_only_wanted_documents_are_parsed(spark, awkward_dir):
+    tables = map(Warehouse(spark, awkward_dir).read, (ORG_DOCUMENTS, ORGANIZATIONS))
+    above, _, below = plan_of(judge_documents(*tables)).partition("LeftSemi")
+    assert "parseJson" in above and "body" in below and "parseJson" not in below

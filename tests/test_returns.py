@@ -37,7 +37,7 @@ def test_zip_members(result, data_dir):
 def test_a_large_archive_is_handed_back_in_bounded_batches(monkeypatch):
     monkeypatch.setattr(unpacking, "BATCH_CHARACTERS", 250)
     archives = arrow_table(RETURN_ARCHIVES, [archive(1, 2023, ["x" * 100] * 10)])
-    batches = list(unpacking.unzip_batches(archives.to_batches()))
+    batches = list(unpacking.unzip_batches(archives.to_batches(), max_bytes=100))
     assert [batch.num_rows for batch in batches] == [3, 3, 3, 1]
 
 

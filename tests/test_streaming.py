@@ -9,7 +9,7 @@ import pytest
 from exemptlake import Warehouse, schema
 from exemptlake.sources.archives import read_archive_folder
 from exemptlake.streaming import loads, monitors, snapshots
-from exemptlake.streaming.arrivals import replay, start_stream, state_sized_for, watch_folder
+from exemptlake.streaming.arrivals import follow, start_stream, state_partitions
 from tests.builders import (
     document,
     filing,
@@ -30,9 +30,9 @@ class Inbox:
     """A folder into which a test delivers rows of one table."""
 
     def __init__(self, spark, table, parent):
-        self._table, self._folder = table, parent / f"inbox-{table.name}"
+        self._table, self._folder = table, parent / f"{table.name}.parquet"
         self._folder.mkdir()
-        self.stream = watch_folder(spark, table, str(self._folder), files_per_batch=1)
+        self.stream = follow(Warehouse(spark, parent), table, bytes_per_batch=1)
 
     def deliver(self, *rows):
         path = self._folder / f"{uuid.uuid4()}.parquet"
@@ -61,27 +61,31 @@ def batch_sizes(warehouse, rows):
     return sorted(sizes)
 
 
-def test_a_single_file_is_replayed_in_several_batches(warehouse_with):
+def test_a_warehouse_is_followed_in_place_through_its_writes(warehouse_with):
     warehouse = warehouse_with(filings=[filing(n, str(n), "202212") for n in range(10)])
-    assert batch_sizes(warehouse, replay(warehouse, schema.FILINGS, batches=3)) == [2, 4, 4]
+    stored, stream = warehouse.read(schema.FILINGS), follow(warehouse, schema.FILINGS)
+    assert batch_sizes(warehouse, stream) == [10]
+    warehouse.upsert(schema.FILINGS, stored.where("id < 2"))
+    warehouse.compact(schema.FILINGS, min_share=0)
+    warehouse.append(schema.FILINGS, stored.where("id = 9").withColumn("id", stored.id + 1))
+    assert batch_sizes(warehouse, stream) == [3]
+    assert batch_sizes(warehouse.branch(), follow(warehouse, schema.FILINGS)) == [11]
 
 
-def test_a_folder_of_files_is_replayed_in_place(spark, tmp_path, monkeypatch):
-    monkeypatch.delattr("exemptlake.streaming.arrivals.scratch_path")
+def test_batches_are_bounded_in_bytes(spark, tmp_path):
     spark.range(0, 10, 1, 5).write.parquet(str(tmp_path / "filings.parquet"))
+    largest = max(file.stat().st_size for file in tmp_path.glob("filings.parquet/part-*"))
     warehouse = Warehouse(spark, tmp_path)
-    assert batch_sizes(warehouse, replay(warehouse, schema.FILINGS, batches=3)) == [2, 4, 4]
+    assert batch_sizes(warehouse, follow(warehouse, schema.FILINGS, 2 * largest)) == [2, 4, 4]
 
 
-def test_a_small_replay_gets_few_state_partitions(spark, warehouse, setting):
-    setting("spark.sql.shuffle.partitions", "5000")
-    filings = replay(warehouse, schema.FILINGS, batches=1)
-    with state_sized_for(warehouse, schema.FILINGS):
-        stream = snapshots.stream_latest_filings(warehouse, filings)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+def test_state_lies_on_disk_in_the_partitions_asked_for(spark, warehouse):
+    with state_partitions(spark, 3):
+        stream = snapshots.stream_latest_filings(warehouse, follow(warehouse, schema.FILINGS))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     stream.awaitTermination()
     (state,) = stream.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
 
 
 def test_a_file_with_an_old_date_is_still_read(warehouse, inbox):
@@ -99,7 +103,7 @@ def test_an_earlier_archive_wins_even_if_it_comes_late(spark, warehouse, stop_at
         (folder / f"{year}_TEOS_XML_01A.zip").write_bytes(zipped([xml_return(A, 2022, *officers)]))
 
     def run():
-        archives = read_archive_folder(spark, str(tmp_path / "zips"), files_per_batch=1)
+        archives = read_archive_folder(spark, str(tmp_path / "zips"), bytes_per_batch=1)
         loads.stream_personnel(warehouse, archives).awaitTermination()
 
     deliver(2024, officer("Pat A", "2"))
