@@ -5,10 +5,13 @@ finish time is its source's cumulative size divided by the source's weight. All
 together by that time, and cut where the budget is used up. Every prefix of the mix thus follows
 the weights, and a source that runs out leaves its share to the others, again by weight.
 
-Documents are taken whole, so a source misses its target by about one document. Every row counts,
-repeated ones and those without an id too. A null source is one more source. Documents of null or
-zero size, and sources without a positive weight, are never taken. Results depend on the seed, but
-not on the order or partitioning of the input. Empty input gives an empty result.
+Documents are taken whole. As in worst-case fair queueing (Bennett and Zhang, 1996), none is taken
+that would start after its source has reached its target. So a source misses its target by less
+than one of its own documents, however large those of other sources are.
+
+Every row counts, repeated ones and those without an id too. A null source is one more source.
+Documents of null or zero size, and sources without a positive weight, are never taken. Results
+depend on the seed, but not on the order or partitioning of the input. No rows give no result.
 """
 
 from __future__ import annotations
@@ -123,6 +126,7 @@ def mix_sources(
         .withColumn("weight", F.greatest("weight", F.lit(0.0)))
     )
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    sources = _with_targets(sources, budget, max_epochs)
 
     queued = (
         sized.where("size > 0")
@@ -131,10 +135,10 @@ def mix_sources(
     )
     queues = sums_before(queued, ["source"], ["epoch", "draw", "key"], ahead=F.col("size"))
     timed = materialize(
-        look_up(queues, sources.where("weight > 0"), ["source"], "inner").selectExpr(
-            "key", "size", "epoch", "draw", "(ahead + size) / weight AS finish"
-        )
+        look_up(queues, sources, ["source"], "inner")
+        .where("ahead < target")
+        .selectExpr("key", "size", "epoch", "draw", "(ahead + size) / weight AS finish")
     )
     merged = sums_before(timed, [], ["finish", "draw", "key"], mix_offset=F.col("size"))
     picks = merged.where(F.expr("mix_offset + size") <= budget).select("key", "epoch", "mix_offset")
-    return Mix(rows, sized, _with_targets(sources, budget, max_epochs), picks, id_column)
+    return Mix(rows, sized, sources, picks, id_column)

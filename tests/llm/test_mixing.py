@@ -3,8 +3,6 @@
 from collections import Counter
 from itertools import accumulate, cycle
 
-import pytest
-
 from exemptlake.llm import queries
 from exemptlake.llm.mixing import mix_sources
 from tests.llm.corpus import DOCUMENTS, odd_documents
@@ -68,6 +66,13 @@ def test_every_prefix_follows_the_weights_whatever_the_partitioning(spark):
     assert mixed(docs.repartition(3)) == order != mixed(docs, seed=1)
 
 
+def test_a_huge_document_does_not_push_another_source_past_its_target(spark):
+    rows = [(0, "word " * 1000, "a"), *((number, "word", "b") for number in range(1, 1001))]
+    weights = spark.createDataFrame([("a", 1), ("b", 1)], "source string, weight int")
+    mix = mix_sources(spark.createDataFrame(rows, DOCUMENTS), weights, budget_share=0.5)
+    assert mix.documents().where("source = 'b'").count() == 500
+
+
 def test_odd_rows(odd_docs):
     mix = queries.standard_mix(odd_docs)
     report, taken = mix.report().collect(), mix.documents().orderBy("mix_offset").collect()
