@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exemptlake.llm import queries
 from exemptlake.llm.jaccard_join import drop_near_duplicates
-from exemptlake.session import write_and_reread
+from exemptlake.session import scratch_tables, write_and_reread
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +50,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, through Parquet tables in the shared folder."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_and_reread(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch_tables(spark) as stored:
+        for stage in earlier:
+            docs = stored(stage(spark, docs, sf_dir))
+        return write_and_reread(last(spark, docs, sf_dir))
