@@ -171,8 +171,8 @@ def _scaled_features(examples: DataFrame, vocabulary: Vocabulary, ratios: np.nda
 def fit_toxicity_model(
     examples: DataFrame,
     *,
-    orders: Sequence[int] = (3, 4, 5),
-    min_evidence: float = 16.0,
+    orders: Sequence[int] = (3, 5, 7),
+    min_evidence: float = 6.63,
     max_features: int = 100_000,
     penalty: float = 3.0,
     max_iterations: int = 60,
@@ -180,8 +180,8 @@ def fit_toxicity_model(
     """Fit to the result of ``labelled_texts``, in which 1 means toxic. Every row is an example.
 
     An n-gram becomes a feature if the G statistic of its counts reaches ``min_evidence``, which by
-    default is four standard deviations. Without that test and the elastic-net ``penalty``, the
-    thousands of chance n-grams in a long text would drown its few toxic words.
+    default is the 1% level. Without that test and the elastic-net ``penalty``, the thousands
+    of chance n-grams in a long text would drown its few toxic words.
     """
     examples = examples.select("label", "text")
     buckets, ratios = _telling_ratios(_count_ngrams(examples, orders), min_evidence, max_features)
