@@ -12,7 +12,7 @@ from exemptlake.jobs.ledger import Run, RunTotals, report_rejections
 from exemptlake.operators.joins import broadcast_if_few
 from exemptlake.operators.merge import merge_arrivals
 from exemptlake.schema import ORGANIZATION_FIELDS, ORGANIZATIONS, SEARCH_PAGES
-from exemptlake.session import materialize
+from exemptlake.session import materialize, materialize_with_totals
 from exemptlake.sources.search_pages import (
     HEALTH_CHARITIES,
     LISTING,
@@ -55,15 +55,13 @@ def ingest_organizations(
         scope = replace(scope, states=(state.upper(),))
     run = Run(warehouse, JOB, now, states=",".join(scope.states), dry_run=dry_run)
     if dry_run:
-        counts = materialize(count_by_state(pages, scope))
-        (total,) = counts.agg(F.sum("records")).first()
+        counts, (total,) = materialize_with_totals(count_by_state(pages, scope), "sum(records)")
         return IngestResult(run.close(total, 0, status="dry_run"), state_counts=counts)
 
     records = materialize(map_organizations(scan_search_pages(pages, scope)))
-    listings = materialize(listing_outcomes(records))
-    written, errored, refused_listings = listings.selectExpr(
-        "coalesce(sum(written), 0)", "coalesce(sum(errored), 0)", "count_if(NOT accepted)"
-    ).first()
+    listings, (written, errored, refused_listings) = materialize_with_totals(
+        listing_outcomes(records), "sum(written)", "sum(errored)", "count_if(NOT accepted)"
+    )
     lost = listings.where("NOT accepted").selectExpr(*LISTING, "'listing_refused' AS fate")
     records = records.join(broadcast_if_few(lost, refused_listings), list(LISTING), "left")
     records = records.withColumn("reason", F.coalesce("problem", "fate"))

@@ -70,11 +70,11 @@ def narrow_to_keys(
     pushed into the scan, a medium one is broadcast, and a large one is joined by a shuffle, unless
     ``only_if_cheap`` says to keep all rows then. ``batch`` should be materialized.
     """
-    sample = batch.select(*key).take(_MAX_PUSHED_KEYS + 1)
-    size = len(sample) if len(sample) <= _MAX_PUSHED_KEYS else batch.count()
+    size = batch.count()
     if size <= _MAX_PUSHED_KEYS:
+        keys = batch.select(*key).collect()
         for name in key:
-            values = {row[name] for row in sample}
+            values = {row[name] for row in keys}
             is_listed = F.col(name).isin(*values - {None})
             table = table.where(is_listed | F.isnull(name) if None in values else is_listed)
     elif size > MAX_BROADCAST_ROWS and only_if_cheap:

@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from exemptlake.sources.folders import Folder
 
@@ -95,6 +96,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with_totals(rows: DataFrame, *totals: str) -> tuple[DataFrame, list[int]]:
+    """Materialize ``rows``, and take some counts or sums, given as SQL, in the same pass."""
+    observation = Observation()
+    rows = materialize(rows.observe(observation, *(F.expr(total).alias(total) for total in totals)))
+    return rows, [observation.get[total] or 0 for total in totals]
+
+
 def write_and_reread(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a table, whose true size Spark knows.
 

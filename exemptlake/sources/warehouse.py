@@ -102,7 +102,8 @@ class Warehouse:
     def greatest_id(self, table: Table, at_least: int = 0) -> int:
         """The greatest ``id``, or ``at_least``. Parquet statistics skip the rows below that."""
         above = self._scan(table, self.folders(table)).where(F.col("id") > at_least)
-        return above.agg(F.max("id")).first()[0] or at_least
+        greatest = above.select("id").orderBy(F.desc("id")).first()
+        return greatest.id if greatest else at_least
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
