@@ -23,6 +23,8 @@ from exemptlake.llm.vectors import vectors_by_id
 from exemptlake.operators.ordering import top_per_group
 from exemptlake.session import materialize
 
+DEFAULT_RELAXATION = 2.0
+
 _INDEX_SCHEMA = (
     "dimensions int, shard int, ids array<bigint>, vectors array<double>, "
     "vantage_rows array<bigint>, shells array<double>"
@@ -80,7 +82,7 @@ def search_index(
     queries: DataFrame,
     k: int,
     *,
-    relaxation: float = 2.0,
+    relaxation: float = DEFAULT_RELAXATION,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     block_rows: int = 4096,
@@ -88,8 +90,8 @@ def search_index(
     """The ``k`` best vectors found for each query, other than the one with the query's own id.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and the inner product as ``score``;
-    ties go to the smaller id. A subtree is skipped when its least possible distance, multiplied by
-    ``relaxation``, exceeds that of the k-th best so far. With 1 the search is exact, and greater
+    ties go to the smaller id. A subtree is skipped if it couldn't beat the k-th best so far from
+    its least possible distance times ``relaxation``. With 1 the search is exact, and greater
     factors trade recall for speed.
     """
     if k < 1 or relaxation < 1:

@@ -1,8 +1,8 @@
 """The vantage-point tree of one shard, searched by a whole block of queries at once.
 
 See Yianilos, "Data structures and algorithms for nearest neighbor search in general metric spaces"
-(1993). An inner product is no metric, so the vectors get one more coordinate that lifts them onto
-a sphere, where a larger product means a smaller distance (Bachrach et al., 2014).
+(1993). An inner product is no metric, so the tree is built on the vectors' directions. The triangle
+inequality bounds a query's cosine with a subtree, and the subtree's lengths then bound the product.
 """
 
 from __future__ import annotations
@@ -21,20 +21,13 @@ def _distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
-def _lift(vectors: np.ndarray) -> np.ndarray:
-    """Scale all vectors alike into the unit ball, then raise each onto the unit sphere."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
-
-
 @dataclass(frozen=True)
 class VantageTree:
     """A balanced tree over the ``vectors``, which lie in the order of its leaves.
 
     Node ``n`` has the children ``2n + 1``, with the half of its vectors nearer to its vantage
     point, and ``2n + 2``. ``shells[child]`` holds the least and greatest distance of the child's
-    vectors from that point.
+    directions from that point.
     """
 
     ids: np.ndarray
@@ -45,7 +38,7 @@ class VantageTree:
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int) -> VantageTree:
         """Halve the vectors until at most ``leaf_rows`` are together, whatever their order."""
-        points, order = _lift(vectors), np.argsort(ids)
+        points, order = to_unit_length(vectors), np.argsort(ids)
         inner_nodes = 2 ** ((len(ids) - 1) // leaf_rows).bit_length() - 1
         vantages, shells = np.zeros(inner_nodes, np.int64), np.zeros((2 * inner_nodes + 1, 2))
 
@@ -70,22 +63,27 @@ class VantageTree:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, ids and inner products of up to ``k`` best other vectors for each query."""
         search = _Search(self, query_ids, queries, k, relaxation)
-        search.visit(0, 0, len(self.ids), np.arange(len(queries)))
+        search.visit(0, slice(0, len(self.ids)), np.arange(len(queries)))
         asking, rows, products = search.best()
         return query_ids[asking], self.ids[rows], products
 
 
 class _Search:
-    """What a block of queries has found in one tree so far."""
+    """What a block of queries has found in one tree so far.
+
+    It is steered by the products of the vectors with the queries' directions, as matrix products
+    give them. Candidates are kept with the most that such a product can be after rounding.
+    """
 
     def __init__(
         self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
     ) -> None:
-        self.tree, self.points = tree, _lift(tree.vectors)
-        self.ids, self.queries, self.k, self.relaxation = ids, queries, k, relaxation
-        self.directions = np.column_stack([to_unit_length(queries), np.zeros(len(queries))])
-        # The k greatest cosines of each query, the least of them first.
-        self.top_cosines = np.full((len(queries), k), -np.inf)
+        self.tree, self.ids, self.queries = tree, ids, queries
+        self.k, self.relaxation = k, relaxation
+        self.points, self.directions = to_unit_length(tree.vectors), to_unit_length(queries)
+        self.lengths = (tree.vectors * self.points).sum(axis=1)
+        # The least that each query's k greatest products can be, the least of them first.
+        self.floors = np.full((len(queries), k), -np.inf)
         self.pending: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.added = 0
 
@@ -96,38 +94,46 @@ class _Search:
         shells = self.tree.shells[2 * node + 1 : 2 * node + 3]
         return np.maximum(shells[:, :1] - distances, distances - shells[:, 1:])
 
-    def visit(self, node: int, start: int, end: int, asking: np.ndarray) -> None:
-        """Take each query to the nearer child, and then to the other if it is still in reach."""
+    def _ceilings(self, rows: slice, gaps: np.ndarray) -> np.ndarray:
+        """The greatest product that ``rows`` can have if they are the relaxed gaps away."""
+        distances = np.maximum(gaps - np.sqrt(ROUNDING), 0) * self.relaxation
+        cosines, lengths = 1 + ROUNDING - distances**2 / 2, self.lengths[rows]
+        return np.maximum(cosines * lengths.max(), cosines * lengths.min())
+
+    def visit(self, node: int, rows: slice, asking: np.ndarray) -> None:
+        """Take each query to the nearer child, and then to the other if that can do better."""
         if node >= len(self.tree.vantage_rows):
-            self._scan(start, end, asking)
+            self._scan(rows, asking)
             return
-        middle, gaps = (start + end) // 2, self._gaps(node, asking)
-        children = ((2 * node + 1, start, middle), (2 * node + 2, middle, end))
+        middle, gaps = (rows.start + rows.stop) // 2, self._gaps(node, asking)
+        halves = slice(rows.start, middle), slice(middle, rows.stop)
         is_inside = gaps[0] <= gaps[1]
-        for child, is_due in ((0, is_inside), (1, True), (0, ~is_inside)):
-            reach = _distances(self.top_cosines[asking, 0]) / self.relaxation
-            if len(going := asking[is_due & (gaps[child] <= reach + np.sqrt(ROUNDING))]):
-                self.visit(*children[child], going)
-
-    def _scan(self, start: int, end: int, asking: np.ndarray) -> None:
-        cosines = self.directions[asking] @ self.points[start:end].T
-        is_other = self.ids[asking, None] != self.tree.ids[start:end]
-        seen = np.hstack([self.top_cosines[asking], np.where(is_other, cosines, -np.inf)])
-        self.top_cosines[asking] = top = np.partition(seen, -self.k, axis=1)[:, -self.k :]
-        which, rows = np.nonzero(is_other & (cosines >= top[:, :1] - ROUNDING))
-        self.pending.append((asking[which], start + rows, cosines[which, rows]))
-        self.added += len(rows)
+        for side, is_due in ((0, is_inside), (1, True), (0, ~is_inside)):
+            has_hope = self._ceilings(halves[side], gaps[side]) >= self.floors[asking, 0]
+            if len(going := asking[is_due & has_hope]):
+                self.visit(2 * node + 1 + side, halves[side], going)
+
+    def _scan(self, rows: slice, asking: np.ndarray) -> None:
+        products = self.directions[asking] @ self.tree.vectors[rows].T
+        error = ROUNDING * self.lengths[rows]
+        is_other = self.ids[asking, None] != self.tree.ids[rows]
+        seen = np.hstack([self.floors[asking], np.where(is_other, products - error, -np.inf)])
+        self.floors[asking] = floors = np.partition(seen, -self.k, axis=1)[:, -self.k :]
+        ceilings = products + error
+        which, places = np.nonzero(is_other & (ceilings >= floors[:, :1]))
+        self.pending.append((asking[which], rows.start + places, ceilings[which, places]))
+        self.added += len(places)
         if self.added > _MAX_PENDING:
             self.best()
 
     def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keep each query's best ``k`` by exact product, then id: queries, rows and products."""
-        asking, rows, cosines = map(np.concatenate, zip(*self.pending, strict=True))
-        alive = cosines >= self.top_cosines[asking, 0] - ROUNDING
-        asking, rows, cosines = asking[alive], rows[alive], cosines[alive]
+        asking, rows, ceilings = map(np.concatenate, zip(*self.pending, strict=True))
+        alive = ceilings >= self.floors[asking, 0]
+        asking, rows, ceilings = asking[alive], rows[alive], ceilings[alive]
         products = paired_products(self.queries, asking, self.tree.vectors, rows)
         order = np.lexsort((self.tree.ids[rows], -products, asking))
         places = np.arange(len(order)) - np.searchsorted(asking[order], asking[order])
         kept = order[places < self.k]
-        self.pending, self.added = [(asking[kept], rows[kept], cosines[kept])], 0
+        self.pending, self.added = [(asking[kept], rows[kept], ceilings[kept])], 0
         return asking[kept], rows[kept], products[kept]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from exemptlake.llm import queries
-from exemptlake.llm.neighbours import build_index, search_index
+from exemptlake.llm.neighbours import DEFAULT_RELAXATION, build_index, search_index
 from exemptlake.llm.vantage_tree import VantageTree, _Search
 from tests.llm.corpus import EMBEDDINGS, UNUSABLE_VECTORS
 from tests.support import read_rows
@@ -59,9 +59,9 @@ def test_relaxation_skips_more_of_the_tree(monkeypatch):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     tree, scanned, scan = VantageTree.build(np.arange(4000), points, 32), [], _Search._scan
 
-    def counting_scan(search, start, end, asking):
-        scanned[-1] += (end - start) * len(asking) / (4000 * 200)
-        scan(search, start, end, asking)
+    def counting_scan(search, rows, asking):
+        scanned[-1] += (rows.stop - rows.start) * len(asking) / (4000 * 200)
+        scan(search, rows, asking)
 
     def search(relaxation):
         scanned.append(0)
@@ -73,6 +73,19 @@ def test_relaxation_skips_more_of_the_tree(monkeypatch):
     assert len(exact & relaxed) >= 0.9 * len(exact)
 
 
+@pytest.mark.parametrize("dimensions", [4, 16, 64])
+def test_default_relaxation_keeps_the_recall_when_lengths_differ(dimensions):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(8000, dimensions)) * random.lognormal(size=(8000, 1))
+    points[-1] *= 1e20
+    products = np.where(np.eye(200, 8000), -np.inf, points[:200] @ points.T)
+    best = {(query, other) for query in range(200) for other in np.argsort(products[query])[-20:]}
+    tree = VantageTree.build(np.arange(8000), points, 128)
+    for relaxation, recall in ((1, 1), (DEFAULT_RELAXATION, 0.9)):
+        found = tree.search(np.arange(200), points[:200], 20, relaxation)
+        assert len(best.intersection(zip(*found[:2], strict=True))) >= recall * len(best)
+
+
 def test_no_vectors_give_no_rows(spark):
     nothing = spark.createDataFrame([], EMBEDDINGS)
     assert search_index(build_index(nothing), nothing, 3).count() == 0
