@@ -12,7 +12,7 @@ from exemptlake.jobs.ledger import Run, RunTotals, report_rejections
 from exemptlake.operators.joins import broadcast_if_few
 from exemptlake.operators.merge import merge_arrivals
 from exemptlake.schema import ORGANIZATION_FIELDS, ORGANIZATIONS, SEARCH_PAGES
-from exemptlake.session import materialize, materialize_with_totals
+from exemptlake.session import materialize, materialize_with_totals, meanwhile
 from exemptlake.sources.search_pages import (
     HEALTH_CHARITIES,
     LISTING,
@@ -66,9 +66,9 @@ def ingest_organizations(
     records = records.join(broadcast_if_few(lost, refused_listings), list(LISTING), "left")
     records = records.withColumn("reason", F.coalesce("problem", "fate"))
 
-    report_rejections(warehouse, SEARCH_PAGES, records.where("reason IS NOT NULL"))
-    accepted = records.where("reason IS NULL")
-    changes = upsert_organizations(warehouse.read(ORGANIZATIONS), accepted, run.started_at)
+    rejected, accepted = records.where("reason IS NOT NULL"), records.where("reason IS NULL")
+    with meanwhile(report_rejections, warehouse, SEARCH_PAGES, rejected):
+        changes = upsert_organizations(warehouse.read(ORGANIZATIONS), accepted, run.started_at)
     warehouse.upsert(ORGANIZATIONS, changes)
     warehouse.compact(ORGANIZATIONS)
     return IngestResult(run.close(written, errored))

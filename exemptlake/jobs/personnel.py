@@ -20,7 +20,7 @@ from exemptlake.jobs.ledger import Run, report_rejections
 from exemptlake.operators.joins import look_up
 from exemptlake.operators.merge import assign_ids, fold_arrivals
 from exemptlake.schema import FILINGS, ORGANIZATIONS, PERSONNEL, RETURN_ARCHIVES, Table
-from exemptlake.session import materialize, write_and_reread
+from exemptlake.session import materialize, meanwhile, write_and_reread
 from exemptlake.sources.archives import (
     RECENT_ARCHIVES,
     SKIPPED,
@@ -216,9 +216,9 @@ def _commit(
     """Write the rejections, people and counts of some judged members, and return their totals."""
     rejected, counted = Observation(), Observation()
     rejections = bad_members(members).observe(rejected, F.count("*").alias("rejected"))
-    report_rejections(warehouse, RETURN_ARCHIVES, rejections)
-    people = insert_personnel(stored, arriving_people(members), last_id, run.started_at)
-    warehouse.append(PERSONNEL, people)
+    with meanwhile(report_rejections, warehouse, RETURN_ARCHIVES, rejections):
+        people = insert_personnel(stored, arriving_people(members), last_id, run.started_at)
+        warehouse.append(PERSONNEL, people)
     inserted = warehouse.read(PERSONNEL).where(F.col("id") > last_id)
     counts = count_by_archive(members, inserted).withColumn("run_id", F.lit(run.id))
     warehouse.append(ARCHIVE_LOADS, counts.observe(counted, *_sums()))

@@ -156,7 +156,7 @@ ORGANIZATIONS = Table(
     },
     key=("ein",),
     required=("ein", "name"),
-    derived=lambda: {"name_normalized": name_normalized("name")},
+    derived=cache(lambda: {"name_normalized": name_normalized("name")}),
 )
 
 FILINGS = Table(

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,6 +71,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
+@contextmanager
+def meanwhile(action: Callable[..., object], *arguments: object) -> Iterator[None]:
+    """Run an independent Spark action beside the block, so that it fills otherwise idle cores."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        started = pool.submit(action, *arguments)
+        yield
+        started.result()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
