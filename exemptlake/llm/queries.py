@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import or_empty
 from exemptlake.llm.chat import format_chats
+from exemptlake.llm.encoders import WordEncoder
 from exemptlake.llm.grid_join import near_duplicate_vectors
 from exemptlake.llm.jaccard_join import near_duplicate_classes
 from exemptlake.llm.labelled import labelled_texts
@@ -27,7 +28,7 @@ from exemptlake.llm.neighbours import build_index, search_index
 from exemptlake.llm.packing import pack_pieces
 from exemptlake.llm.quality import QualityModel, fit_quality_model
 from exemptlake.llm.sharding import assign_shards
-from exemptlake.llm.tokens import WordEncoder, cut_into_pieces
+from exemptlake.llm.tokens import cut_into_pieces
 from exemptlake.llm.toxicity import ToxicityModel, fit_toxicity_model
 from exemptlake.session import configure
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from exemptlake.llm.arrays import Ragged
-from exemptlake.llm.texts import ngrams, split, split_words, utf8_bytes
+from exemptlake.llm.texts import ngrams, split_lines, split_words, utf8_bytes
 
 # The kinds of bytes whose shares are measured. All others are symbols.
 _BYTE_KINDS = {
@@ -58,7 +58,7 @@ def _share_equal_to_previous(hashes: Ragged, *, in_sorted_order: bool) -> np.nda
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """One row of ``STATISTICS`` per text: square roots of shares, then logarithms of sizes."""
     data = utf8_bytes(texts)
-    words, lines = split_words(data), split(data, (data.values == 0x0A) | (data.values == 0x0D))
+    words, lines = split_words(data), split_lines(data)
     repeatable = (words.hashes, ngrams(words.hashes, 3), lines.hashes)
     shares = [
         *(_byte_counts(data) / data.sizes),

@@ -39,24 +39,33 @@ def is_space(codes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Spans:
-    """The runs of bytes between separators: where they lie, and their hashes text by text."""
+    """Runs of bytes: where they lie, and their hashes text by text."""
 
     starts: np.ndarray
     ends: np.ndarray
     hashes: Ragged
 
 
-def split(texts: Ragged, is_separator: np.ndarray) -> Spans:
-    """Split the result of ``utf8_bytes`` at separators, which must include the line break."""
+def runs_between(is_separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs between separators. The last byte must be a separator."""
     edges = np.flatnonzero(np.diff(is_separator, prepend=True))
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def hashed(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> Spans:
+    """Hash ordered, non-empty spans of the result of ``utf8_bytes``."""
     hashes = _hash_spans(texts.values, starts, ends)
     return Spans(starts, ends, Ragged(hashes, np.searchsorted(starts, texts.bounds)))
 
 
+def split_lines(texts: Ragged) -> Spans:
+    """The runs of bytes between line breaks."""
+    return hashed(texts, *runs_between((texts.values == 0x0A) | (texts.values == 0x0D)))
+
+
 def split_words(texts: Ragged) -> Spans:
     """The runs of bytes between ASCII white space."""
-    return split(texts, is_space(texts.values))
+    return hashed(texts, *runs_between(is_space(texts.values)))
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,93 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from exemptlake.llm.arrays import Ragged, bounds_of, ranges
-from exemptlake.llm.texts import in_chunks, split_words, utf8_bytes
+from exemptlake.llm.encoders import TOKEN_TYPE, Encoder
+from exemptlake.llm.texts import in_chunks
 
-TOKEN_TYPE = np.dtype("<u4")
 _PIECE_COLUMNS = "piece int, start bigint, length bigint, ids binary"
 
-# A worker's memory of words takes 64 MB for its table and up to 64 MB for their ids.
-_WORD_SLOTS = 1 << 22
-_REMEMBERED_IDS = 1 << 24
-_SPACING_PROBE = " It's one  test,\tof 12\r\n\nwords .\x0b\x0c ¿Él? "
-
-
-class Encoder:
-    """Encodes texts with a tokenizer file of the ``tokenizers`` library, adding no special ids."""
-
-    def __init__(self, tokenizer_path: str) -> None:
-        self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_each(self, texts: list[str]) -> Ragged:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        sizes = np.fromiter(map(len, ids), np.int64)
-        return Ragged(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds_of(sizes))
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text."""
-        return self._encode_each(texts.to_pylist())
-
-
-class WordEncoder(Encoder):
-    """Gives the same ids several times faster, for tokenizers that drop white space.
-
-    Such a tokenizer encodes each word on its own, and most words have been seen before. Their ids
-    are remembered in a table of fixed size, where a new word replaces the one in its slot.
-    """
-
-    def __init__(self, tokenizer_path: str) -> None:
-        super().__init__(tokenizer_path)
-        probe = Encoder(tokenizer_path)._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        if not np.array_equal(*np.split(probe.values, [probe.bounds[1]])):
-            raise ValueError("This tokenizer's ids depend on white space; use Encoder")
-        self._used: int | None = None
-
-    def _forget(self) -> None:
-        self._hashes = np.zeros(_WORD_SLOTS, np.uint64)
-        self._starts, self._sizes = np.zeros((2, _WORD_SLOTS), np.int32)
-        self._ids, self._used = np.zeros(_REMEMBERED_IDS, TOKEN_TYPE), 0
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode and remember words. Returns where their ids start, and how many they are."""
-        encoded = self._encode_each(words)
-        starts, end = self._used + encoded.bounds[:-1], self._used + len(encoded.values)
-        if end > len(self._ids):
-            self._ids = np.resize(self._ids, end)
-        self._ids[self._used : end], self._used = encoded.values, end
-        slots, first = np.unique(hashes % _WORD_SLOTS, return_index=True)
-        self._hashes[slots] = hashes[first]
-        self._starts[slots], self._sizes[slots] = starts[first], encoded.sizes[first]
-        return starts, encoded.sizes
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text."""
-        if self._used is None or self._used >= _REMEMBERED_IDS:
-            self._forget()
-        data = utf8_bytes(texts)
-        words = split_words(data)
-        hashes = words.hashes.values
-        slots = (hashes % _WORD_SLOTS).view(np.int64)
-        starts, sizes = self._starts[slots], self._sizes[slots]
-
-        unknown = np.flatnonzero(self._hashes[slots] != hashes)
-        new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
-        raw, examples = data.values.tobytes(), unknown[first]
-        spans = zip(words.starts[examples].tolist(), words.ends[examples].tolist(), strict=True)
-        new_starts, new_sizes = self._learn(new, [raw[start:end].decode() for start, end in spans])
-        starts[unknown], sizes[unknown] = new_starts[which], new_sizes[which]
-        return Ragged(self._ids[ranges(starts, sizes)], bounds_of(sizes)[words.hashes.bounds])
-
 
 def _cut(doc_ids: pa.Array, encoded: Ragged, end_id: int, capacity: int) -> list:
     tokens = np.insert(encoded.values, encoded.bounds[1:], end_id)

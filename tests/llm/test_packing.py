@@ -2,6 +2,7 @@
 
 import bisect
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
@@ -11,10 +12,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from exemptlake.llm import queries, tokens
+from exemptlake.llm import encoders, queries
+from exemptlake.llm.encoders import Encoder, WordEncoder
 from exemptlake.llm.packing import assemble_sequences, pack_pieces
 from exemptlake.llm.packing_plan import best_configurations, plan_sequences, solve_fractional
-from exemptlake.llm.tokens import Encoder, WordEncoder, cut_into_pieces
+from exemptlake.llm.tokens import cut_into_pieces
 from tests.llm.corpus import odd_documents, prose
 from tests.support import read_rows
 
@@ -86,14 +88,23 @@ def test_sample_is_packed_within_half_a_percent_of_the_bound(spark, sample):
 
 
 def test_word_memory_survives_collisions_and_overflow(monkeypatch):
-    monkeypatch.setattr(tokens, "_WORD_SLOTS", 64)
-    monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 500)
+    monkeypatch.setattr(encoders, "_WORD_SLOTS", 64)
+    monkeypatch.setattr(encoders, "_REMEMBERED_IDS", 500)
     remembering, plain = WordEncoder(tokenizer_path()), Encoder(tokenizer_path())
     for seed in range(20):
         texts = pa.array([prose(seed, 5 * seed), "", prose(0, 30)])
         assert remembering.encode(texts).values.tolist() == plain.encode(texts).values.tolist()
 
 
+def test_word_shortcuts_change_no_id():
+    draw = random.Random(0)
+    parts = [*"IJEsta..,,'!  \n1ÉßÿİΣ×\u0301\u0307\u030c\xa0\x1c\x85"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = pa.array("".join(draw.choices(parts, k=12)) for _ in range(20_000))
+    fast, plain = (encoder(tokenizer_path()).encode(texts) for encoder in (WordEncoder, Encoder))
+    assert np.array_equal(fast.values, plain.values) and np.array_equal(fast.bounds, plain.bounds)
+
+
 def test_word_encoder_refuses_a_tokenizer_that_keeps_spaces():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(tokenizer_path("byte_bpe_50k.json"))
