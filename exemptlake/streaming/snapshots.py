@@ -47,7 +47,11 @@ _LISTED_PAY = {
     "person_name": "string",
     "total_comp": "bigint",
 }
-PAY_HISTORY = Table("pay_history", {**_LISTED_PAY, "title": "string"}, key=("personnel_id",))
+PAY_HISTORY = Table(
+    "pay_history",
+    {**_LISTED_PAY, "title": "string", "version": "int"},
+    key=("personnel_id", "version"),
+)
 PAY_ALERTS = Table(
     "pay_alerts",
     {
@@ -144,13 +148,13 @@ def stream_pay_alerts(
 def _judge_listings(known: DataFrame, arriving: DataFrame) -> DataFrame:
     """Every listing once with its change, whether it ``is_new`` and whether an alert ``is_due``.
 
-    A listing that arrives again sorts right after its first copy, so the pass that finds previous
-    pay also finds the copies.
+    Copies and older versions of a listing sort right after its newest, so the pass that finds
+    previous pay also finds them.
     """
     listings = known.withColumn("is_new", F.lit(False)).unionByName(
         arriving.withColumn("is_new", F.lit(True))
     )
-    careers = OrderedGroups.of(listings, PERSON, [*CAREER_ORDER, "is_new"])
+    careers = OrderedGroups.of(listings, PERSON, [*CAREER_ORDER, "-version", "is_new"])
     return (
         careers.previous(F.struct("personnel_id", "total_comp"), "before")
         .rows.where("before.personnel_id IS DISTINCT FROM personnel_id")

@@ -207,3 +207,14 @@ def test_late_rows_raise_correct_and_withdraw_alerts(spark, warehouse, inbox, st
     assert statuses == [(11, "withdrawn"), (12, "corrected"), (13, "raised")]
     folders = warehouse.folders(snapshots.PAY_ALERTS)
     assert [spark.read.parquet(folder.path).count() for folder in folders] == [2, 0, 3]
+
+
+def test_a_corrected_listing_withdraws_its_alert(warehouse_with):
+    rows = [person(1, A, 2021, "Pat A", 100), person(2, A, 2022, "Pat A", 1000)]
+    warehouse = warehouse_with(personnel=rows)
+    personnel = follow(warehouse, schema.PERSONNEL)
+    snapshots.stream_pay_alerts(warehouse, personnel).awaitTermination()
+    mistyped = warehouse.read(schema.PERSONNEL).where("id = 2")
+    warehouse.upsert(schema.PERSONNEL, mistyped.replace(1000, 100, "compensation"))
+    snapshots.stream_pay_alerts(warehouse, personnel).awaitTermination()
+    assert contents(warehouse, snapshots.PAY_ALERTS, "personnel_id", "status") == [(2, "withdrawn")]
