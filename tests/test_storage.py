@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from exemptlake import Warehouse
 from exemptlake.jobs.export import publish_filings_by_year, read_published_filings
-from exemptlake.schema import FILINGS, Table
-from exemptlake.session import CHECKPOINT_SETTING, scratch_path, shared_folder
+from exemptlake.schema import FILINGS, PERSONNEL, Table
+from exemptlake.session import CHECKPOINT_SETTING, scratch_path, scratch_tables, shared_folder
 from exemptlake.sources.exports import write_csv, write_json
-from tests.builders import filing
+from exemptlake.sources.folders import Folder
+from tests.builders import filing, person
 from tests.support import assert_same_rows, column_of, rows_of
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, key=("id",))
@@ -53,6 +54,25 @@ def test_writes_combine_in_order_and_compaction_changes_nothing(spark, tmp_path)
     assert before.count() == 3
 
 
+def test_year_folders_of_several_versions_lose_no_row(warehouse_with):
+    years = [2021, 2022, None, -1, 2022]
+    rows = [person(number, "A", year, "Pat A", 1) for number, year in enumerate(years)]
+    warehouse = warehouse_with(personnel=rows)
+    stored = warehouse.read(PERSONNEL)
+    warehouse.replace(PERSONNEL, stored.where("id = 2"))
+    for condition in ("id < 2", "false", "id > 2"):
+        warehouse.append(PERSONNEL, stored.where(condition))
+    assert warehouse.read(PERSONNEL).dtypes == stored.dtypes
+    assert_same_rows(rows_of(warehouse.read(PERSONNEL)), rows_of(stored))
+
+
+def test_scratch_tables_are_removed_with_their_block(spark):
+    with scratch_tables(spark) as stored:
+        files = [Folder(spark, path) for path in stored(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_failed_write_is_never_seen(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.replace(NOTES, notes(spark, "a", 1))
