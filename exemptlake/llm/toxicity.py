@@ -30,14 +30,15 @@ from exemptlake.functions.columns import ColumnOrName
 from exemptlake.llm.arrays import Ragged
 from exemptlake.llm.labelled import score_column
 from exemptlake.llm.texts import in_chunks, is_space
-from exemptlake.session import materialize
+from exemptlake.session import scratch_tables
 
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
+_BLOCK_BUCKETS = 1 << 16
 # Long texts are hashed this many characters at a time.
 _WINDOW = 1 << 17
-# Each step of the regression is a Spark job, which only many examples are worth spreading for.
-_EXAMPLES_PER_TASK = 10_000
+# In every step of the regression, each task sends on a whole gradient. So tasks should be large.
+_EXAMPLES_PER_TASK = 50_000
 
 
 def _hashed_ngrams(texts: pa.Array, orders: Sequence[int], wanted: np.ndarray | None) -> Ragged:
@@ -103,28 +104,46 @@ class ToxicityModel:
         return score_column(self.score_texts, text)
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Compress pairs of counts byte place by byte place, since all but the lowest are mostly 0."""
+    return pa.compress(counts.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    places = pa.decompress(packed.as_buffer(), 8 * _BLOCK_BUCKETS, "zstd")
+    return np.frombuffer(places, np.uint8).reshape(8, -1).T.copy().view(np.int32)
+
+
 def _count_ngrams(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """In how many ``clean`` and ``toxic`` examples each ``bucket`` occurs."""
+    """In how many ``clean`` and ``toxic`` examples each ``bucket`` occurs.
+
+    Each task counts into one table and sends it on in compressed blocks, a tenth the size of rows.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, _BUCKETS), np.int32)
+        counts = np.zeros(2 * _BUCKETS, np.int32)
         for batch in batches:
             for rows, chunk in in_chunks(batch["text"]):
                 found = _hashed_ngrams(chunk, orders, None)
                 labels = np.repeat(batch["label"][rows].to_numpy().astype(np.int64), found.sizes)
-                np.add.at(counts.ravel(), labels * _BUCKETS + found.values, np.int32(1))
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, *counts[:, seen]], ["bucket", "clean", "toxic"])
+                np.add.at(counts, 2 * found.values + labels, np.int32(1))
+        for number, block in enumerate(counts.reshape(-1, 2 * _BLOCK_BUCKETS)):
+            if block.any():
+                yield pa.record_batch({"block": [number], "counts": [_pack(block)]})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        counts = sum(map(_unpack, blocks["counts"]))
+        seen, first = np.flatnonzero(counts.any(axis=1)), blocks["block"][0].as_py() * len(counts)
+        return pa.table([first + seen, *counts[seen].T], ["bucket", "clean", "toxic"])
 
-    counted = examples.mapInArrow(count, "bucket bigint, clean int, toxic int")
-    return counted.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    blocks = examples.mapInArrow(count, "block bigint, counts binary").groupBy("block")
+    return blocks.applyInArrow(add_up, "bucket bigint, clean int, toxic int")
 
 
 def _telling_ratios(
     counts: DataFrame, min_evidence: float, max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose counts are furthest from chance, in order, and their log-count ratios."""
-    counts = materialize(counts)
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return np.empty(0, np.int64), np.empty(0)
@@ -165,7 +184,7 @@ def _scaled_features(examples: DataFrame, vocabulary: Vocabulary, ratios: np.nda
                 yield pa.record_batch({"label": batch["label"][rows], "features": vectors})
 
     schema = StructType().add("label", "double").add("features", VectorUDT())
-    return materialize(examples.mapInArrow(vectorize, schema))
+    return examples.mapInArrow(vectorize, schema)
 
 
 def fit_toxicity_model(
@@ -184,17 +203,21 @@ def fit_toxicity_model(
     of chance n-grams in a long text would drown its few toxic words.
     """
     examples = examples.select("label", "text")
-    buckets, ratios = _telling_ratios(_count_ngrams(examples, orders), min_evidence, max_features)
+    with scratch_tables(examples.sparkSession) as stored:
+        counts = stored(_count_ngrams(examples, orders))
+        buckets, ratios = _telling_ratios(counts, min_evidence, max_features)
     vocabulary = Vocabulary(orders, buckets)
     if not len(buckets):
         toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         return ToxicityModel(vocabulary, ratios, math.log((toxic + 0.5) / (clean + 1)))
 
-    training = _scaled_features(examples, vocabulary, ratios)
+    # A cache keeps its lineage, so the part on a lost executor is simply computed again.
+    training = _scaled_features(examples, vocabulary, ratios).persist()
     count = training.count()
     regression = LogisticRegression(
         regParam=penalty / count, elasticNetParam=0.5, standardization=False, maxIter=max_iterations
     ).fit(training.coalesce(math.ceil(count / _EXAMPLES_PER_TASK)))
+    training.unpersist()
     weights = regression.coefficients.toArray() * ratios
     used = replace(vocabulary, buckets=buckets[weights != 0])
     return ToxicityModel(used, weights[weights != 0], regression.intercept)
