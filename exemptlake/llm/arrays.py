@@ -15,6 +15,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different integers in order. On hashes, sorting is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where lists of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from exemptlake.llm.arrays import Ragged, bounds_of, mix
+from exemptlake.llm.arrays import Ragged, bounds_of, distinct, mix
 from exemptlake.llm.texts import in_chunks, ngrams, split_words, utf8_bytes
 
 # Shared elements are counted by matrix products over this many of them at a time.
@@ -23,8 +23,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     sets = []
     for _, chunk in in_chunks(texts):
         shingles = shingles_of(chunk, width)
-        for one in map(np.sort, np.split(shingles.values, shingles.bounds[1:-1])):
-            sets.append(one[np.diff(one, prepend=~one[:1]) != 0])
+        sets += map(distinct, np.split(shingles.values, shingles.bounds[1:-1]))
     return Ragged(np.concatenate(sets), bounds_of(list(map(len, sets))))
 
 

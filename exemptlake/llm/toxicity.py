@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from exemptlake.functions.columns import ColumnOrName
-from exemptlake.llm.arrays import Ragged
+from exemptlake.llm.arrays import Ragged, distinct
 from exemptlake.llm.labelled import score_column
 from exemptlake.llm.texts import in_chunks, is_space
 from exemptlake.session import scratch_tables
@@ -58,11 +58,12 @@ def _hashed_ngrams(texts: pa.Array, orders: Sequence[int], wanted: np.ndarray |
             rolling = (rolling[:-1] + letters[order - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
             if order in orders:
                 buckets = (rolling >> (64 - _BUCKET_BITS)).view(np.int64)
-                counts = owner[: len(rolling)] == owner[order - 1 :]
-                places = np.flatnonzero(counts if wanted is None else counts & wanted[buckets])
+                in_text = owner[: len(rolling)] == owner[order - 1 :]
+                places = np.flatnonzero(in_text if wanted is None else in_text & wanted[buckets])
                 found.append(owner[places].astype(np.int64) * _BUCKETS + buckets[places])
-    keys = np.sort(np.concatenate(found))
-    keys = keys[np.diff(keys, prepend=-1) != 0]
+        if sum(map(len, found[1:])) > _BUCKETS:
+            found = [distinct(np.concatenate(found))]
+    keys = distinct(np.concatenate(found))
     return Ragged(keys & (_BUCKETS - 1), keys.searchsorted(np.arange(len(texts) + 1) * _BUCKETS))
 
 
