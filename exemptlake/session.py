@@ -29,6 +29,10 @@ _RUNTIME_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
     # The JVM never compiles a longer method, and fusing the wide JSON mappings would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Both the JVM and Python hold a few batches per task, and larger ones are no faster.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Spark keeps the description of its last thousand plans, and writes it anew for every stage.
+    "spark.sql.ui.explainMode": "simple",
     # No stream may drop late rows, so state grows with the keys and belongs on disk, not the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
