@@ -31,7 +31,7 @@ def _laid_end_to_end(ids: list[list[int]]) -> Ragged:
 
 
 class Encoder:
-    """Encodes whole texts with any tokenizer, adding no special ids."""
+    """Encodes whole texts with any tokenizer, adding no special ids. It is loaded at first use."""
 
     def __init__(self, tokenizer_path: str) -> None:
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -103,11 +103,11 @@ class WordEncoder(Encoder):
     Other tokenizers are refused, by comparing both ways on a probe text.
     """
 
-    def __init__(self, tokenizer_path: str) -> None:
-        super().__init__(tokenizer_path)
-        has_steps = None not in (self._tokenizer.normalizer, self._tokenizer.pre_tokenizer)
-        if not has_steps or self.encode(pa.array([_PROBE])).values.tolist() != self._ids_of(_PROBE):
-            raise ValueError("This tokenizer's ids depend on case or white space; use Encoder")
+    @cached_property
+    def _is_suitable(self) -> bool:
+        if None in (self._tokenizer.normalizer, self._tokenizer.pre_tokenizer):
+            return False
+        return self._encode_by_word(pa.array([_PROBE])).values.tolist() == self._ids_of(_PROBE)
 
     @cached_property
     def _memory(self) -> _WordMemory:
@@ -134,6 +134,11 @@ class WordEncoder(Encoder):
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
+        if not self._is_suitable:
+            raise ValueError("This tokenizer's ids depend on case or white space; use Encoder")
+        return self._encode_by_word(texts)
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
         if self._memory.used >= _REMEMBERED_IDS:
             self._memory = _WordMemory()
         data, words = _bare_words(texts)

@@ -26,7 +26,7 @@ from exemptlake.llm.text_statistics import STATISTICS, text_statistics
 from exemptlake.llm.texts import in_chunks
 from exemptlake.session import materialize
 
-# The examples are summed in this many partitions, each of which returns one matrix.
+# The examples are summed in this many partitions, always alike, so that reruns agree.
 _PARTITIONS = 32
 # A statistic that hardly varies among the examples must not set every other text far apart.
 _LEAST_SPREAD = 0.05
@@ -95,19 +95,30 @@ def _draw_features(measured: DataFrame, count: int, bandwidth: float, seed: int)
 
 def _normal_equations(measured: DataFrame, features: FourierFeatures) -> np.ndarray:
     """ZᵀZ for the features Z, with Zᵀy for the labels y as one more column."""
+    size = len(features.phases) + 1
 
-    def add_up(partition: pa.Table) -> pa.Table:
+    def sum_examples(partition: pa.Table) -> pa.Table:
         total = 0
         for batch in partition.sort_by("id").to_batches(4096):
             rows = features(to_matrix(batch["statistics"]))
             total += rows.T @ np.column_stack([rows, batch["label"]])
-        return pa.table({"part": partition["part"][:1], "sums": [total.tobytes()]})
-
-    parts = measured.withColumn("part", F.pmod(F.xxhash64("id"), _PARTITIONS)).groupBy("part")
-    size = len(features.phases) + 1
+        part = pa.repeat(partition["part"][0], size)
+        return pa.table({"part": part, "row": np.arange(size), "sums": to_lists(total)})
+
+    def sum_partitions(row: pa.Table) -> pa.Table:
+        total = to_matrix(row.sort_by("part")["sums"]).sum(axis=0, keepdims=True)
+        return pa.table({"row": row["row"][:1], "sums": to_lists(total)})
+
+    rows = (
+        measured.withColumn("part", F.pmod(F.xxhash64("id"), _PARTITIONS))
+        .groupBy("part")
+        .applyInArrow(sum_examples, "part bigint, row bigint, sums array<double>")
+        .groupBy("row")
+        .applyInArrow(sum_partitions, "row bigint, sums array<double>")
+    )
     equations = np.zeros((size, size + 1))
-    for _, sums in sorted(parts.applyInArrow(add_up, "part bigint, sums binary").collect()):
-        equations += np.frombuffer(sums).reshape(equations.shape)
+    for row, sums in rows.collect():
+        equations[row] = sums
     return equations
 
 

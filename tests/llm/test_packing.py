@@ -107,7 +107,7 @@ def test_word_shortcuts_change_no_id():
 
 def test_word_encoder_refuses_a_tokenizer_that_keeps_spaces():
     with pytest.raises(ValueError, match="white space"):
-        WordEncoder(tokenizer_path("byte_bpe_50k.json"))
+        WordEncoder(tokenizer_path("byte_bpe_50k.json")).encode(pa.array(["text"]))
 
 
 def test_knapsack_finds_the_most_valuable_configuration():
