@@ -10,6 +10,7 @@ part. See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity jo
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -18,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exemptlake.operators.joins import look_up
-from exemptlake.session import write_and_reread
 
 
 @dataclass(frozen=True)
@@ -96,12 +96,14 @@ def _children(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     )
 
 
-def leaf_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
+def leaf_buckets(
+    sets: DataFrame, paths: ChosenPaths, stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The final buckets in which the ``sets`` (``node``, ``tokens``, ``bytes``) meet others.
 
     Returns ``node``, ``bucket``, and the bucket's ``size`` and ``bucket_bytes``. All runs advance
-    together, one level per round. A crowded bucket is also final when it has kept so many of its
-    parent's sets that splitting added comparisons: its sets are then mostly alike.
+    together, and each level is ``stored``. A crowded bucket is also final when it has kept so many
+    of its parent's sets that splitting added comparisons: its sets are then mostly alike.
     """
     roots = f"""transform(sequence(1, {paths.runs}),
         run -> struct(xxhash64({paths.seed}, run) AS bucket, bigint(NULL) AS size))"""
@@ -115,7 +117,7 @@ def leaf_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
         )
         is_final = F.expr(f"""size <= {paths.small_bucket} OR {depth} = {paths.max_depth}
             OR (pow(size / parent_size, 2) >= {paths.threshold}) IS TRUE""")
-        members = write_and_reread(
+        members = stored(
             look_up(children, shared, ["bucket"], "inner").select(
                 "node", "bucket", "size", "bucket_bytes", is_final.alias("is_final")
             )
@@ -125,5 +127,5 @@ def leaf_buckets(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
         if crowded.isEmpty():
             break
         parents = crowded.groupBy("node").agg(F.expr("collect_list(struct(bucket, size)) parents"))
-        sets = write_and_reread(sets.drop("parents").join(parents, "node"))
+        sets = stored(sets.drop("parents").join(parents, "node"))
     return reduce(DataFrame.unionByName, leaves)

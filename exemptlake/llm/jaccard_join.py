@@ -35,8 +35,8 @@ from exemptlake.llm.links import TILE_SUMMARY, classes_of, summarize_tile
 from exemptlake.llm.rows import id_in_key, keyed, unwrapped
 from exemptlake.llm.shingles import fingerprints, overlaps, sample_tokens, shingle_sets, shingles_of
 from exemptlake.llm.texts import in_chunks
-from exemptlake.operators.joins import broadcast_if_few, look_up
-from exemptlake.session import materialize, shuffle_partitions, write_and_reread
+from exemptlake.operators.joins import broadcast_if_few
+from exemptlake.session import materialize, scratch_tables, shuffle_partitions
 
 DEFAULT_PATHS = ChosenPaths()
 
@@ -139,35 +139,40 @@ def _verify(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     return summarize_tile(nodes, weights, ones[linked], others[linked])
 
 
-def _duplicates(
-    rows: DataFrame, text_column: str, width: int, paths: ChosenPaths, slice_rows: int
+def _link_tiles(
+    texts: DataFrame, nodes: DataFrame, tiles: DataFrame, width: int, paths: ChosenPaths
 ) -> DataFrame:
-    """The ``key``, ``class_key`` and ``n_links`` of the keyed rows that have a link."""
-    texts = rows.select("key", F.col("row")[text_column].alias("text"))
-    schema = StructType([texts.schema["key"], *StructType.fromDDL(_SKETCH_COLUMNS)])
-    sketch = partial(_sketch, width=width, paths=paths)
-    sketches = write_and_reread(texts.mapInArrow(sketch, schema))
-    nodes = write_and_reread(
-        sketches.groupBy("fingerprint", "tokens")
-        .agg(F.expr("count(*) weight"), F.expr("min(key) least_key"), F.expr("max(bytes) bytes"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    tiles = _tiles(nodes, leaf_buckets(nodes, paths), slice_rows)
+    """Screen the tiles, fetch the texts of the few suspects, and summarize their true links."""
     screen = partial(_screen, least_agreement=paths.least_agreement)
     suspects = materialize(tiles.mapInArrow(screen, from_arrow_schema(_SUSPECT_SCHEMA)))
     wanted = materialize(
         nodes.join(suspects, "node", "left_semi").selectExpr("least_key AS key", "node", "weight")
     )
-    summaries = (
+    return (
         texts.join(broadcast_if_few(wanted, wanted.count()), "key")
         .join(suspects, "node")
         .select(*suspects.columns, "weight", "text")
-        .repartition(shuffle_partitions(rows.sparkSession), *_TILE)
+        .repartition(shuffle_partitions(texts.sparkSession), *_TILE)
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _verify(tile, width, paths.threshold), TILE_SUMMARY)
     )
-    classes = classes_of(nodes.drop("tokens", "bytes"), summaries).where("n_links > 0")
-    return sketches.join(classes, "fingerprint").select("key", "class_key", "n_links")
+
+
+def _duplicates(texts: DataFrame, width: int, paths: ChosenPaths, slice_rows: int) -> DataFrame:
+    """The ``key``, ``class_key`` and ``n_links`` of the ``texts`` that have a link."""
+    schema = StructType([texts.schema["key"], *StructType.fromDDL(_SKETCH_COLUMNS)])
+    with scratch_tables(texts.sparkSession) as stored:
+        sketches = stored(texts.mapInArrow(partial(_sketch, width=width, paths=paths), schema))
+        nodes = stored(
+            sketches.groupBy("fingerprint", "tokens")
+            .agg(*map(F.expr, ("count(*) weight", "min(key) least_key", "max(bytes) bytes")))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        tiles = _tiles(nodes, leaf_buckets(nodes, paths, stored), slice_rows)
+        summaries = _link_tiles(texts, nodes, tiles, width, paths)
+        classes = classes_of(nodes.drop("tokens", "bytes"), summaries).where("n_links > 0")
+        linked = sketches.join(classes, "fingerprint")
+        return materialize(linked.select("key", "class_key", "n_links"))
 
 
 def near_duplicate_classes(
@@ -184,13 +189,14 @@ def near_duplicate_classes(
     ``n_links`` counts the other documents with a similarity of the threshold or more. A class is
     all that links lead to, and has the least id in it; that document alone is ``kept``.
     """
-    rows = keyed(docs, id_column)
-    duplicates = _duplicates(rows, text_column, shingle_words, paths, slice_rows)
+    rows = keyed(docs, id_column, text=F.col(text_column))
+    duplicates = _duplicates(rows.select("key", "text"), shingle_words, paths, slice_rows)
     return (
-        rows.join(duplicates, "key", "left")
+        rows.select("key", F.col("row")[id_column].alias("id"))
+        .join(duplicates, "key", "left")
         .withColumn("class_key", F.coalesce("class_key", "key"))
         .select(
-            F.col("row")[id_column].alias(id_column),
+            F.col("id").alias(id_column),
             id_in_key(rows, "class_key", id_column).alias("class_id"),
             or_zero("n_links").alias("n_links"),
             F.expr("key = class_key AS kept"),
@@ -208,7 +214,7 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The documents that ``near_duplicate_classes`` keeps, with all their columns."""
-    rows = keyed(docs, id_column)
-    duplicates = _duplicates(rows, text_column, shingle_words, paths, slice_rows)
-    dropped = materialize(duplicates.where("key <> class_key").select("key"))
+    rows = keyed(docs, id_column, text=F.col(text_column))
+    duplicates = _duplicates(rows.select("key", "text"), shingle_words, paths, slice_rows)
+    dropped = duplicates.where("key <> class_key").select("key")
     return unwrapped(rows.join(broadcast_if_few(dropped, dropped.count()), "key", "left_anti"))
