@@ -31,9 +31,10 @@ from pyspark.sql.types import StructType
 from exemptlake.functions.columns import or_zero
 from exemptlake.llm.arrays import Ragged, bounds_of, to_lists, to_matrix
 from exemptlake.llm.chosen_paths import ChosenPaths, leaf_buckets
-from exemptlake.llm.links import TILE_SUMMARY, classes_of, summarize_tile
+from exemptlake.llm.links import TILE_SUMMARY, classes_of, components_of, summarize_tile
 from exemptlake.llm.rows import id_in_key, keyed, unwrapped
 from exemptlake.llm.shingles import fingerprints, overlaps, sample_tokens, shingle_sets, shingles_of
+from exemptlake.llm.slicing import IS_HUGE, all_meet, neighbours_meet, strangers_meet
 from exemptlake.llm.texts import in_chunks
 from exemptlake.operators.joins import broadcast_if_few
 from exemptlake.session import materialize, scratch_tables, shuffle_partitions
@@ -41,8 +42,6 @@ from exemptlake.session import materialize, scratch_tables, shuffle_partitions
 DEFAULT_PATHS = ChosenPaths()
 
 _SKETCH_COLUMNS = "fingerprint array<bigint>, bytes int, tokens array<int>"
-# A slice of a bucket holds about this much text at most.
-_SLICE_BYTES = 4_000_000
 _TILE = ("bucket", "a", "b")
 _SUSPECT_SCHEMA = pa.schema(
     {
@@ -74,19 +73,20 @@ def _sketch(
                 yield pa.record_batch(columns)
 
 
-def _tiles(nodes: DataFrame, leaves: DataFrame, slice_rows: int) -> DataFrame:
-    """The ``members`` of each pair of slices ``a`` <= ``b``, one slice's ``n_first`` first."""
-    slices = f"int(ceil(greatest(size / {slice_rows}, least(size, bucket_bytes / {_SLICE_BYTES}))))"
+def _tiles(nodes: DataFrame, sliced: DataFrame) -> DataFrame:
+    """The ``members`` of each two slices ``a`` <= ``b`` that meet, one's ``n_first`` first."""
     sketch = "transform(tokens, token -> tinyint(shiftright(token, 24)))"
+    place = ("bucket", "slice", "first_met", "last_met")
     return (
-        leaves.groupBy("node")
-        .agg(F.expr(f"collect_list(struct(bucket, {slices} AS slices)) AS met"))
+        sliced.groupBy("node")
+        .agg(F.collect_list(F.struct(*place)).alias("places"))
         .join(nodes, "node")
-        .selectExpr("met", f"struct(node, {sketch} AS sketch, met.bucket AS buckets) AS member")
-        .selectExpr("inline(met)", "member")
-        .groupBy("bucket", "slices", F.expr("int(pmod(xxhash64(member.node), slices)) AS slice"))
+        .selectExpr("places", f"struct(node, {sketch} sketch, places.bucket buckets) AS member")
+        .selectExpr("inline(places)", "member")
+        .where("slice IS NOT NULL")
+        .groupBy(*place)
         .agg(F.collect_list("member").alias("members"))
-        .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
+        .withColumn("other", F.explode(F.sequence("first_met", "last_met")))
         .withColumns({"a": F.least("slice", "other"), "b": F.greatest("slice", "other")})
         .groupBy(*_TILE)
         .agg(F.collect_list("members").alias("sides"))
@@ -140,10 +140,10 @@ def _verify(tile: pa.Table, width: int, threshold: float) -> pa.Table:
 
 
 def _link_tiles(
-    texts: DataFrame, nodes: DataFrame, tiles: DataFrame, width: int, paths: ChosenPaths
+    texts: DataFrame, nodes: DataFrame, sliced: DataFrame, width: int, paths: ChosenPaths
 ) -> DataFrame:
     """Screen the tiles, fetch the texts of the few suspects, and summarize their true links."""
-    screen = partial(_screen, least_agreement=paths.least_agreement)
+    tiles, screen = _tiles(nodes, sliced), partial(_screen, least_agreement=paths.least_agreement)
     suspects = materialize(tiles.mapInArrow(screen, from_arrow_schema(_SUSPECT_SCHEMA)))
     wanted = materialize(
         nodes.join(suspects, "node", "left_semi").selectExpr("least_key AS key", "node", "weight")
@@ -158,8 +158,11 @@ def _link_tiles(
     )
 
 
-def _duplicates(texts: DataFrame, width: int, paths: ChosenPaths, slice_rows: int) -> DataFrame:
-    """The ``key``, ``class_key`` and ``n_links`` of the ``texts`` that have a link."""
+def _duplicates(
+    rows: DataFrame, width: int, paths: ChosenPaths, slice_rows: int, *, count_links: bool
+) -> DataFrame:
+    """The ``key``, ``class_key`` and, if counted, ``n_links`` of the rows that have a link."""
+    texts = rows.select("key", "text")
     schema = StructType([texts.schema["key"], *StructType.fromDDL(_SKETCH_COLUMNS)])
     with scratch_tables(texts.sparkSession) as stored:
         sketches = stored(texts.mapInArrow(partial(_sketch, width=width, paths=paths), schema))
@@ -168,11 +171,17 @@ def _duplicates(texts: DataFrame, width: int, paths: ChosenPaths, slice_rows: in
             .agg(*map(F.expr, ("count(*) weight", "min(key) least_key", "max(bytes) bytes")))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        tiles = _tiles(nodes, leaf_buckets(nodes, paths, stored), slice_rows)
-        summaries = _link_tiles(texts, nodes, tiles, width, paths)
+        link = partial(_link_tiles, texts, nodes, width=width, paths=paths)
+        sliced = all_meet(leaf_buckets(nodes, paths, stored), slice_rows)
+        if count_links or sliced.where(IS_HUGE).isEmpty():
+            summaries = link(sliced)
+        else:
+            first = stored(link(neighbours_meet(sliced)))
+            connected = nodes.join(components_of(first), "node", "left")
+            summaries = first.unionByName(link(strangers_meet(sliced, connected, slice_rows)))
         classes = classes_of(nodes.drop("tokens", "bytes"), summaries).where("n_links > 0")
-        linked = sketches.join(classes, "fingerprint")
-        return materialize(linked.select("key", "class_key", "n_links"))
+        linked = sketches.join(classes, "fingerprint").select("key", "class_key", "n_links")
+        return materialize(linked if count_links else linked.drop("n_links"))
 
 
 def near_duplicate_classes(
@@ -190,7 +199,7 @@ def near_duplicate_classes(
     all that links lead to, and has the least id in it; that document alone is ``kept``.
     """
     rows = keyed(docs, id_column, text=F.col(text_column))
-    duplicates = _duplicates(rows.select("key", "text"), shingle_words, paths, slice_rows)
+    duplicates = _duplicates(rows, shingle_words, paths, slice_rows, count_links=True)
     return (
         rows.select("key", F.col("row")[id_column].alias("id"))
         .join(duplicates, "key", "left")
@@ -213,8 +222,12 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents that ``near_duplicate_classes`` keeps, with all their columns."""
+    """The documents that ``near_duplicate_classes`` keeps, with all their columns.
+
+    No links have to be counted here, so a huge group of near copies costs only in proportion to
+    its size: once its members are connected, they aren't compared with each other again.
+    """
     rows = keyed(docs, id_column, text=F.col(text_column))
-    duplicates = _duplicates(rows.select("key", "text"), shingle_words, paths, slice_rows)
+    duplicates = _duplicates(rows, shingle_words, paths, slice_rows, count_links=False)
     dropped = duplicates.where("key <> class_key").select("key")
     return unwrapped(rows.join(broadcast_if_few(dropped, dropped.count()), "key", "left_anti"))

@@ -45,6 +45,12 @@ def summarize_tile(
     )
 
 
+def components_of(tile_summaries: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` that has a link."""
+    edges = tile_summaries.where("node <> root").selectExpr("node AS a", "root AS b")
+    return connected_components(edges.distinct())
+
+
 def classes_of(nodes: DataFrame, tile_summaries: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``class_key`` to the ``nodes`` (``node``, ``weight``, ``least_key``).
 
@@ -52,8 +58,7 @@ def classes_of(nodes: DataFrame, tile_summaries: DataFrame) -> DataFrame:
     provided that every link is in one tile only. ``class_key`` is the least key within reach.
     """
     summaries = materialize(tile_summaries)
-    edges = summaries.where("node <> root").selectExpr("node AS a", "root AS b").distinct()
-    components = connected_components(edges)
+    components = components_of(summaries)
     leaders = (
         components.join(nodes, "node")
         .groupBy("component")

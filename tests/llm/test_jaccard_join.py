@@ -8,8 +8,9 @@ import pytest
 from exemptlake.llm import queries
 from exemptlake.llm.chosen_paths import ChosenPaths
 from exemptlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from exemptlake.llm.slicing import all_meet, neighbours_meet, strangers_meet
 from tests.llm.corpus import DOCUMENTS, linked_classes, odd_documents, random_words
-from tests.support import read_rows
+from tests.support import column_of, read_rows
 
 
 def shingles(text):
@@ -48,6 +49,29 @@ def test_crowded_buckets_of_near_copies_chains_and_shared_passages(spark):
     assert found_in(found) == brute_force(rows)
 
 
+def test_dropping_loses_no_link_between_a_huge_group_and_a_stranger(spark):
+    # Each stranger is similar enough to just one member of the group, whose ending it shares.
+    base = random_words(0, 150)
+    texts = [base + random_words(number, 12) for number in range(1, 201)]
+    texts += [texts[number] + random_words(1000 + number, 25) for number in range(0, 200, 10)]
+    texts += [base + random_words(2000, 60)]
+    rows = [(number, " ".join(words), "a") for number, words in enumerate(texts)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS), slice_rows=6)
+    expected = [doc_id for doc_id, _, _, is_kept in brute_force(rows) if is_kept]
+    assert column_of(kept, "doc_id") == expected == [0, 220]
+
+
+def test_meetings_in_a_connected_group_grow_with_its_size_alone(spark):
+    leaves = spark.range(10_000).selectExpr("id node", "0 bucket", "10000 size", "0 bucket_bytes")
+    nodes = leaves.selectExpr("node", "0 AS bytes", "IF(node < 5, NULL, 7) AS component")
+    sliced = all_meet(leaves, slice_rows=50)
+    meetings = [
+        plan.dropDuplicates(["slice"]).selectExpr("sum(last_met - first_met + 1)").first()[0]
+        for plan in (sliced, neighbours_meet(sliced), strangers_meet(sliced, nodes, 50))
+    ]
+    assert meetings == [200 * 200, 3 * 200 - 2, 2 * 200 + 1]
+
+
 @pytest.mark.parametrize("recall", [0.7, 0.999])
 def test_pairs_at_the_threshold_have_the_recall_and_none_below_it_link(spark, recall):
     # Texts of 104 words have 100 shingles, of which their first 84 words keep 80, and 83 keep 79.
