@@ -93,7 +93,10 @@ def similar_sets(
         .agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
         .withColumns({"size": F.size("hashes"), **_fingerprint()})
     )
-    members = materialize(rows.join(sets, key).select("id", *block, "set_id", "copies"))
+    # A checkpoint inherits the size estimate of the compressed input, which the hashes exceed many
+    # times over. Without the hint, Spark would broadcast all sets by way of a single machine.
+    shuffled_sets = sets.hint("merge")
+    members = materialize(rows.join(shuffled_sets, key).select("id", *block, "set_id", "copies"))
 
     if miss_rate:
         sides = minhash_signatures(sets, threshold, miss_rate, band_width)
@@ -101,7 +104,7 @@ def similar_sets(
         sides = prefix_signatures(sets, threshold)
     shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
     sizes = F.size("hashes_a") + F.size("hashes_b")
-    contents = sets.select("set_id", "hashes", *block)
+    contents = shuffled_sets.select("set_id", "hashes", *block)
     links = (
         _candidates(sides, threshold, block)
         .join(contents.toDF("set_a", "hashes_a", *block), "set_a")
