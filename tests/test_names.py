@@ -54,3 +54,10 @@ def test_clusters_are_found_without_broadcasting_trigrams(spark, twins_dir, chec
         for twin in (0, 1)
     ]
     assert_trigrams_are_not_broadcast([*checkpoint_plans, plan_of(clusters)])
+
+
+def test_pairs_are_found_without_broadcasting_trigrams(spark, twins_dir, checkpoint_plans):
+    pairs = QUERIES["duplicate_organizations"](spark, twins_dir)
+    found = sorted((pair.ein_a, pair.ein_b) for pair in pairs.collect())
+    assert found == [(f"{number:08}0", f"{number:08}1") for number in range(TWINS)]
+    assert_trigrams_are_not_broadcast([*checkpoint_plans, plan_of(pairs)])
