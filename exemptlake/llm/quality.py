@@ -155,7 +155,8 @@ def fit_quality_model(
     measured = _measure(examples)
     features = _draw_features(measured, n_features, bandwidth, seed)
     equations = _normal_equations(measured, features)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(equations)))
+    # The LU factorization behind ``inv`` can hang with threaded BLAS in a process that has forked.
+    inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(len(equations)), hermitian=True)
     weights = inverse @ equations[:, -1]
     if not equations.any():
         return QualityModel(features, weights, np.zeros(1), np.full(1, 0.5))
