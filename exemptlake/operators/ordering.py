export_personnel_csv: send filings to the people instead of reshuffling people

Symptom: The export shuffled every person three times (pay history, filing join, line order), and a fourth time once the EINs to keep were too many to broadcast.
Evidence: On 0.06 GB of input it wrote 295 MB of shuffle and read 394 MB; 81 MB of the writes only moved people from the pay window to the filing join.
Fix: Keep an EIN's people in one task for the pay window, spreading large EINs over all tasks, and send each filing to the tasks that refer to it. People are filtered by EIN beforehand only when that needs no shuffle. No further table is broadcast.
Effect: at 1 GB of input CPU 888 -> 774 s, shuffle 4.02 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.76 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3345 -> 2822 s, shuffle 23.80 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 4.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 776 -> 838 s, shuffle 4.28 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.83 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -9,6 +9,7 @@ An order is a list of column names, with a leading ``-`` for descending. Nulls a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,17 +18,20 @@ from pyspark.sql import functions as F
 
 from exemptlake.functions.columns import ColumnOrName, or_zero
 from exemptlake.operators.skew import heavy_key_test
-from exemptlake.session import materialize
+from exemptlake.session import materialize, shuffle_partitions
 
 # A group with about this many rows or more is spread over several tasks.
 HEAVY_GROUP_SETTING = "spark.exemptlake.heavyGroupRows"
 HEAVY_GROUP_ROWS = 100_000
+# Groups are only bundled up to this share of that size, so that the tasks stay even.
+_BUNDLE_SHARE = 0.1
 # Above this many top rows per group, even what all tasks keep is too much for one task to merge.
 _MAX_UNSALTED_TOP = 100
 _TOP_SALTS = 128
 
 _SLICE = "_slice"
 _UNSLICED = -1
+_BUNDLE = "_bundle"
 
 
 def sort_columns(order: Sequence[str]) -> list[Column]:
@@ -38,6 +42,18 @@ def sort_columns(order: Sequence[str]) -> list[Column]:
     ]
 
 
+def _heavy_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HEAVY_GROUP_SETTING, str(HEAVY_GROUP_ROWS)))
+
+
+def _deal_bundles(rows: DataFrame) -> DataFrame:
+    """Shuffle by bundle, so that windows and joins whose keys include it need no more shuffles.
+
+    After a plain ``repartition``, Spark would shuffle again for a join that has further keys.
+    """
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), _BUNDLE)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, each in an order without ties. Read the result from ``rows``.
@@ -51,12 +67,13 @@ class OrderedGroups:
     _by: Sequence[str]
     _order: Sequence[str]
     _sliced: bool
+    # The rows with their bundles, before they were dealt out; None without bundles.
+    _undealt: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group and order ``rows``. They are read more than once: materialize costly ones first."""
-        heavy_rows = int(rows.sparkSession.conf.get(HEAVY_GROUP_SETTING, str(HEAVY_GROUP_ROWS)))
-        is_heavy = heavy_key_test(rows, by, heavy_rows)
+        is_heavy = heavy_key_test(rows, by, _heavy_rows(rows))
         if is_heavy is None:
             return cls(rows, by, order, False)
         # Range bounds come from a random sample, so the slices must be fixed before their reuse.
@@ -71,7 +88,34 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The input with the columns added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _BUNDLE)
+
+    def bundled(self, key: Sequence[str]) -> OrderedGroups:
+        """Sort the groups that share ``key``, a part of their own key, in the same task.
+
+        This comes before any other operation and allows ``join``. The groups and slices of a key
+        with many rows stay spread over all tasks.
+        """
+        rows, bundle = self._rows, F.hash(*key)
+        is_large = heavy_key_test(rows, key, math.ceil(_BUNDLE_SHARE * _heavy_rows(rows)))
+        if is_large is not None:
+            task = F.pmod(F.hash(*self._partition()), shuffle_partitions(rows.sparkSession))
+            bundle = F.when(is_large, task).otherwise(bundle)
+        rows = rows.withColumn(_BUNDLE, bundle)
+        return replace(self, _rows=_deal_bundles(rows), _undealt=rows)
+
+    def join(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The ``rows`` of bundled groups, inner-joined to ``table`` without being shuffled again.
+
+        Each row of ``table`` is sent to the bundles that refer to it, which pays where a bundle's
+        rows share few keys. A task holds only what its own rows need. Of two columns with one name,
+        the table's is kept.
+        """
+        keys = [_BUNDLE, *on]
+        copies = _deal_bundles(self._undealt.select(*keys).distinct().join(table, list(on)))
+        rows = self._rows.drop(_SLICE, *table.drop(*on).columns)
+        # A merge join would sort the rows a second time, while the task still holds the first sort.
+        return rows.join(copies.hint("shuffle_hash"), keys).drop(_BUNDLE)
 
     def with_column(self, name: str, value: Column) -> OrderedGroups:
         """Add a column that is computed from each row alone."""
@@ -100,8 +144,11 @@ class OrderedGroups:
         completed = F.when(F.col("_place") == 1, F.col("_carry")).otherwise(F.col(name))
         return replace(self, _rows=rows.withColumn(name, completed).drop("_place", "_carry"))
 
+    def _partition(self) -> Sequence[str]:
+        return [*self._by, _SLICE] if self._sliced else self._by
+
     def _window(self) -> WindowSpec:
-        partition = [*self._by, _SLICE] if self._sliced else self._by
+        partition = self._partition() if self._undealt is None else [_BUNDLE, *self._partition()]
         return Window.partitionBy(*partition).orderBy(*sort_columns(self._order))
 
     def _accumulate(self, name: str, within_slice: Column, slice_total: Column) -> OrderedGroups:

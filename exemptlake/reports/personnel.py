@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +41,22 @@ def with_total_pay(personnel: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def with_pay_changes(people: DataFrame) -> DataFrame:
+def with_pay_changes(
+    people: DataFrame, then_join: DataFrame | None = None, on: Sequence[str] = ()
+) -> DataFrame:
     """Add to rows of ``with_total_pay`` the total of the previous listing and the change since.
 
     A person is an exact name at one EIN. The previous listing may be years back, or another title
-    in the same year.
+    in the same year. ``then_join`` is a table with a few rows per EIN, to which the result is
+    joined ``on`` some columns without a second shuffle of the people (see ``OrderedGroups.join``).
     """
+    total, prior = "total_comp", "prior_yr_total_comp"
     careers = OrderedGroups.of(people, PERSON, CAREER_ORDER)
-    rows = careers.previous("total_comp", "prior_yr_total_comp").rows
-    return rows.withColumns(comp_change("total_comp", "prior_yr_total_comp"))
+    if then_join is None:
+        rows = careers.previous(total, prior).rows
+    else:
+        rows = careers.bundled(["ein"]).previous(total, prior).join(then_join, on)
+    return rows.withColumns(comp_change(total, prior))
 
 
 def with_roster_position(people: DataFrame) -> DataFrame:
@@ -109,8 +118,8 @@ def personnel_export(
     # Pay histories stay within an EIN, so EINs without anyone to report needn't be sorted.
     listed = personnel.select("ein", "filing_id").distinct()
     eins = materialize(listed.join(cohort, "filing_id", "left_semi").select("ein"))
-    careers = with_total_pay(narrow_to_keys(personnel, eins, ["ein"]), strict=True)
-    people = with_pay_changes(careers).drop(*ROSTER)
-    return people.join(cohort, "filing_id").select(
+    relevant = narrow_to_keys(personnel, eins, ["ein"], only_if_cheap=True)
+    careers = with_total_pay(relevant, strict=True)
+    return with_pay_changes(careers, then_join=cohort, on=["filing_id"]).select(
         "personnel_id", *cohort.columns, *POST, is_paid("total_comp").alias("is_paid"), *PAY
     )

@@ -66,6 +66,17 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanged_columns(frame: DataFrame, kind: str = "Exchange") -> list[set[str]]:
+    """The columns of each exchange of a ``kind``, in a plan made without adaptive execution."""
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == kind:
+            found.append(set(node.schema().fieldNames()))
+        nodes += map(node.children().apply, range(node.children().size()))
+    return found
+
+
 def assert_scalable(plan: str) -> None:
     """Refuse joins without keys, and Python that takes one row at a time."""
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
