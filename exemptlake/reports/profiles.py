roster_report: pick the active year where pay changes are computed

Symptom: All personnel of all years were shuffled a second time only to keep each organization's active year.
Evidence: On 0.06 GB of input it wrote and read 211 MB of shuffle; 107 MB of that moved 1.5 million rows into a join that kept 264,428.
Fix: Keep an EIN's people in one task for the pay window, spreading large EINs over all tasks, and send the active years to those tasks by a small shuffle, without a broadcast hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 427 -> 362 s, shuffle 2.12 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.64 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 269 -> 86 MB; at 6 GB of input CPU 1132 -> 1006 s, shuffle 13.01 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 3.90 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 401 -> 384 s, shuffle 2.05 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.68 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 269 -> 86 MB.

@@ -64,14 +64,21 @@ def active_filings(
     return chosen.join(organizations, "ein", "left_semi")
 
 
-def _active_people(personnel: DataFrame, active: DataFrame) -> DataFrame:
-    """The people of each active year, with their pay changes since whichever earlier year."""
+def _active_people(personnel: DataFrame, active: DataFrame, bundled: bool = False) -> DataFrame:
+    """The people of each EIN's one active year, with pay changes since whichever earlier year.
+
+    ``bundled`` saves a shuffle of all personnel. It takes a task per shuffle partition however few
+    the rows are, so it doesn't suit reports that are also made for a single EIN.
+    """
     years = active.select("ein", "active_year").toDF(*ROSTER)
-    return with_pay_changes(with_total_pay(personnel)).join(years, list(ROSTER), "left_semi")
+    people = with_total_pay(personnel)
+    if bundled:
+        return with_pay_changes(people, then_join=years, on=ROSTER)
+    return with_pay_changes(people).join(years, list(ROSTER), "left_semi")
 
 
-def _active_rosters(personnel: DataFrame, active: DataFrame) -> DataFrame:
-    people = _active_people(personnel, active).select("personnel_id", *ROSTER, *POST, *PAY)
+def _active_rosters(personnel: DataFrame, active: DataFrame, bundled: bool = False) -> DataFrame:
+    people = _active_people(personnel, active, bundled).select("personnel_id", *ROSTER, *POST, *PAY)
     return with_roster_position(materialize(people))
 
 
@@ -193,7 +200,7 @@ def roster_report(
     }
     flags = comp_change_flags("comp_change_dollars", "comp_change_pct")
     active = active_filings(organizations, filings, year)
-    return _active_rosters(personnel, active).select(
+    return _active_rosters(personnel, active, bundled=True).select(
         "personnel_id",
         *ROSTER,
         "position",

@@ -1,5 +1,7 @@
 """How often reports move the personnel, and that odd and skewed rows still meet their partners."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from exemptlake import Warehouse
 from exemptlake.operators import joins
 from exemptlake.operators.ordering import HEAVY_GROUP_SETTING, OrderedGroups
 from exemptlake.plans.catalog import QUERIES
+from exemptlake.reports import profiles
 from exemptlake.reports.personnel import personnel_export
 from exemptlake.schema import FILINGS, ORGANIZATIONS, PERSONNEL
 from tests.builders import filing, organization, person
@@ -85,6 +88,31 @@ def test_the_export_of_odd_rows_equals_its_sql(spark, odd_dir, setting, heavy_ro
     assert lines[0] == lines[1]
 
 
+def test_the_roster_report_finds_its_people_in_one_shuffle(
+    spark, odd_dir, plain_plans, monkeypatch
+):
+    checkpoint = Mock(wraps=profiles.materialize)
+    monkeypatch.setattr(profiles, "materialize", checkpoint)
+    QUERIES["roster_report"](spark, odd_dir)
+    (people,) = checkpoint.call_args.args
+    assert sum("title" in columns for columns in exchanged_columns(people)) == 1
+    assert not exchanged_columns(people, "BroadcastExchange")
+
+
+@pytest.mark.parametrize("heavy_rows", HEAVY_FROM)
+def test_the_roster_report_of_odd_rows_equals_its_sql(spark, odd_dir, setting, heavy_rows):
+    setting(HEAVY_GROUP_SETTING, heavy_rows)
+    rows = rows_of(QUERIES["roster_report"](spark, odd_dir))
+    assert_same_rows(rows, sql_rows(odd_dir, "roster_report"))
+
+
+def test_the_roster_report_of_a_chosen_year(spark, odd_dir):
+    tables = map(Warehouse(spark, odd_dir).read, (ORGANIZATIONS, FILINGS, PERSONNEL))
+    report = profiles.roster_report(*tables, year=2023)
+    rows = report.select("personnel_id", "position", "prior_text").collect()
+    assert rows == [(12, 1, "$130")]
+
+
 @pytest.mark.parametrize("member", ["id", "0"])
 def test_bundles_keep_small_keys_together_and_spread_a_hot_one(spark, setting, member):
     setting(HEAVY_GROUP_SETTING, "1000")
