license_report: do less work per character and word when collecting votes

Symptom: The license scan spent nearly all its CPU on text that can never match a template.
Evidence: On 0.51 GB it took 240 CPU s per GB, with 116 of 120 JVM seconds in the stage that translated every text, split it by a pattern of ranges and hashed two runs at every word.
Fix: Split the text as it is, with the separators listed so that Java looks them up in a table. Hash a run only where its first word opens one in a template, and translate only hits and spans.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 424 -> 252 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3499 -> 848 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 78 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 235 -> 180 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,10 +1,10 @@
 """Finding license notices in documents, by diagonal voting.
 
-Every run of k words is hashed and joined to the places where it stands in a template. A hit votes
-for its *diagonal*: its place in the document less its place in the template. A copy of a template
-puts all its votes on one diagonal, and inserted or deleted words move some to the neighbouring
-ones. The votes around each strongest diagonal are merged into a span, and the span's words are
-verified by their edit distance from the template.
+Every run of k words that starts like one in a template is hashed and joined to the places where it
+stands there. A hit votes for its *diagonal*: its place in the document less its place in the
+template. A copy of a template puts all its votes on one diagonal, and inserted or deleted words
+move some to the neighbouring ones. The votes around each strongest diagonal are merged into a span,
+and the span's words are verified by their edit distance from the template.
 
 Texts are read once and never shuffled, since each vote takes along the few words that it starts.
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
@@ -25,7 +25,9 @@ from exemptlake.functions.columns import or_empty
 from exemptlake.llm.license_templates import LICENSE_NAMES, LICENSE_NOTICES, Template
 from exemptlake.session import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one: Java looks single characters up in a table, but tests ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 # Templates are broadcast, so all of them together may have this many words at most.
 MAX_TEMPLATE_WORDS = 200_000
 
@@ -58,27 +60,42 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], k: int)
     return spark.createDataFrame(rows, _TEMPLATE_SCHEMA).coalesce(1)
 
 
+def _ascii_lower(text: str) -> str:
+    """SQL for a text with only A to Z in lower case. It is too slow to apply to whole documents."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def _word_hash(words: str, start: str) -> Column:
+    """The hash of the word at ``start``, whatever its case."""
+    return F.expr(f"xxhash64(lower(get({words}, {start})))")
+
+
 def _gram_hash(words: str, start: str, k: int) -> Column:
-    """The hash of the ``width`` words from ``start`` on."""
-    run = (f"IF({shift} < width, get({words}, {start} + {shift}), NULL)" for shift in range(k))
+    """The hash of the ``width`` words from ``start`` on, whatever their case."""
+    run = (f"IF({n} < width, lower(get({words}, {start} + {n})), NULL)" for n in range(k))
     return F.expr(f"xxhash64(width, {', '.join(run)})")
 
 
-def _votes(texts: DataFrame, templates: DataFrame, widths: Sequence[int], k: int) -> DataFrame:
+def _votes(texts: DataFrame, templates: DataFrame, k: int) -> DataFrame:
     """Every hit of a k-gram, and one row more for each document's start, which has no template."""
+    grams = templates.withColumn("offset", F.expr("explode(sequence(0, size(wording) - width))"))
+    openings = grams.select(_word_hash("wording", "offset").alias("opening"), "width").distinct()
     index = (
-        templates.withColumn("offset", F.expr("explode(sequence(0, size(wording) - width))"))
-        .withColumn("gram", _gram_hash("wording", "offset", k))
-        .select("gram", "template", "offset", "edits")
+        grams.withColumn("gram", _gram_hash("wording", "offset", k))
+        .withColumn("run", F.expr("array_join(slice(wording, offset + 1, width), ' ')"))
+        .select("gram", "run", "template", "offset", "edits")
     )
-    lowered = F.translate(or_empty("text"), string.ascii_uppercase, string.ascii_lowercase)
+    # The hashes also ignore the case of letters beyond A to Z, which a hit must have right.
+    run = _ascii_lower("array_join(slice(words, place + 1, width), ' ')")
     return (
-        texts.withColumn("words", F.regexp_extract_all(lowered, F.lit(WORD), 0))
+        texts.withColumn("words", F.regexp_extract_all(or_empty("text"), F.lit(WORD), 0))
         .withColumn("place", F.expr("explode(sequence(-1, size(words) - 1))"))
-        .withColumn("width", F.explode(F.lit(list(widths))))
+        .withColumn("opening", _word_hash("words", "place"))
+        .join(F.broadcast(openings), "opening", "left")
+        .where("place < 0 OR width IS NOT NULL")
         .withColumn("gram", _gram_hash("words", "place", k))
         .join(F.broadcast(index), "gram", "left")
-        .where(f"IF(place < 0, width = {widths[0]}, template IS NOT NULL)")
+        .where(f"IF(template IS NULL, place < 0, {run} = run)")
         .selectExpr(
             "document",
             "id",
@@ -119,7 +136,7 @@ def _verified(spans: DataFrame, templates: DataFrame) -> DataFrame:
         spans.join(F.broadcast(templates), "template")
         .withColumn("first_word", F.expr("bigint(hits[0].place)"))
         .withColumn("end_word", F.expr("bigint(element_at(hits, -1).place + width)"))
-        .withColumn("words", F.expr(words))
+        .withColumn("words", F.expr(f"transform({words}, word -> {_ascii_lower('word')})"))
         .withColumn("distance", F.expr(f"levenshtein({spelled}, spelling)"))
         .where("size(words) = end_word - first_word AND distance <= edits")
         .withColumn("similarity", F.expr("1 - distance / size(wording)"))
@@ -143,13 +160,12 @@ def scan_licenses(
     tolerance is found, overlapping ones too.
     """
     table = _template_table(docs.sparkSession, templates, k)
-    widths = sorted({min(k, len(words_of(template.text))) for template in templates})
     texts = docs.select(
         F.monotonically_increasing_id().alias("document"),
         F.col(id_column).alias("id"),
         F.col(text_column).alias("text"),
     )
-    votes = materialize(_votes(texts, table, widths, k))
+    votes = materialize(_votes(texts, table, k))
     match = F.struct("first_word", "end_word", "template", "label", "similarity", "words")
     found = (
         _verified(_spans(votes.where("place >= 0")), table)

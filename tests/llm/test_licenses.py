@@ -1,13 +1,15 @@
 """The license scan against SQL, and on notices that are deliberately garbled for the tests."""
 
+from unittest.mock import Mock
+
 import duckdb
 import pytest
 
-from exemptlake.llm import queries
+from exemptlake.llm import licenses, queries
 from exemptlake.llm.license_templates import LICENSE_NOTICES, Template
 from exemptlake.llm.licenses import scan_licenses, words_of
 from tests.llm.corpus import DOCUMENTS, prose
-from tests.support import assert_same_rows, rows_of, without
+from tests.support import assert_same_rows, plan_of, rows_of, without
 
 TRICKY_TEXTS = [
     "CC BY cc-by cc_by, CC\nBY",
@@ -64,6 +66,32 @@ def test_edited_notices_match_within_their_tolerance_only(spark):
     ]
 
 
+def test_only_a_to_z_match_in_either_case(spark):
+    # Made-up texts. In lower case, the Kelvin sign would be a k.
+    texts = ["Libre ÉTÉ, OK", "LIBRE Été ok", "libre été ok", "libre Été o\u212a", "SOLO", "", None]
+    docs = spark.createDataFrame([(7, text, "a") for text in texts] * 2, DOCUMENTS)
+    found = scan_licenses(docs, [Template("three", "Libre Été OK"), Template("one", "solo")])
+    once = [(3, []), (3, ["libre Été ok"]), (3, []), (3, []), (1, ["solo"]), (0, []), (0, [])]
+    assert sorted(found.select("n_words", "matches.words").collect()) == sorted(once * 2)
+
+
+def test_every_ascii_character_but_letters_and_digits_ends_a_word(spark):
+    codes = [*range(300), 0x2028, 0x1F33F]
+    docs = spark.createDataFrame([(code, f"a{chr(code)}b", "a") for code in codes], DOCUMENTS)
+    counts = dict(scan_licenses(docs).select("doc_id", "n_words").collect())
+    assert counts == {code: 1 if code > 127 or chr(code).isalnum() else 2 for code in codes}
+
+
+def test_words_are_sifted_before_runs_are_hashed_or_translated(odd_docs, monkeypatch):
+    checkpoint = Mock(side_effect=lambda rows: rows)
+    monkeypatch.setattr(licenses, "materialize", checkpoint)
+    scan_licenses(odd_docs)
+    later, sieve, earlier = plan_of(*checkpoint.call_args.args).partition("Join [opening")
+    on_every_word = earlier.partition("BroadcastExchange")[0]
+    assert sieve and "AS gram" in later and "regexp_extract_all" in on_every_word
+    assert "translate" not in on_every_word and "AS gram" not in on_every_word
+
+
 def test_a_template_that_could_match_without_a_vote_is_refused(no_docs):
     with pytest.raises(ValueError, match="sure to survive"):
         scan_licenses(no_docs, [Template("loose", "free for any use", 0.5)])
